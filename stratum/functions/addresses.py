@@ -11,38 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+# Four dot-separated decimals; leading zeros are skipped before the (at most three)
+# significant digits of each part.
+DOTTED_QUAD = r"^0*([0-9]{1,3})[.]0*([0-9]{1,3})[.]0*([0-9]{1,3})[.]0*([0-9]{1,3})$"
 
 
-def _octet(parts: Column, i: int) -> Column:
-    digits = F.regexp_replace(F.try_element_at(parts, F.lit(i + 1)), r"^0+(?=[0-9])", "")
-    return F.when(F.length(digits) <= 3, digits.try_cast("int"))
+def _octet(s: Column, i: int) -> Column:
+    value = F.regexp_extract(s, DOTTED_QUAD, i + 1).try_cast("int")
+    return F.when(value <= 255, value)
 
 
 def parse_ipv4(text: Column) -> Column:
     """Struct ``(valid boolean, addr bigint, octet int)`` for a dotted address column.
 
     ``valid`` is false (never null) for null, blank or malformed text; ``addr`` and ``octet``
-    are null unless valid.
+    are null unless valid. A part that does not match yields an empty extract, which casts
+    to null, so ``addr`` is null exactly when the text is not a valid address.
     """
     s = F.trim(text)
-    parts = F.split(s, r"\.", -1)
-    octs = [_octet(parts, i) for i in range(4)]
-    in_range = F.lit(True)
-    for o in octs:
-        in_range = in_range & o.isNotNull() & (o <= 255)
-    valid = F.coalesce(s.rlike(DOTTED_QUAD) & in_range, F.lit(False))
-    value = (
+    octs = [_octet(s, i) for i in range(4)]
+    addr = (
         octs[0].cast("long") * F.lit(1 << 24)
         + octs[1].cast("long") * F.lit(1 << 16)
         + octs[2].cast("long") * F.lit(1 << 8)
         + octs[3].cast("long")
     )
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, value).alias("addr"),
-        F.when(valid, octs[0]).alias("octet"),
-    )
+    valid = addr.isNotNull()
+    return F.struct(valid.alias("valid"), addr.alias("addr"), F.when(valid, octs[0]).alias("octet"))
 
 
 def address_value(text: Column) -> Column:
