@@ -7,11 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "stratum") -> SparkSession:
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "stratum",
+                  memory: str = "8g") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
