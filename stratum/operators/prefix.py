@@ -108,16 +108,17 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
     ``struct(seq, payload)`` to fetch the latest event before ``t``.
     """
     keys, ids = list(keys), list(ids)
+    id_only = [i for i in ids if i not in keys]
     if how not in ("sum", "max"):
         raise ValueError(f"unknown aggregation {how!r}")
     agg = F.sum if how == "sum" else F.max
     ev = events.select(*keys, F.col(pos).alias("pos"), value.alias("v")).withColumn(
         "ch", floor_div(F.col("pos"), chunk)
     )
-    req = requests.select(*ids, *keys, F.col(at).alias("pos")).withColumn("ch", floor_div(F.col("pos"), chunk))
+    req = requests.select(*id_only, *keys, F.col(at).alias("pos")).withColumn("ch", floor_div(F.col("pos"), chunk))
     vtype = ev.schema["v"].dataType
     null_v = F.lit(None).cast(vtype)
-    null_ids = [F.lit(None).cast(requests.schema[i].dataType).alias(i) for i in ids]
+    null_ids = [F.lit(None).cast(requests.schema[i].dataType).alias(i) for i in id_only]
 
     # Level 1: one row per (key, chunk); a request sees every chunk before its own.
     per_chunk = (
@@ -126,19 +127,20 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
         .agg(agg("v").alias("v"))
         .select(*null_ids, *keys, "ch", "v", F.lit(False).alias("is_req"))
     )
-    chunk_rows = per_chunk.unionByName(req.select(*ids, *keys, "ch", null_v.alias("v"), F.lit(True).alias("is_req")))
+    chunk_rows = per_chunk.unionByName(req.select(*id_only, *keys, "ch", null_v.alias("v"), F.lit(True).alias("is_req")))
     w_chunks = Window.partitionBy(*keys).orderBy("ch").rangeBetween(Window.unboundedPreceding, -1)
     before = chunk_rows.withColumn("before", agg("v").over(w_chunks)).filter("is_req").select(*ids, "before")
 
     # Level 2: inside the request's own chunk, a running aggregate over positions < t.
     local_ev = ev.join(req.select(*keys, "ch").distinct(), [*keys, "ch"], "left_semi")
     rows = local_ev.select(*null_ids, *keys, "ch", "pos", "v", F.lit(False).alias("is_req")).unionByName(
-        req.select(*ids, *keys, "ch", "pos", null_v.alias("v"), F.lit(True).alias("is_req"))
+        req.select(*id_only, *keys, "ch", "pos", null_v.alias("v"), F.lit(True).alias("is_req"))
     )
     w_local = Window.partitionBy(*keys, "ch").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("within", agg("v").over(w_local)).filter("is_req").select(*ids, "within")
 
     out = requests.select(*ids).join(before, ids, "left").join(within, ids, "left")
+    # Request ids are unique per request, so these joins never multiply rows.
     if how == "sum":
         result = F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))
     else:
