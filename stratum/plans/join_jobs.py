@@ -62,6 +62,13 @@ def sized_bloom_semi_reduce(spark: SparkSession, base: str) -> DataFrame:
     return joins.with_matched(joins.bloom_reduce(s, "b", filt, spec), r, "b")
 
 
+def bloom_join(spark: SparkSession, base: str) -> DataFrame:
+    """Join of rel_r and rel_s computed over the bucket-filter-reduced rel_s."""
+    r, s = _rs(spark, base)
+    reduced = joins.bucket_reduce(s, "b", joins.bucket_filter(r, "b", BUCKETS), BUCKETS)
+    return joins.equi_join(r, reduced, "b")
+
+
 def bloom_join_report(spark: SparkSession, base: str) -> DataFrame:
     """Join after the bucket-filter reduction; joined rows and a report are written."""
     out = job_dir(spark, "bloom_join_report")

@@ -91,6 +91,12 @@ def select_lines(lines: DataFrame, predicates, columns, out_dir: str) -> DataFra
     return delimited.read_csv(lines.sparkSession, f"{out_dir}/result", schema)
 
 
+def conjunctive_select(spark: SparkSession, base: str) -> DataFrame:
+    """The column-store selection without writing: listing_id, title, price of passing lines."""
+    typed = _typed(spark, base)
+    return relational.select_project(relational.conjunctive_filter(typed, SELECT_PREDICATES), SELECT_COLUMNS)
+
+
 def column_store_select(spark: SparkSession, base: str) -> DataFrame:
     """Conjunctive filter and projection over the listing lines, written as headerless CSV."""
     lines = read_table(spark, base, "listing_lines")
@@ -244,6 +250,11 @@ def orders_of_known_customers(cust_lines: DataFrame, order_lines: DataFrame) ->
     return orders.join(customers, "o_custkey", "left_semi")
 
 
+def customer_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose customer exists (no output file): o_custkey, o_comment."""
+    return orders_of_known_customers(read_table(spark, base, "cust_lines"), read_table(spark, base, "order_lines"))
+
+
 def customer_order_semijoin(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose customer exists, written as one headerless CSV file."""
     result = orders_of_known_customers(read_table(spark, base, "cust_lines"), read_table(spark, base, "order_lines"))
