@@ -22,7 +22,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratum-tests-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
