@@ -247,7 +247,7 @@ _VERSIONS = f"""{_LOG},
 ab AS (SELECT xact, min(seq) AS a FROM log WHERE op = 'abort' GROUP BY xact),
 v AS (SELECT l.seq, l.xact, l.key, l.value, ab.a FROM log l LEFT JOIN ab USING (xact)
       WHERE l.op IN ('insert', 'write') AND l.key IS NOT NULL),
-hist AS (SELECT key, xact AS wts, arg_max(value, seq) AS value, max(seq) AS last_seq FROM v GROUP BY key, xact)"""
+hist AS (SELECT key, xact AS wts, arg_max([value], seq)[1] AS value, max(seq) AS last_seq FROM v GROUP BY key, xact)"""
 
 _RESOLVED = f"""{_VERSIONS},
 ops AS (SELECT seq, xact, op, key FROM log WHERE op IN ('read', 'write') AND key IS NOT NULL),
@@ -264,15 +264,15 @@ VERSION_HISTORY_SQL = f"WITH {_VERSIONS} SELECT key, wts, value, last_seq FROM h
 
 SNAPSHOT_SQL = f"""
 WITH {_VERSIONS}, t AS (SELECT (min(xact) + max(xact)) // 2 AS t FROM log)
-SELECT key, max(wts) AS wts, arg_max(value, wts) AS value FROM hist, t WHERE wts <= t.t GROUP BY key
+SELECT key, max(wts) AS wts, arg_max([value], wts)[1] AS value FROM hist, t WHERE wts <= t.t GROUP BY key
 """
 
 SNAPSHOT_DIFF_SQL = f"""
 WITH {_VERSIONS},
 b AS (SELECT min(xact) AS lo, max(xact) AS hi FROM log),
 t AS (SELECT lo + (hi - lo) // 3 AS t1, lo + 2 * (hi - lo) // 3 AS t2 FROM b),
-s1 AS (SELECT key, max(wts) AS wts, arg_max(value, wts) AS value FROM hist, t WHERE wts <= t1 GROUP BY key),
-s2 AS (SELECT key, max(wts) AS wts, arg_max(value, wts) AS value FROM hist, t WHERE wts <= t2 GROUP BY key)
+s1 AS (SELECT key, max(wts) AS wts, arg_max([value], wts)[1] AS value FROM hist, t WHERE wts <= t1 GROUP BY key),
+s2 AS (SELECT key, max(wts) AS wts, arg_max([value], wts)[1] AS value FROM hist, t WHERE wts <= t2 GROUP BY key)
 SELECT s2.key, s1.wts AS wts_before, s1.value AS value_before, s2.wts AS wts_after, s2.value AS value_after,
        CASE WHEN s1.wts IS NULL THEN 'added' ELSE 'changed' END AS change
 FROM s2 LEFT JOIN s1 USING (key) WHERE s1.wts IS NULL OR s1.wts <> s2.wts

@@ -113,7 +113,7 @@ SELECT octet, (seq + 1) // 200 AS block, count(*) AS n FROM arrivals GROUP BY AL
 _PROBES_CTE = f"""
 probes AS (
     SELECT qid, t, w1, {_WO} AS octet,
-           ({_WV} AND w1 BETWEEN 0 AND 10000) AS valid,
+           coalesce({_WV} AND w1 BETWEEN 0 AND 10000, false) AS valid,
            CASE WHEN w1 = 0 THEN 10000 ELSE w1 END AS w
     FROM window_probes
 )"""
