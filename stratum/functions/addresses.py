@@ -2,47 +2,90 @@
 
 An address is valid when, trimmed of spaces, it is four dot-separated decimals each in
 0..255; leading zeros are allowed (``010.001.002.003`` is 10.1.2.3). Its value is the unsigned
-32-bit number and its octet the first decimal. Everything stays a JVM expression, so parsing
-runs inside whole-stage code generation.
+32-bit number and its octet the first decimal.
+
+The value is one expression: the text is split on dots, each part reduced to its (at most
+three) significant digits, and the parts folded into a number that turns null as soon as a
+part is malformed or above 255. Only digit strings are ever cast, so no row raises and
+is caught. Derive validity and the octet from the value in a later projection (see
+:func:`with_ipv4`) so that the parse runs once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Four dot-separated decimals; leading zeros are skipped before the (at most three)
-# significant digits of each part.
-DOTTED_QUAD = r"^0*([0-9]{1,3})[.]0*([0-9]{1,3})[.]0*([0-9]{1,3})[.]0*([0-9]{1,3})$"
+# One part of a dotted address: leading zeros, then one to three significant digits.
+PART = r"^0*([0-9]{1,3})$"
+
 
+def ipv4_value(text: Column) -> Column:
+    """Unsigned value of a dotted address, null when null, blank or malformed."""
+    s = F.trim(text)
+    dots = F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))
+    digits = F.transform(F.split(s, "[.]", -1), lambda p: F.regexp_extract(p, PART, 1))
 
-def _octet(s: Column, i: int) -> Column:
-    value = F.regexp_extract(s, DOTTED_QUAD, i + 1).try_cast("int")
-    return F.when(value <= 255, value)
+    def step(acc: Column, d: Column) -> Column:
+        octet = F.concat(F.lit("0"), d).cast("int")
+        return acc * 256 + F.when((d != "") & (octet <= 255), octet)
 
+    return F.when(dots == 3, F.aggregate(digits, F.lit(0).cast("long"), step))
 
-def parse_ipv4(text: Column) -> Column:
-    """Struct ``(valid boolean, addr bigint, octet int)`` for a dotted address column.
 
-    ``valid`` is false (never null) for null, blank or malformed text; ``addr`` and ``octet``
-    are null unless valid. A part that does not match yields an empty extract, which casts
-    to null, so ``addr`` is null exactly when the text is not a valid address.
+def octet_of(addr: Column) -> Column:
+    """First octet of an address value."""
+    return F.shiftright(addr, 24).cast("int")
+
+
+def with_ipv4(df: DataFrame, text: str, addr: str = "addr", octet: str | None = "octet",
+              valid: str | None = None) -> DataFrame:
+    """``df`` plus the address value (and optionally octet and validity) of column ``text``.
+
+    The parse is staged over a few projections (parts, significant digits, octets, value),
+    each referring to the previous one's columns, so every regular expression runs once
+    per part and everything stays in generated code; the temporary columns are dropped.
     """
-    s = F.trim(text)
-    octs = [_octet(s, i) for i in range(4)]
-    addr = (
-        octs[0].cast("long") * F.lit(1 << 24)
-        + octs[1].cast("long") * F.lit(1 << 16)
-        + octs[2].cast("long") * F.lit(1 << 8)
-        + octs[3].cast("long")
+    s = F.trim(F.col(text))
+    parts = [F.substring_index(F.substring_index(s, ".", i + 1), ".", -1) for i in range(4)]
+    dots = (F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))).alias("_dots")
+    staged = df.select("*", dots, *[p.alias(f"_p{i}") for i, p in enumerate(parts)])
+    staged = staged.select("*", *[F.regexp_extract(f"_p{i}", PART, 1).alias(f"_d{i}") for i in range(4)])
+    staged = staged.select(
+        "*",
+        *[F.when(F.col(f"_d{i}") != "", F.concat(F.lit("0"), F.col(f"_d{i}")).cast("int")).alias(f"_o{i}") for i in range(4)],
+    )
+    ok = F.col("_dots") == 3
+    for i in range(4):
+        ok = ok & (F.col(f"_o{i}") <= 255)
+    value = (
+        F.col("_o0").cast("long") * F.lit(1 << 24)
+        + F.col("_o1").cast("long") * F.lit(1 << 16)
+        + F.col("_o2").cast("long") * F.lit(1 << 8)
+        + F.col("_o3").cast("long")
     )
-    valid = addr.isNotNull()
-    return F.struct(valid.alias("valid"), addr.alias("addr"), F.when(valid, octs[0]).alias("octet"))
+    temps = ["_dots", *[f"_{k}{i}" for k in "pdo" for i in range(4)]]
+    out = staged.withColumn(addr, F.when(ok, value)).drop(*temps)
+    extra = []
+    if octet:
+        extra.append(octet_of(F.col(addr)).alias(octet))
+    if valid:
+        extra.append(F.col(addr).isNotNull().alias(valid))
+    return out.select("*", *extra) if extra else out
+
+
+def parse_ipv4(text: Column) -> Column:
+    """Struct ``(valid boolean, addr bigint, octet int)``; ``valid`` is never null.
+
+    Convenient for small tables; over large ones prefer :func:`with_ipv4`, which parses once.
+    """
+    value = ipv4_value(text)
+    return F.struct(value.isNotNull().alias("valid"), value.alias("addr"), octet_of(value).alias("octet"))
 
 
 def address_value(text: Column) -> Column:
     """Unsigned value of a dotted address, null when invalid."""
-    return parse_ipv4(text).getField("addr")
+    return ipv4_value(text)
 
 
 def dotted(addr: Column) -> Column:

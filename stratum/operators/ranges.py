@@ -106,11 +106,16 @@ class RangeFilterSpec:
 def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr", by: tuple[str, ...] = ()) -> DataFrame:
     """Range filter ``(by..., level, word, bits)`` of every non-null key."""
     by = list(by)
-    pos = (
+    # Setting a bit twice changes nothing, so only distinct prefixes per level are hashed.
+    prefixes = (
         keys.filter(F.col(key).isNotNull())
+        .select(*by, key)
+        .distinct()
         .select(*by, key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
-        .select(*by, "level", F.explode(spec.positions(F.col("level"), shift_right(F.col(key), F.col("level")))).alias("pos"))
+        .select(*by, "level", shift_right(F.col(key), F.col("level")).alias("prefix"))
+        .distinct()
     )
+    pos = prefixes.select(*by, "level", F.explode(spec.positions(F.col("level"), F.col("prefix"))).alias("pos"))
     return (
         pos.select(*by, "level", floor_div(F.col("pos"), WORD_BITS).alias("word"),
                    F.pmod(F.col("pos"), F.lit(WORD_BITS)).cast("int").alias("bit"))

@@ -30,7 +30,8 @@ def _word_bit(pos: Column) -> tuple[Column, Column]:
 def bloom_build(keys: DataFrame, key: str, spec: BloomSpec, by: Sequence[str] = ()) -> DataFrame:
     """Filter ``(by..., word, bits)`` holding every non-null ``key``; one filter per ``by`` group."""
     by = list(by)
-    pos = keys.filter(F.col(key).isNotNull()).select(*by, F.explode(spec.positions(F.col(key))).alias("pos"))
+    distinct = keys.filter(F.col(key).isNotNull()).select(*by, key).distinct()
+    pos = distinct.select(*by, F.explode(spec.positions(F.col(key))).alias("pos"))
     word, bit = _word_bit(F.col("pos"))
     return (
         pos.select(*by, word, bit)
@@ -64,9 +65,9 @@ def bloom_first_seen(events: DataFrame, key: str, spec: BloomSpec, pos_col: str
     With it a filter "as of time t" is the set of bits whose ``first < t``, so probes at many
     different times are answered from one table.
     """
+    first_per_key = events.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(pos_col).alias("at"))
     return (
-        events.filter(F.col(key).isNotNull())
-        .select(F.col(pos_col).alias("at"), F.explode(spec.positions(F.col(key))).alias("pos"))
+        first_per_key.select("at", F.explode(spec.positions(F.col(key))).alias("pos"))
         .groupBy("pos")
         .agg(F.min("at").alias("first"))
     )
@@ -88,11 +89,11 @@ def bloom_probe_asof(probes: DataFrame, key: str, ids: Sequence[str], first_seen
 def count_min_build(events: DataFrame, key: str, spec: CountMinSpec, by: Sequence[str] = ()) -> DataFrame:
     """Count-Min table ``(by..., row, cell, n)`` counting every row with a non-null key."""
     by = list(by)
+    per_key = events.filter(F.col(key).isNotNull()).groupBy(*by, key).agg(F.count(F.lit(1)).alias("k_n"))
     return (
-        events.filter(F.col(key).isNotNull())
-        .select(*by, F.explode(spec.cells(F.col(key))).alias("c"))
+        per_key.select(*by, "k_n", F.explode(spec.cells(F.col(key))).alias("c"))
         .groupBy(*by, F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("k_n").alias("n"))
     )
 
 

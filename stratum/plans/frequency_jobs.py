@@ -16,7 +16,7 @@ from stratum.operators import sketches
 from stratum.operators.prefix import asof_agg
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
-from stratum.sources.arrivals import clean_arrivals
+from stratum.sources.arrivals import arrival_keys
 from stratum.sources.tables import read_table
 from stratum.sources.text import ordered_line, write_line
 
@@ -28,7 +28,7 @@ BUDGET_BYTES = 10_000_000
 
 
 def _arrivals(spark: SparkSession, base: str, *extra: str) -> DataFrame:
-    return clean_arrivals(read_table(spark, base, "arrival_log"), tuple(extra))
+    return arrival_keys(read_table(spark, base, "arrival_log"), tuple(extra))
 
 
 def _probes(spark: SparkSession, base: str) -> DataFrame:

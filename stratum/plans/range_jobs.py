@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratum.operators import ranges
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
-from stratum.sources.arrivals import clean_arrivals, range_bounds
+from stratum.sources.arrivals import arrival_keys, range_bounds
 from stratum.sources.tables import read_table
 from stratum.sources.text import ordered_line, write_line
 
@@ -21,7 +21,7 @@ RANGE_FP = 0.1
 
 
 def _arrivals(spark: SparkSession, base: str, *extra: str) -> DataFrame:
-    return clean_arrivals(read_table(spark, base, "arrival_log"), tuple(extra))
+    return arrival_keys(read_table(spark, base, "arrival_log"), tuple(extra))
 
 
 def _ranges(spark: SparkSession, base: str) -> DataFrame:

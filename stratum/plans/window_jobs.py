@@ -13,7 +13,7 @@ from stratum.functions.addresses import parse_ipv4
 from stratum.operators import windows
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
-from stratum.sources.arrivals import clean_arrivals, ingest_arrivals, keyed_arrivals, probe_table
+from stratum.sources.arrivals import arrival_keys, ingest_arrivals, keyed_arrivals, probe_table
 from stratum.sources.tables import read_table
 from stratum.sources.text import ordered_line, write_line
 
@@ -39,7 +39,7 @@ def probe_table_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, base: str) -> DataFrame:
-    return clean_arrivals(read_table(spark, base, "arrival_log"))
+    return arrival_keys(read_table(spark, base, "arrival_log"))
 
 
 def _window_probes(spark: SparkSession, base: str) -> DataFrame:

@@ -10,41 +10,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.addresses import parse_ipv4
+from stratum.functions.addresses import parse_ipv4, with_ipv4
 
 
 def keyed_arrivals(log: DataFrame) -> DataFrame:
     """One row per distinct seq: ``seq, src_ip`` (as stored), ``valid, addr, octet``."""
-    return (
-        log.select("seq", "src_ip")
-        .dropDuplicates(["seq"])
-        .select("seq", "src_ip", parse_ipv4(F.col("src_ip")).alias("p"))
-        .select("seq", "src_ip", "p.valid", "p.addr", "p.octet")
-    )
+    one = log.select("seq", "src_ip").dropDuplicates(["seq"])
+    return with_ipv4(one, "src_ip", valid="valid").select("seq", "src_ip", "valid", "addr", "octet")
 
 
 def clean_arrivals(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid arrivals once per seq: ``seq, src_ip`` (trimmed), ``addr, octet`` and ``extra``.
 
-    Parsing and the validity filter run before the de-duplicating shuffle, so only narrow,
-    valid rows are exchanged; the shuffle is keyed on ``seq``, which no hot address can skew.
+    The address is parsed before the de-duplicating shuffle, so only narrow, typed rows are
+    exchanged; the shuffle is keyed on ``seq``, which no hot address can skew. Invalid rows
+    are dropped after it (a filter there is not pushed below the parse, which would parse
+    twice).
     """
-    parsed = log.select("seq", *extra, F.trim("src_ip").alias("src_ip"), parse_ipv4(F.col("src_ip")).alias("p"))
+    parsed = with_ipv4(log.select("seq", *extra, "src_ip"), "src_ip").select(
+        "seq", F.trim("src_ip").alias("src_ip"), "addr", "octet", *extra
+    )
+    return parsed.dropDuplicates(["seq"]).filter(F.col("addr").isNotNull())
+
+
+def arrival_keys(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid arrivals once per seq as numbers only: ``seq, addr, octet`` and ``extra``
+    (fixed-width columns such as ``recv_ts``).
+
+    Rows sharing a seq are copies, so ``max`` picks their common value; with fixed-width
+    values the de-duplication is a hash aggregation with a map-side partial step.
+    """
+    parsed = with_ipv4(log.select("seq", "src_ip", *extra), "src_ip").select("seq", "addr", "octet", *extra)
     return (
-        parsed.filter("p.valid")
-        .select("seq", "src_ip", F.col("p.addr").alias("addr"), F.col("p.octet").alias("octet"), *extra)
-        .dropDuplicates(["seq"])
+        parsed.groupBy("seq")
+        .agg(F.max("addr").alias("addr"), F.max("octet").alias("octet"), *[F.max(c).alias(c) for c in extra])
+        .filter(F.col("addr").isNotNull())
     )
 
 
 def quarantined_arrivals(log: DataFrame) -> DataFrame:
     """Arrivals whose address is null, blank or malformed: ``seq, src_ip``, once per seq."""
-    return (
-        log.select("seq", "src_ip", parse_ipv4(F.col("src_ip")).alias("p"))
-        .filter(~F.col("p.valid"))
-        .select("seq", "src_ip")
-        .dropDuplicates(["seq"])
-    )
+    return keyed_arrivals(log).filter(~F.col("valid")).select("seq", "src_ip")
 
 
 def ingest_arrivals(log: DataFrame, out_dir: str) -> DataFrame:
