@@ -48,6 +48,14 @@ def bucket_reduce(s: DataFrame, key: str, filt: DataFrame, buckets: int) -> Data
     )
 
 
+def with_bucket_pass(s: DataFrame, key: str, filt: DataFrame, buckets: int) -> DataFrame:
+    """Every row of ``s`` plus ``passed``: its key is non-null and its bucket is set."""
+    pos = F.pmod(F.col(key).cast("long"), F.lit(buckets).cast("long"))
+    probe = s.withColumn("_pos", pos).withColumn("word", floor_div(F.col("_pos"), WORD_BITS))
+    passed = F.coalesce(F.bit_get("bits", F.pmod(F.col("_pos"), F.lit(WORD_BITS)).cast("int")) == 1, F.lit(False))
+    return probe.join(F.broadcast(filt), "word", "left").select(*s.columns, passed.alias("passed"))
+
+
 def bloom_reduce(s: DataFrame, key: str, filt: DataFrame, spec: BloomSpec) -> DataFrame:
     """Rows of ``s`` with a non-null key that pass the Bloom filter ``filt``.
 

@@ -41,16 +41,17 @@ def bloom_semi_reduce(spark: SparkSession, base: str) -> DataFrame:
 def bloom_join_stats(spark: SparkSession, base: str) -> DataFrame:
     """What the bucket filter costs and saves on rel_s, as one row."""
     r, s = _rs(spark, base)
-    filt = joins.bucket_filter(r, "b", BUCKETS)
-    passed = joins.bucket_reduce(s, "b", filt, BUCKETS)
-    matched = joins.with_matched(passed, r, "b")
-    counts = matched.agg(F.count(F.lit(1)).alias("passed_rows"), F.count_if("matched").alias("matched_rows"))
-    probe = s.agg(F.count(F.lit(1)).alias("probe_rows"))
-    bits = filt.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).cast("long").alias("bits_set"))
-    return probe.crossJoin(counts).crossJoin(bits).select(
-        "probe_rows", "passed_rows", "matched_rows",
-        (F.col("passed_rows") - F.col("matched_rows")).alias("false_positive_rows"), "bits_set",
-        F.lit(FILTER_BYTES).cast("long").alias("filter_bytes"),
+    filt = joins.bucket_filter(r, "b", BUCKETS).cache()
+    flagged = joins.with_matched(joins.with_bucket_pass(s, "b", filt, BUCKETS), r, "b")
+    bits_set = filt.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0))).first()[0]
+    return flagged.agg(
+        F.count(F.lit(1)).alias("probe_rows"),
+        F.count_if("passed").alias("passed_rows"),
+        F.count_if("matched").alias("matched_rows"),
+        F.count_if(F.col("passed") & ~F.col("matched")).alias("false_positive_rows"),
+    ).select(
+        "probe_rows", "passed_rows", "matched_rows", "false_positive_rows",
+        F.lit(bits_set).cast("long").alias("bits_set"), F.lit(FILTER_BYTES).cast("long").alias("filter_bytes"),
     )
 
 

@@ -169,10 +169,10 @@ def extend_dictionary(base_values: DataFrame, new_values: DataFrame, path: str)
     except Exception:
         positions.dense_codes(base_values, "value").write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
-    top = current.agg(F.coalesce(F.max("code"), F.lit(-1)).alias("top"))
+    top = current.agg(F.coalesce(F.max("code"), F.lit(-1))).first()[0]
     fresh = new_values.select("value").distinct().join(current, "value", "left_anti")
-    added = positions.dense_codes(fresh, "value").crossJoin(top).select(
-        "value", (F.col("code") + F.col("top") + 1).cast("int").alias("code")
+    added = positions.dense_codes(fresh, "value").select(
+        "value", (F.col("code") + F.lit(top) + 1).cast("int").alias("code")
     )
     added.write.mode("append").parquet(path)
     base_set = base_values.select("value").distinct().withColumn("old", F.lit(True))

@@ -105,7 +105,7 @@ def exact_range_line(spark: SparkSession, base: str) -> DataFrame:
     rng = _ranges(spark, base)
     ex = ranges.exact_exists(rng, _arrivals(spark, base))
     line = ordered_line(ex, "qid", F.col("exists").cast("int"))
-    return line.crossJoin(rng.agg(F.count(F.lit(1)).alias("n_answers")))
+    return line.select("line", F.lit(rng.count()).cast("long").alias("n_answers"))
 
 
 def ordered_answers_sink(spark: SparkSession, base: str) -> DataFrame:
