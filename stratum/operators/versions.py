@@ -29,8 +29,12 @@ VERSION_OPS = ("insert", "write")
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """One row per seq."""
-    return log.dropDuplicates(["seq"])
+    """One row per seq.
+
+    Rows sharing a seq are identical, so a whole-row ``distinct`` (a hash aggregation on all
+    columns, combined map-side) gives the same rows as de-duplicating on ``seq`` alone.
+    """
+    return log.select("seq", "xact", "op", "key", "value").distinct()
 
 
 def version_rows(log: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int =
     rows = version_rows(log)
     cands = rows.join(abort_marks(log), "xact", "left").select(
         "key", F.col("xact").alias("vx"), F.col("seq").alias("vseq"), "value", "abort_seq"
-    )
+    ).checkpoint()
     lowest = cands.groupBy("key").agg(F.min("vx").alias("low"))
     pending = (
         ops.select(F.col("seq").alias("oseq"), F.col("xact").alias("oxact"), "key")
@@ -103,22 +107,27 @@ def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int =
                 & (F.col("abort_seq").isNull() | (F.col("abort_seq") > F.col("oseq")))
             )
         )
-        best = visible.groupBy("oseq").agg(F.max(F.struct("vx", "vseq", "value")).alias("b"))
-        found.append(best.select("oseq", F.col("b.vx").alias("wts"), F.col("b.value").alias("value")))
+        best = (
+            visible.groupBy("oseq")
+            .agg(F.max(F.struct("vx", "vseq", "value")).alias("b"))
+            .select("oseq", F.col("b.vx").alias("wts"), F.col("b.value").alias("value"))
+            .checkpoint()
+        )
+        found.append(best)
         pending = (
             active.join(best.select("oseq"), "oseq", "left_anti")
             .select("oseq", "oxact", "key", "low", (F.col("lo") - 1).alias("hi"))
             .checkpoint()
         )
         width *= growth
-        if pending.filter(F.col("hi") >= F.col("low")).limit(1).count() == 0:
+        if pending.filter(F.col("hi") >= F.col("low")).isEmpty():
             break
     else:
         raise RuntimeError(f"visibility not settled after {max_rounds} rounds")
     hits = found[0]
     for f in found[1:]:
         hits = hits.unionByName(f)
-    return ops.select("seq").join(hits.withColumnRenamed("oseq", "seq"), "seq", "left").checkpoint()
+    return ops.select("seq").join(hits.withColumnRenamed("oseq", "seq"), "seq", "left")
 
 
 def live_insert_counts(log: DataFrame, ops: DataFrame) -> DataFrame:
@@ -147,27 +156,36 @@ def latest_insert_before(log: DataFrame, ops: DataFrame) -> DataFrame:
     return last.select(F.col("rid").alias("seq"), F.col("value.xact").alias("creator"))
 
 
-def closure(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Transactions reaching a seed along ``edges (xact, dep)``: ``xact, depth``.
+def closure(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000, tag: str | None = None) -> DataFrame:
+    """Transactions reaching a seed along ``edges (xact, dep)``: ``xact, [tag,] depth``.
 
     Breadth-first from the seeds backwards over edges, so ``depth`` is the fewest edges to a
-    seed (0 for seeds). Cycles are fine. Each round's reached set is checkpointed; running
-    out of rounds raises instead of returning a partial closure.
+    seed (0 for seeds). With ``tag`` the seeds carry a label and several closures run in the
+    same rounds, one per label. Cycles are fine. Each round's new frontier is checkpointed to
+    the shared folder; running out of rounds raises instead of returning a partial closure.
     """
+    labels = [tag] if tag else []
     e = edges.select("xact", "dep").distinct().checkpoint()
-    reached = seeds.select("xact").distinct().withColumn("depth", F.lit(0)).checkpoint()
-    frontier = reached
+    frontier = seeds.select("xact", *labels).distinct().withColumn("depth", F.lit(0)).checkpoint()
+    parts = [frontier]
+    reached = frontier
     for depth in range(1, max_rounds + 1):
         nxt = (
-            e.join(frontier.select(F.col("xact").alias("dep")), "dep")
-            .select("xact")
+            e.join(frontier.select(F.col("xact").alias("dep"), *labels), "dep")
+            .select("xact", *labels)
             .distinct()
-            .join(reached, "xact", "left_anti")
+            .join(reached.select("xact", *labels), ["xact", *labels], "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
-        if nxt.limit(1).count() == 0:
+        if nxt.isEmpty():
             return reached
-        reached = reached.unionByName(nxt).checkpoint()
+        parts.append(nxt)
+        reached = parts[0]
+        for p in parts[1:]:
+            reached = reached.unionByName(p)
+        if depth % 16 == 0:
+            reached = reached.checkpoint()
+            parts = [reached]
         frontier = nxt
     raise RuntimeError(f"closure not settled after {max_rounds} rounds")

@@ -196,19 +196,22 @@ def statuses(log: DataFrame, deps: DataFrame) -> DataFrame:
     """``xact, status`` for every transaction: aborted, open, waiting or committed."""
     xacts = log.select("xact").distinct()
     committed_row = log.filter(F.col("op") == "commit").select("xact").distinct().withColumn("has_commit", F.lit(True))
-    aborted = V.closure(deps, _abort_seeds(log)).select("xact", F.lit(True).alias("aborted"))
     no_commit = xacts.join(committed_row, "xact", "left_anti")
-    waiting = V.closure(deps, no_commit).select("xact", F.lit(True).alias("waiting"))
+    seeds = _abort_seeds(log).withColumn("seed", F.lit("abort")).unionByName(no_commit.withColumn("seed", F.lit("open")))
+    reach = (
+        V.closure(deps, seeds, tag="seed")
+        .groupBy("xact")
+        .agg(F.count_if(F.col("seed") == "abort").alias("to_abort"), F.count_if(F.col("seed") == "open").alias("to_open"))
+    )
     status = (
-        F.when(F.col("aborted").isNotNull(), F.lit("aborted"))
+        F.when(F.col("to_abort") > 0, F.lit("aborted"))
         .when(F.col("has_commit").isNull(), F.lit("open"))
-        .when(F.col("waiting").isNotNull(), F.lit("waiting"))
+        .when(F.col("to_open") > 0, F.lit("waiting"))
         .otherwise(F.lit("committed"))
     )
     return (
         xacts.join(committed_row, "xact", "left")
-        .join(aborted, "xact", "left")
-        .join(waiting, "xact", "left")
+        .join(reach, "xact", "left")
         .select("xact", status.alias("status"))
     )
 

@@ -14,8 +14,12 @@ from stratum.functions.addresses import parse_ipv4, with_ipv4
 
 
 def keyed_arrivals(log: DataFrame) -> DataFrame:
-    """One row per distinct seq: ``seq, src_ip`` (as stored), ``valid, addr, octet``."""
-    one = log.select("seq", "src_ip").dropDuplicates(["seq"])
+    """One row per distinct seq: ``seq, src_ip`` (as stored), ``valid, addr, octet``.
+
+    Rows sharing a seq are copies, so a distinct over ``(seq, src_ip)`` is a hash aggregation
+    that yields one row per seq.
+    """
+    one = log.select("seq", "src_ip").distinct()
     return with_ipv4(one, "src_ip", valid="valid").select("seq", "src_ip", "valid", "addr", "octet")
 
 

@@ -37,8 +37,9 @@ CSV_READ_OPTIONS = {
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file, line_no)``."""
-    return lines.dropDuplicates(["file", "line_no"])
+    """One row per ``(file, line_no)``; rows sharing both are copies, so a whole-row
+    ``distinct`` (a map-side combined hash aggregation) suffices."""
+    return lines.select("file", "line_no", "line").distinct()
 
 
 def csv_field_count(line: Column) -> Column:
