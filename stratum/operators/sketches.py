@@ -135,3 +135,55 @@ def check_budget(bloom: BloomSpec, cm: CountMinSpec, budget_bytes: int) -> None:
     used = bloom.n_bytes + cm.n_bytes
     if used > budget_bytes:
         raise ValueError(f"summary needs {used} bytes, over the budget of {budget_bytes}")
+
+
+def count_min_chunks(events: DataFrame, key: str, spec: CountMinSpec, chunk: int, pos_col: str = "seq") -> DataFrame:
+    """Count-Min counters per chunk of positions: ``(row, cell, ch, n)``.
+
+    Summed over ``ch < c`` they give the table of every event before chunk ``c``; the table
+    has at most ``depth * width`` rows per chunk and merges by ``sum``.
+    """
+    per_key = (
+        events.filter(F.col(key).isNotNull())
+        .groupBy(key, floor_div(F.col(pos_col), chunk).alias("ch"))
+        .agg(F.count(F.lit(1)).alias("k_n"))
+    )
+    return (
+        per_key.select("ch", "k_n", F.explode(spec.cells(F.col(key))).alias("c"))
+        .groupBy(F.col("c.row").alias("row"), F.col("c.cell").alias("cell"), "ch")
+        .agg(F.sum("k_n").alias("n"))
+    )
+
+
+def count_min_estimate_from_chunks(chunks: DataFrame, recent: DataFrame, key: str, probes: DataFrame,
+                                   ids: Sequence[str], spec: CountMinSpec, chunk: int, at: str = "t",
+                                   pos_col: str = "seq") -> DataFrame:
+    """As-of Count-Min estimate from stored chunk counters plus the raw events of the probes'
+    own chunks (``recent``): ``ids, estimate``."""
+    ids = list(ids)
+    req = probes.filter(F.col(key).isNotNull()).select(
+        *ids, F.col(at).alias("_t"), floor_div(F.col(at), chunk).alias("_ch"), F.explode(spec.cells(F.col(key))).alias("c")
+    ).select(*ids, "_t", "_ch", F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
+    before = (
+        req.join(chunks, ["row", "cell"])
+        .filter(F.col("ch") < F.col("_ch"))
+        .groupBy(*ids, "row")
+        .agg(F.sum("n").alias("before"))
+    )
+    ev = recent.filter(F.col(key).isNotNull()).select(
+        F.col(pos_col).alias("_pos"), floor_div(F.col(pos_col), chunk).alias("_ch"), F.explode(spec.cells(F.col(key))).alias("c")
+    ).select("_pos", "_ch", F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
+    within = (
+        req.join(ev, ["row", "cell", "_ch"])
+        .filter(F.col("_pos") < F.col("_t"))
+        .groupBy(*ids, "row")
+        .agg(F.count(F.lit(1)).alias("within"))
+    )
+    per_row = (
+        req.select(*ids, "row")
+        .join(before, [*ids, "row"], "left")
+        .join(within, [*ids, "row"], "left")
+        .select(*ids, (F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))).alias("n"))
+    )
+    est = per_row.groupBy(*ids).agg(F.min("n").cast("long").alias("estimate"))
+    return probes.select(*ids).join(est, ids, "left")

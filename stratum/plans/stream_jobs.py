@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum import __version__
 from stratum.operators import ranges
 from stratum.plans import frequency_jobs, range_jobs, version_jobs
 from stratum.session import job_dir
@@ -21,7 +22,9 @@ from stratum.streaming.runner import table_stream
 
 
 def _dirs(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
-    token = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    """Output and checkpoint folders of a streaming job over ``base``, for this library
+    version (a newer layout never resumes from an older checkpoint)."""
+    token = hashlib.sha1(f"{base.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     root = job_dir(spark, f"{name}/{token}")
     return f"{root}/out", f"{root}/checkpoint"
 
@@ -74,7 +77,6 @@ def stream_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Frequency probes answered as of their time from the filter-gated Count-Min summary."""
     out, ck = _dirs(spark, "stream_frequency", base)
     bloom, cm = frequency_jobs.summary_specs(clean_arrivals(read_table(spark, base, "arrival_log")))
-    return jobs.probe_stream(
-        _stream(spark, base, "arrival_log"), _stream(spark, base, "freq_probes"), out, ck,
-        jobs.frequency_answer(bloom, cm),
+    return jobs.frequency_stream(
+        _stream(spark, base, "arrival_log"), _stream(spark, base, "freq_probes"), bloom, cm, out, ck
     ).select("qid", "estimate")

@@ -8,7 +8,7 @@ once, and a replayed batch rewrites only its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.addresses import parse_ipv4
@@ -188,18 +188,84 @@ def window_answer(arrivals: DataFrame, probes: DataFrame) -> DataFrame:
     return p.join(est, "qid").select("qid", "t", "octet", "estimate")
 
 
-def frequency_answer(bloom: BloomSpec, cm: CountMinSpec):
-    """As-of gated Count-Min answers ``qid, estimate`` over the given arrivals."""
+def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, cm: CountMinSpec, out: str,
+                     checkpoint: str, chunk: int = SEQ_BUCKET) -> DataFrame:
+    """Filter-gated Count-Min answers as of each probe's time, from per-batch summaries.
 
-    def answer(arrivals: DataFrame, probes: DataFrame) -> DataFrame:
-        arr = arrivals.select("seq", parse_ipv4(F.col("ip")).getField("addr").alias("addr")).filter(F.col("addr").isNotNull())
-        p = probes.select("qid", "t", parse_ipv4(F.col("ip")).getField("addr").alias("addr"))
-        first = sketches.bloom_first_seen(arr, "addr", bloom)
-        present = sketches.bloom_probe_asof(p, "addr", ["qid"], first, bloom)
-        est = sketches.count_min_estimate_asof(arr, "addr", p, ["qid"], cm)
+    Each micro-batch merges its new arrivals into a summary snapshot written under its own
+    batch id: the first position setting each filter bit and the Count-Min counters per
+    chunk of positions. Probes whose time the stream has passed are answered from the latest
+    snapshot plus the raw arrivals of their own chunk only (read by partition pruning on
+    ``seq_bucket``; ``chunk`` must divide the bucket size), so a
+    batch never rescans the whole arrival history. A replayed batch rewrites only its own
+    snapshot and answers; probes still open at the end are answered from the last snapshot.
+    """
+    if SEQ_BUCKET % chunk:
+        raise ValueError(f"chunk {chunk} must divide {SEQ_BUCKET}")
+    spark = arrivals.sparkSession
+    a = arrivals.select(F.lit("arrival").alias("kind"), "seq", F.col("src_ip").alias("ip"), F.lit(None).cast("long").alias("qid"))
+    p = probes.select(F.lit("probe").alias("kind"), F.col("t").alias("seq"), "ip", "qid")
+
+    def snapshot_before(batch_id: int):
+        if not exists(spark, f"{out}/summary_first"):
+            return None, None
+        ids = spark.read.parquet(f"{out}/summary_first").filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if ids is None:
+            return None, None
+        return (spark.read.parquet(batch_path(f"{out}/summary_first", ids)),
+                spark.read.parquet(batch_path(f"{out}/summary_counts", ids)))
+
+    def answer(first: DataFrame, counts: DataFrame, due: DataFrame) -> DataFrame:
+        p_ = due.select("qid", "t", with_addr(due)).select("qid", "t", "addr")
+        needed = p_.select(floor_div(F.col("t"), SEQ_BUCKET).alias("seq_bucket")).distinct()
+        recent = spark.read.parquet(f"{out}/arrivals").join(F.broadcast(needed), "seq_bucket", "left_semi")
+        present = sketches.bloom_probe_asof(p_, "addr", ["qid"], first, bloom)
+        est = sketches.count_min_estimate_from_chunks(counts, recent, "addr", p_, ["qid"], cm, chunk)
         return present.join(est, "qid").select(
             "qid",
             F.when(F.col("maybe_present"), F.col("estimate")).when(F.col("maybe_present").isNotNull(), F.lit(0).cast("long")).alias("estimate"),
         )
 
-    return answer
+    def process(batch: DataFrame, batch_id: int) -> None:
+        arr = batch.filter(F.col("kind") == "arrival").select("seq", "ip")
+        new = _new_by_seq(arr, f"{out}/arrivals", batch_id)
+        new = new.select("seq", "seq_bucket", with_addr(new)).filter(F.col("addr").isNotNull()).cache()
+        _write_batch(new, f"{out}/arrivals", batch_id)
+        first_prev, counts_prev = snapshot_before(batch_id)
+        first = sketches.bloom_first_seen(new, "addr", bloom)
+        counts = sketches.count_min_chunks(new, "addr", cm, chunk)
+        if first_prev is not None:
+            first = first.unionByName(first_prev.drop("batch_id")).groupBy("pos").agg(F.min("first").alias("first"))
+            counts = counts.unionByName(counts_prev.drop("batch_id")).groupBy("row", "cell", "ch").agg(F.sum("n").alias("n"))
+        first.write.mode("overwrite").parquet(batch_path(f"{out}/summary_first", batch_id))
+        counts.write.mode("overwrite").parquet(batch_path(f"{out}/summary_counts", batch_id))
+        new.unpersist()
+        prb = batch.filter(F.col("kind") == "probe").select("qid", F.col("seq").alias("t"), "ip").dropDuplicates(["qid"])
+        prb.write.mode("overwrite").parquet(batch_path(f"{out}/probes", batch_id))
+        clock = spark.read.parquet(f"{out}/arrivals").filter(F.col("batch_id") <= batch_id).agg(F.max("seq")).first()[0]
+        waiting = spark.read.parquet(f"{out}/probes").filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        if exists(spark, f"{out}/answers"):
+            done = spark.read.parquet(f"{out}/answers").filter(F.col("batch_id") < batch_id)
+            waiting = waiting.join(done.select("qid"), "qid", "left_anti")
+        if clock is None:
+            return
+        due = waiting.filter(F.col("t") <= F.lit(clock))
+        f_now = spark.read.parquet(batch_path(f"{out}/summary_first", batch_id))
+        c_now = spark.read.parquet(batch_path(f"{out}/summary_counts", batch_id))
+        answer(f_now, c_now, due).write.mode("overwrite").parquet(batch_path(f"{out}/answers", batch_id))
+
+    run_batches(a.unionByName(p), process, checkpoint)
+    last = spark.read.parquet(f"{out}/summary_first").agg(F.max("batch_id")).first()[0]
+    all_probes = spark.read.parquet(f"{out}/probes").drop("batch_id").dropDuplicates(["qid"])
+    answered = spark.read.parquet(f"{out}/answers").drop("batch_id") if exists(spark, f"{out}/answers") else None
+    rest = all_probes if answered is None else all_probes.join(answered.select("qid"), "qid", "left_anti")
+    answer(spark.read.parquet(batch_path(f"{out}/summary_first", last)),
+           spark.read.parquet(batch_path(f"{out}/summary_counts", last)), rest
+           ).write.mode("overwrite").parquet(f"{out}/final_answers")
+    result = spark.read.parquet(f"{out}/final_answers")
+    return result if answered is None else result.unionByName(answered)
+
+
+def with_addr(df: DataFrame) -> Column:
+    """The ``addr`` column parsed from ``df``'s ``ip`` column."""
+    return parse_ipv4(df["ip"]).getField("addr").alias("addr")

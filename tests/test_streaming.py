@@ -5,6 +5,8 @@ import os
 import duckdb
 
 from helpers import bag, data_dir
+from stratum.functions.hashing import CountMinSpec
+from stratum.plans import frequency_jobs as fj
 from stratum.plans import version_jobs as vj
 from stratum.plans import window_jobs as wj
 from stratum.session import job_dir
@@ -60,3 +62,19 @@ def test_version_merge_out_of_order(spark):
     stream = table_stream(spark, f"{root}/in", read_table(spark, src, "txn_log").schema, max_files=1)
     got = jobs.merge_versions(stream, f"{root}/out", f"{root}/ck")
     assert bag(got.select("key", "wts", "value", "last_seq").collect()) == bag(vj.version_history(spark, src).collect())
+
+
+def test_frequency_stream_equals_batch(spark):
+    src = data_dir("odd")
+    root = job_dir(spark, "test_stream_frequency", fresh=True)
+    _stage(src, "arrival_log", f"{root}/arr", [8000, 16000, 24000])
+    _stage(src, "freq_probes", f"{root}/prb", [8000, 16000, 24000])
+    arr = table_stream(spark, f"{root}/arr", read_table(spark, src, "arrival_log").schema, max_files=1)
+    prb = table_stream(spark, f"{root}/prb", read_table(spark, src, "freq_probes").schema, max_files=1)
+    bloom, cm = fj.summary_specs(fj._arrivals(spark, src))
+    assert isinstance(cm, CountMinSpec)
+    got = jobs.frequency_stream(arr, prb, bloom, cm, f"{root}/out", f"{root}/ck", chunk=4096)
+    want = fj.frequency_answers(spark, src).select("qid", "estimate")
+    assert bag(got.select("qid", "estimate").collect()) == bag(want.collect())
+    snapshots = spark.read.parquet(f"{root}/out/summary_counts").select("batch_id").distinct().count()
+    assert snapshots >= 3
