@@ -128,13 +128,17 @@ def range_filter_stream(stream: DataFrame, spec: ranges.RangeFilterSpec, out: st
     return stream.sparkSession.read.parquet(f"{out}/filter")
 
 
-def probe_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, answer, lateness: int = 0) -> DataFrame:
+def probe_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, answer, lateness: int = 0,
+                 span: int | None = None) -> DataFrame:
     """Interleave an arrival stream and a probe stream and answer probes as the clock passes.
 
     Arrivals are stored once per seq. Probes wait until the stream has passed their time
     ``t`` by ``lateness`` positions; then ``answer(arrivals_so_far, due_probes)`` gives
     ``qid, estimate`` rows, written under the batch's id. Probes still waiting when the
-    stream ends are answered over all arrivals.
+    stream ends are answered over all arrivals. With ``span`` only arrivals within ``span``
+    positions before the earliest due probe are read (the stored arrivals are partitioned by
+    ``seq_bucket``, so older buckets are pruned): the working set of a batch is one window,
+    however long the stream.
     """
     spark = arrivals.sparkSession
     a = arrivals.select(F.lit("arrival").alias("kind"), "seq", F.col("src_ip").alias("ip"),
@@ -160,8 +164,14 @@ def probe_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: s
             waiting = waiting.join(answered.select("qid"), "qid", "left_anti")
         if clock is None:
             return
-        due = waiting.filter(F.col("t") + F.lit(lateness) <= F.lit(clock))
+        due = waiting.filter(F.col("t") + F.lit(lateness) <= F.lit(clock)).cache()
+        if span is not None:
+            earliest = due.agg(F.min("t")).first()[0]
+            if earliest is not None:
+                first_bucket = (earliest - span) // SEQ_BUCKET
+                seen = seen.filter(F.col("seq_bucket") >= F.lit(first_bucket))
         answer(seen.drop("batch_id", "seq_bucket"), due).write.mode("overwrite").parquet(batch_path(f"{out}/answers", batch_id))
+        due.unpersist()
 
     run_batches(a.unionByName(p), process, checkpoint)
     seen = spark.read.parquet(f"{out}/arrivals").drop("batch_id", "seq_bucket")

@@ -50,7 +50,7 @@ def test_window_stream_equals_batch(spark):
     _stage(src, "window_probes", f"{root}/prb", [8000, 16000, 24000])
     arr = table_stream(spark, f"{root}/arr", read_table(spark, src, "arrival_log").schema, max_files=1)
     prb = table_stream(spark, f"{root}/prb", read_table(spark, src, "window_probes").schema, max_files=1)
-    got = jobs.probe_stream(arr, prb, f"{root}/out", f"{root}/ck", jobs.window_answer, lateness=1000)
+    got = jobs.probe_stream(arr, prb, f"{root}/out", f"{root}/ck", jobs.window_answer, lateness=1000, span=10200)
     want = wj.window_answers(spark, src).select("qid", "t", "octet", "estimate")
     assert bag(got.select("qid", "t", "octet", "estimate").collect()) == bag(want.collect())
 
