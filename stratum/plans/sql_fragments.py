@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the arrival jobs.
+"""DuckDB SQL fragments shared by the DuckDB check queries of the arrival jobs.
 
 They restate the address rule in plain SQL so that each job's result can be compared with an
 independent formulation over the same tables.

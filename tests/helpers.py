@@ -44,4 +44,4 @@ def assert_same_bag(spark_df, sql: str, base: str) -> None:
     if b1 != b2:
         only_got = [r for r in b1 if r not in b2][:5]
         only_exp = [r for r in b2 if r not in b1][:5]
-        raise AssertionError(f"{len(b1)} vs {len(b2)} rows; only ours {only_got}; only reference {only_exp}")
+        raise AssertionError(f"{len(b1)} vs {len(b2)} rows; only ours {only_got}; only in the SQL result {only_exp}")

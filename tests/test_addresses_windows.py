@@ -1,4 +1,4 @@
-"""Address parsing and jumping windows: hand cases and reference SQL on dirty tables."""
+"""Address parsing and jumping windows: hand cases and DuckDB SQL on dirty tables."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def test_invalid_window_probes_get_null(spark):
     (wj.window_probe_answers, wj.WINDOW_ANSWERS_SQL),
     (wj.window_estimate_error, wj.WINDOW_ERROR_SQL),
 ])
-def test_window_jobs_match_reference(spark, job, sql):
+def test_window_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 

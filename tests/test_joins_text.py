@@ -30,7 +30,7 @@ def test_bloom_join_hand_case(spark):
     (jj.bloom_join_stats, jj.BUCKET_STATS_SQL),
     (jj.bloom_join_report, jj.EQUI_JOIN_SQL),
 ])
-def test_join_jobs_match_reference(spark, job, sql):
+def test_join_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 
@@ -114,7 +114,7 @@ def test_union_and_dictionary_extend(spark):
     (lj.pipe_table_scan, lj.PIPE_TABLE_SQL),
     (lj.customer_order_semijoin, lj.CUSTOMER_ORDER_SQL),
 ])
-def test_listing_jobs_match_reference(spark, job, sql):
+def test_listing_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 

@@ -77,7 +77,7 @@ def test_as_of_frequency_never_undercounts(spark):
     assert rows and all(r.over >= 0 for r in rows)
 
 
-def test_exact_frequency_matches_reference(spark):
+def test_exact_frequency_matches_sql(spark):
     assert_same_bag(fj.exact_frequency_as_of(spark, data_dir("odd")), fj.EXACT_FREQUENCY_SQL, data_dir("odd"))
 
 
@@ -105,7 +105,7 @@ def test_cover_hand_cases(spark):
     (rj.exact_range_exists, rj.EXACT_RANGE_SQL),
     (rj.ordered_answers_sink, rj.ORDERED_ANSWERS_SQL),
 ])
-def test_range_jobs_match_reference(spark, job, sql):
+def test_range_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 

@@ -32,7 +32,7 @@ def test_skyline_all_points_survive(spark):
     (sj.dominance_counts, sj.DOMINANCE_SQL),
     (sj.incomparable_counts, sj.INCOMPARABLE_SQL),
 ])
-def test_skyline_jobs_match_reference(spark, job, sql):
+def test_skyline_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 
@@ -84,7 +84,7 @@ def test_waiting_and_cycles(spark):
     (vj.invalid_op_audit, vj.INVALID_OPS_SQL),
     (vj.dependency_edges, vj.EDGES_SQL),
 ])
-def test_version_jobs_match_reference(spark, job, sql):
+def test_version_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 
