@@ -45,6 +45,17 @@ def csv_typed_scan(spark: SparkSession, base: str) -> DataFrame:
     return scan_listing_lines(read_table(spark, base, "listing_lines"), job_dir(spark, "csv_typed_scan"))
 
 
+def listing_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Malformed listing lines (not blank, wrong field count or an unparsable cell): file,
+    line_no, line."""
+    return delimited.malformed_rows(_parsed(spark, base))
+
+
+def order_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Malformed order lines (fewer than nine fields or a non-integer key): file, line_no, line."""
+    return parse_orders(read_table(spark, base, "order_lines"))[1]
+
+
 def typed_filter(spark: SparkSession, base: str) -> DataFrame:
     """Lines whose rating equals 4.1 as a 32-bit float."""
     typed = _typed(spark, base)
@@ -307,3 +318,14 @@ SELECT TRY_CAST(trim(p[2], ' ') AS BIGINT) AS o_custkey, trim(p[9], ' ') AS o_co
 FROM o
 WHERE len(p) >= 9 AND TRY_CAST(trim(p[2], ' ') AS BIGINT) IN (SELECT k FROM c WHERE k IS NOT NULL)
 """
+
+ORDER_QUARANTINE_SQL = """
+WITH o AS (
+    SELECT file, line_no, line,
+           CASE WHEN line LIKE '%|' THEN string_split(line, '|')[1:-2] ELSE string_split(line, '|') END AS p
+    FROM (SELECT DISTINCT file, line_no, line FROM order_lines)
+    WHERE trim(coalesce(line, ''), ' ') <> ''
+)
+SELECT file, line_no, line FROM o
+WHERE NOT (len(p) >= 9 AND TRY_CAST(trim(p[1], ' ') AS BIGINT) IS NOT NULL AND TRY_CAST(trim(p[2], ' ') AS BIGINT) IS NOT NULL)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.integers import shift_left
 from stratum.operators import ranges
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
@@ -39,6 +40,22 @@ def range_filter_build(spark: SparkSession, base: str) -> DataFrame:
     return ranges.range_filter_build(arr, spec).withColumn("hashed", F.col("level") < spec.exact_from)
 
 
+def range_filter_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per level of the range filter: whether it is hashed, its bits, hashes and bytes, and
+    the words the built filter actually holds."""
+    arr = _arrivals(spark, base)
+    spec = filter_spec(arr)
+    used = ranges.range_filter_build(arr, spec).groupBy("level").agg(F.count(F.lit(1)).alias("words_used"))
+    levels = spark.range(ranges.LEVELS).select(F.col("id").cast("int").alias("level"))
+    hashed = F.col("level") < spec.exact_from
+    bits = F.when(hashed, F.lit(spec.bloom.m)).otherwise(shift_left(F.lit(1).cast("long"), 32 - F.col("level")))
+    return levels.join(used, "level", "left").select(
+        "level", hashed.alias("hashed"), bits.cast("long").alias("bits"),
+        F.when(hashed, F.lit(spec.bloom.k)).otherwise(F.lit(1)).alias("hashes"),
+        ((bits + 7) / 8).cast("long").alias("bytes"), F.coalesce("words_used", F.lit(0)).cast("long").alias("words_used"),
+    )
+
+
 def range_cover(spark: SparkSession, base: str) -> DataFrame:
     """Minimal aligned power-of-two blocks tiling each valid range probe."""
     return ranges.cover(_ranges(spark, base)).select("qid", F.col("level").cast("int"), "block")

@@ -13,7 +13,7 @@ from stratum.functions.addresses import parse_ipv4
 from stratum.operators import windows
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
-from stratum.sources.arrivals import arrival_keys, ingest_arrivals, keyed_arrivals, probe_table
+from stratum.sources.arrivals import arrival_keys, ingest_arrivals, keyed_arrivals, probe_table, quarantined_arrivals
 from stratum.sources.tables import read_table
 from stratum.sources.text import ordered_line, write_line
 
@@ -28,6 +28,11 @@ def arrival_log_scan(spark: SparkSession, base: str) -> DataFrame:
     return ingest_arrivals(read_table(spark, base, "arrival_log"), job_dir(spark, "arrival_log_scan"))
 
 
+def arrival_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Arrivals kept out of the clean table: seq and the address text as stored."""
+    return quarantined_arrivals(read_table(spark, base, "arrival_log"))
+
+
 def probe_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """The window, frequency and range probes as one typed table with validity flags."""
     return probe_table(
@@ -179,3 +184,7 @@ SELECT 'range', qid, NULL::BIGINT, NULL::BIGINT, NULL::INTEGER, NULL::INTEGER, {
        coalesce({_LA} <= {_HA}, false)
 FROM range_probes
 """
+
+QUARANTINE_SQL = f"""
+SELECT DISTINCT seq, src_ip FROM arrival_log WHERE NOT {duck_ip('src_ip')[0]}
+"""

@@ -52,6 +52,7 @@ def test_invalid_window_probes_get_null(spark):
     (wj.exact_window_counts, wj.EXACT_WINDOW_SQL),
     (wj.window_probe_answers, wj.WINDOW_ANSWERS_SQL),
     (wj.window_estimate_error, wj.WINDOW_ERROR_SQL),
+    (wj.arrival_quarantine, wj.QUARANTINE_SQL),
 ])
 def test_window_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from brute import f32, listing_rows
+from brute import f32, listing_rows, parse_listing_line
 from helpers import assert_same_bag, bag, data_dir, duck
 from stratum.functions.hashing import BloomSpec
 from stratum.operators import joins, positions
@@ -113,6 +113,7 @@ def test_union_and_dictionary_extend(spark):
     (lj.csv_sink, lj.CSV_SINK_SQL),
     (lj.pipe_table_scan, lj.PIPE_TABLE_SQL),
     (lj.customer_order_semijoin, lj.CUSTOMER_ORDER_SQL),
+    (lj.order_quarantine, lj.ORDER_QUARANTINE_SQL),
 ])
 def test_listing_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
@@ -137,3 +138,10 @@ def test_csv_round_trip(spark):
     delimited.write_csv(t, path, single_file=True)
     assert bag(delimited.read_csv(spark, path, t.schema).collect()) == bag(t.collect())
     assert len([f for f in spark.read.text(path).inputFiles()]) == 1
+
+
+def test_listing_quarantine_matches_plain_python(spark):
+    base = data_dir("odd")
+    _, lines = duck("SELECT DISTINCT file, line_no, line FROM listing_lines", base)
+    want = [(f, n, t) for f, n, t in lines if t.strip(" ") != "" and parse_listing_line(t) is None]
+    assert want and bag(lj.listing_quarantine(spark, base).collect()) == bag(want)
