@@ -135,4 +135,4 @@ def test_range_filter_sizes_report(spark):
     rows = {r.level: r for r in rj.range_filter_sizes(spark, data_dir("odd")).collect()}
     assert sorted(rows) == list(range(33))
     assert rows[32].bits == 1 and not rows[32].hashed and rows[32].words_used == 1
-    assert all(r.words_used * 64 <= max(r.bits, 64) for r in rows.values())
+    assert all(r.words_used <= (r.bits + 63) // 64 for r in rows.values())
