@@ -83,11 +83,6 @@ def parse_ipv4(text: Column) -> Column:
     return F.struct(value.isNotNull().alias("valid"), value.alias("addr"), octet_of(value).alias("octet"))
 
 
-def address_value(text: Column) -> Column:
-    """Unsigned value of a dotted address, null when invalid."""
-    return ipv4_value(text)
-
-
 def dotted(addr: Column) -> Column:
     """Dotted text of an unsigned 32-bit address value."""
     return F.concat_ws(

@@ -10,11 +10,6 @@ def lit_or_col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
-def int_div(a: Column, b) -> Column:
-    """``a div b``: integral division truncating toward zero, a long."""
-    return F.call_function("div", a, lit_or_col(b))
-
-
 def floor_div(a: Column, b) -> Column:
     """Floor of ``a / b`` for a positive divisor, exact for any long."""
     b = lit_or_col(b)

@@ -31,9 +31,3 @@ def ordered_line(df: DataFrame, order: str, value: Column, group: int = 4096) ->
 def write_line(line: DataFrame, path: str) -> None:
     """Write the single ``line`` column as one text file folder, replacing earlier output."""
     line.select("line").coalesce(1).write.mode("overwrite").text(path)
-
-
-def read_line(spark, path: str) -> str:
-    """The text written by :func:`write_line` (for checks)."""
-    rows = spark.read.text(path).collect()
-    return rows[0][0] if rows else ""
