@@ -114,12 +114,13 @@ def late_write_audit(spark: SparkSession, base: str) -> DataFrame:
 def invalid_ops(log: DataFrame, resolved: DataFrame) -> DataFrame:
     """Rows the live store would refuse: seq, xact, op, key, label (first matching label).
 
-    not_running: after the transaction's first commit or abort row; duplicate_key: an insert
+    not_running: any row after the transaction's first commit or abort row (a second commit
+    included); duplicate_key: an insert
     while the key has a live insert; missing_key: a read or write with no live insert;
     not_yet_visible: a read or write that sees no version.
     """
-    rows = log.filter(F.col("op").isin("insert", "read", "write")).select("seq", "xact", "op", "key")
-    live = V.live_insert_counts(log, rows)
+    rows = log.select("seq", "xact", "op", "key")
+    live = V.live_insert_counts(log, rows.filter(F.col("op").isin("insert", "read", "write")))
     seen = resolved.select("seq", "wts")
     labelled = (
         rows.join(V.end_marks(log), "xact", "left")
@@ -302,7 +303,7 @@ INVALID_OPS_SQL = f"""
 WITH {_RESOLVED},
 ends AS (SELECT xact, min(seq) AS e FROM log WHERE op IN ('commit', 'abort') GROUP BY xact),
 ins AS (SELECT l.seq, l.key, ab.a FROM log l LEFT JOIN ab USING (xact) WHERE l.op = 'insert' AND l.key IS NOT NULL),
-rows AS (SELECT seq, xact, op, key FROM log WHERE op IN ('insert', 'read', 'write')),
+rows AS (SELECT seq, xact, op, key FROM log),
 lab AS (
     SELECT r.seq, r.xact, r.op, r.key,
         CASE

@@ -136,3 +136,16 @@ def test_range_filter_sizes_report(spark):
     assert sorted(rows) == list(range(33))
     assert rows[32].bits == 1 and not rows[32].hashed and rows[32].words_used == 1
     assert all(r.words_used <= (r.bits + 63) // 64 for r in rows.values())
+
+
+def test_as_of_frequency_error_laws(spark):
+    base = data_dir("sf0.01")
+    rows = fj.frequency_estimate_error(spark, base).collect()
+    arr = fj._arrivals(spark, base).select("seq")
+    seqs = sorted(r.seq for r in arr.collect())
+    import bisect
+    probes = {r.qid: r.t for r in fj._probes(spark, base).collect()}
+    within = sum(r.over <= math.ceil(0.01 * bisect.bisect_left(seqs, probes[r.qid])) for r in rows)
+    assert within >= 0.9 * len(rows)
+    zero = [r for r in rows if r.exact == 0]
+    assert_filter_rate(spark, base, sum(r.estimate != 0 for r in zero), len(zero))

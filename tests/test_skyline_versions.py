@@ -125,3 +125,12 @@ def test_closures_match_breadth_first_search(spark):
         if want.get(w) == "committed" and (k not in final or w > final[k][0]):
             final[k] = (w, v)
     assert bag(vj.final_store_state(spark, base).collect()) == bag([(k, w, v) for k, (w, v) in final.items()])
+
+
+def test_rows_after_the_end_are_refused(spark):
+    # Made-up log: transaction 1 commits twice and writes after committing.
+    log = [(0, 1, "insert", 1, 1), (1, 1, "commit", None, None), (2, 1, "write", 1, 2), (3, 1, "commit", None, None),
+           (4, 2, "read", 7, None)]
+    df = V.distinct_log(spark.createDataFrame(log, "seq long, xact long, op string, key long, value long"))
+    got = {(r.seq, r.label) for r in vj.invalid_ops(df, vj.resolved_ops(df)).collect()}
+    assert got == {(2, "not_running"), (3, "not_running"), (4, "missing_key")}
