@@ -18,6 +18,14 @@ from stratum.functions.integers import floor_div, shift_left
 from stratum.operators import sketches
 
 WORD_BITS = 64
+# Largest filter (in 64-bit words, 8 MiB) shipped to every task as a broadcast; a larger
+# one is joined by shuffle instead.
+MAX_BROADCAST_WORDS = 1 << 20
+
+
+def _shipped(filt: DataFrame, buckets: int) -> DataFrame:
+    """The filter marked for broadcast when its parameters bound it under the limit."""
+    return F.broadcast(filt) if (buckets + WORD_BITS - 1) // WORD_BITS <= MAX_BROADCAST_WORDS else filt
 
 
 def equi_join(r: DataFrame, s: DataFrame, key: str = "b") -> DataFrame:
@@ -42,7 +50,7 @@ def bucket_reduce(s: DataFrame, key: str, filt: DataFrame, buckets: int) -> Data
     probe = s.filter(F.col(key).isNotNull()).withColumn("_pos", pos)
     return (
         probe.withColumn("word", floor_div(F.col("_pos"), WORD_BITS))
-        .join(F.broadcast(filt), "word")
+        .join(_shipped(filt, buckets), "word")
         .filter(F.bit_get("bits", F.pmod(F.col("_pos"), F.lit(WORD_BITS)).cast("int")) == 1)
         .select(*s.columns)
     )
@@ -53,7 +61,7 @@ def with_bucket_pass(s: DataFrame, key: str, filt: DataFrame, buckets: int) -> D
     pos = F.pmod(F.col(key).cast("long"), F.lit(buckets).cast("long"))
     probe = s.withColumn("_pos", pos).withColumn("word", floor_div(F.col("_pos"), WORD_BITS))
     passed = F.coalesce(F.bit_get("bits", F.pmod(F.col("_pos"), F.lit(WORD_BITS)).cast("int")) == 1, F.lit(False))
-    return probe.join(F.broadcast(filt), "word", "left").select(*s.columns, passed.alias("passed"))
+    return probe.join(_shipped(filt, buckets), "word", "left").select(*s.columns, passed.alias("passed"))
 
 
 def bloom_reduce(s: DataFrame, key: str, filt: DataFrame, spec: BloomSpec) -> DataFrame:

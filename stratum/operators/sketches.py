@@ -21,6 +21,8 @@ from stratum.functions.integers import floor_div, shift_left
 from stratum.operators.prefix import asof_agg
 
 WORD_BITS = 64
+# Largest Count-Min table (in counters) broadcast to the probing tasks.
+MAX_BROADCAST_CELLS = 1 << 20
 
 
 def _word_bit(pos: Column) -> tuple[Column, Column]:
@@ -109,7 +111,7 @@ def count_min_estimate(probes: DataFrame, key: str, ids: Sequence[str], table: D
     cells = probes.filter(F.col(key).isNotNull()).select(*ids, F.explode(spec.cells(F.col(key))).alias("c"))
     est = (
         cells.select(*ids, F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
-        .join(F.broadcast(table), ["row", "cell"], "left")
+        .join(F.broadcast(table) if spec.depth * spec.width <= MAX_BROADCAST_CELLS else table, ["row", "cell"], "left")
         .groupBy(*ids)
         .agg(F.min(F.coalesce("n", F.lit(0))).cast("long").alias("estimate"))
     )

@@ -228,7 +228,7 @@ def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, c
     def answer(first: DataFrame, counts: DataFrame, due: DataFrame) -> DataFrame:
         p_ = due.select("qid", "t", with_addr(due)).select("qid", "t", "addr")
         needed = p_.select(floor_div(F.col("t"), SEQ_BUCKET).alias("seq_bucket")).distinct()
-        recent = spark.read.parquet(f"{out}/arrivals").join(F.broadcast(needed), "seq_bucket", "left_semi")
+        recent = spark.read.parquet(f"{out}/arrivals").join(needed, "seq_bucket", "left_semi")
         present = sketches.bloom_probe_asof(p_, "addr", ["qid"], first, bloom)
         est = sketches.count_min_estimate_from_chunks(counts, recent, "addr", p_, ["qid"], cm, chunk)
         return present.join(est, "qid").select(
