@@ -80,9 +80,11 @@ def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int =
     do not settle every operation (never a partial answer).
     """
     rows = version_rows(log)
+    # Candidates are re-read every round; their lineage is one join, so caching (recomputed
+    # from the log if an executor is lost) is enough.
     cands = rows.join(abort_marks(log), "xact", "left").select(
         "key", F.col("xact").alias("vx"), F.col("seq").alias("vseq"), "value", "abort_seq"
-    ).checkpoint()
+    ).cache()
     lowest = cands.groupBy("key").agg(F.min("vx").alias("low"))
     pending = (
         ops.select(F.col("seq").alias("oseq"), F.col("xact").alias("oxact"), "key")
@@ -111,7 +113,7 @@ def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int =
             visible.groupBy("oseq")
             .agg(F.max(F.struct("vx", "vseq", "value")).alias("b"))
             .select("oseq", F.col("b.vx").alias("wts"), F.col("b.value").alias("value"))
-            .checkpoint()
+            .cache()
         )
         found.append(best)
         pending = (
