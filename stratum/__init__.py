@@ -6,4 +6,4 @@ range filters, window block counts) are ordinary tables, so they can be written,
 and joined like any other data.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum import __version__
-from stratum.operators import ranges, windows
+from stratum.operators import ranges
 from stratum.plans import frequency_jobs, range_jobs, version_jobs
 from stratum.session import job_dir
 from stratum.sources.arrivals import clean_arrivals, range_bounds
@@ -68,10 +68,8 @@ def stream_range_filter(spark: SparkSession, base: str) -> DataFrame:
 def stream_jumping_window(spark: SparkSession, base: str) -> DataFrame:
     """Window probes answered as the arrival stream passes their time."""
     out, ck = _dirs(spark, "stream_jumping_window", base)
-    span = windows.WINDOW + windows.block_size()
-    return jobs.probe_stream(
-        _stream(spark, base, "arrival_log"), _stream(spark, base, "window_probes"), out, ck, jobs.window_answer,
-        span=span,
+    return jobs.window_stream(
+        _stream(spark, base, "arrival_log"), _stream(spark, base, "window_probes"), out, ck
     ).select("qid", "t", "octet", "estimate")
 
 

@@ -128,74 +128,83 @@ def range_filter_stream(stream: DataFrame, spec: ranges.RangeFilterSpec, out: st
     return stream.sparkSession.read.parquet(f"{out}/filter")
 
 
-def probe_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, answer, lateness: int = 0,
-                 span: int | None = None) -> DataFrame:
-    """Interleave an arrival stream and a probe stream and answer probes as the clock passes.
-
-    Arrivals are stored once per seq. Probes wait until the stream has passed their time
-    ``t`` by ``lateness`` positions; then ``answer(arrivals_so_far, due_probes)`` gives
-    ``qid, estimate`` rows, written under the batch's id. Probes still waiting when the
-    stream ends are answered over all arrivals. With ``span`` only arrivals within ``span``
-    positions before the earliest due probe are read (the stored arrivals are partitioned by
-    ``seq_bucket``, so older buckets are pruned): the working set of a batch is one window,
-    however long the stream.
+def _latest(spark, root: str, before: int):
+    """The output of the latest batch before ``before`` under ``root``, or None."""
+    if not exists(spark, root):
+        return None
+    last = spark.read.parquet(root).filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    return None if last is None else spark.read.parquet(batch_path(root, last))
+
+
+def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, window: int = windows.WINDOW,
+                  eps: float = windows.EPSILON, lateness: int = 0) -> DataFrame:
+    """Jumping-window answers ``qid, t, octet, estimate`` while arrivals and probes stream in.
+
+    The state is a snapshot per micro-batch of the arrivals ``(seq, octet)`` in the last
+    ``window div B + 1`` blocks behind the clock (the largest seq seen, less ``lateness``):
+    exactly the blocks a probe that is not yet answered can still need. Each batch drops
+    arrivals already in the previous snapshot (so a repeated row counts once), adds the new
+    ones, evicts blocks that fell behind, and answers the probes whose time is at least
+    ``lateness`` positions behind the clock. Probes still open when the stream ends are
+    answered from the last snapshot; probes with an invalid address or window get null.
+    A probe arriving after the clock has passed its window by more than ``lateness`` is
+    answered from what the snapshot still holds.
     """
     spark = arrivals.sparkSession
+    b = windows.block_size(window, eps)
+    keep = windows.kept_blocks(window, eps)
     a = arrivals.select(F.lit("arrival").alias("kind"), "seq", F.col("src_ip").alias("ip"),
                         F.lit(None).cast("long").alias("qid"), F.lit(None).cast("int").alias("w1"))
-    p = probes.select(F.lit("probe").alias("kind"), F.col("t").alias("seq"), "ip", "qid",
-                      (F.col("w1") if "w1" in probes.columns else F.lit(None).cast("int")).alias("w1"))
+    p = probes.select(F.lit("probe").alias("kind"), F.col("t").alias("seq"), "ip", "qid", "w1")
 
-    def stored(root: str, upto: int):
-        if not exists(spark, root):
-            return None
-        return spark.read.parquet(root).filter(F.col("batch_id") <= upto)
+    def answer(state: DataFrame, due: DataFrame) -> DataFrame:
+        pr = due.select("qid", "t", "w1", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
+        est = windows.window_estimates(state, pr, window=window, eps=eps)
+        return pr.join(est, "qid").select("qid", "t", "octet", "estimate")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arr = batch.filter(F.col("kind") == "arrival").select("seq", "ip")
-        _write_batch(_new_by_seq(arr, f"{out}/arrivals", batch_id), f"{out}/arrivals", batch_id)
-        prb = batch.filter(F.col("kind") == "probe").select("qid", F.col("seq").alias("t"), "ip", "w1")
-        prb.dropDuplicates(["qid"]).write.mode("overwrite").parquet(batch_path(f"{out}/probes", batch_id))
-        seen = stored(f"{out}/arrivals", batch_id)
-        clock = seen.agg(F.max("seq")).first()[0] if seen is not None else None
-        answered = stored(f"{out}/answers", batch_id - 1)
-        waiting = stored(f"{out}/probes", batch_id).drop("batch_id")
-        if answered is not None:
-            waiting = waiting.join(answered.select("qid"), "qid", "left_anti")
+        new = (
+            batch.filter(F.col("kind") == "arrival")
+            .select("seq", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
+            .filter(F.col("octet").isNotNull())
+            .dropDuplicates(["seq"])
+        )
+        prev = _latest(spark, f"{out}/state", batch_id)
+        merged = new if prev is None else prev.drop("batch_id").unionByName(new.join(prev.select("seq"), "seq", "left_anti"))
+        merged = merged.cache()
+        clock = merged.agg(F.max("seq")).first()[0]
+        kept = merged
+        if clock is not None:
+            low_block = (clock - lateness + 1) // b - (keep - 1)
+            kept = merged.filter(F.col("seq") >= F.lit(low_block * b - 1))
+        kept.write.mode("overwrite").parquet(batch_path(f"{out}/state", batch_id))
+        batch.filter(F.col("kind") == "probe").select("qid", F.col("seq").alias("t"), "ip", "w1").dropDuplicates(
+            ["qid"]).write.mode("overwrite").parquet(batch_path(f"{out}/probes", batch_id))
         if clock is None:
+            merged.unpersist()
             return
-        due = waiting.filter(F.col("t") + F.lit(lateness) <= F.lit(clock)).cache()
-        if span is not None:
-            earliest = due.agg(F.min("t")).first()[0]
-            if earliest is not None:
-                first_bucket = (earliest - span) // SEQ_BUCKET
-                seen = seen.filter(F.col("seq_bucket") >= F.lit(first_bucket))
-        answer(seen.drop("batch_id", "seq_bucket"), due).write.mode("overwrite").parquet(batch_path(f"{out}/answers", batch_id))
-        due.unpersist()
+        waiting = spark.read.parquet(f"{out}/probes").filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        if exists(spark, f"{out}/answers"):
+            done = spark.read.parquet(f"{out}/answers").filter(F.col("batch_id") < batch_id)
+            waiting = waiting.join(done.select("qid"), "qid", "left_anti")
+        due = waiting.filter(F.col("t") + F.lit(lateness) <= F.lit(clock))
+        # Due probes are answered before eviction: the previous snapshot still holds every
+        # block they can need.
+        state = merged
+        answer(state, due).write.mode("overwrite").parquet(batch_path(f"{out}/answers", batch_id))
+        merged.unpersist()
 
     run_batches(a.unionByName(p), process, checkpoint)
-    seen = spark.read.parquet(f"{out}/arrivals").drop("batch_id", "seq_bucket")
     all_probes = spark.read.parquet(f"{out}/probes").drop("batch_id").dropDuplicates(["qid"])
-    answered = stored(f"{out}/answers", 1 << 62)
+    answered = spark.read.parquet(f"{out}/answers").drop("batch_id") if exists(spark, f"{out}/answers") else None
     rest = all_probes if answered is None else all_probes.join(answered.select("qid"), "qid", "left_anti")
-    final = answer(seen, rest)
-    final.write.mode("overwrite").parquet(f"{out}/final_answers")
-    done = spark.read.parquet(f"{out}/final_answers")
-    if answered is not None:
-        done = done.unionByName(answered.drop("batch_id"))
-    return done
-
-
-def window_answer(arrivals: DataFrame, probes: DataFrame) -> DataFrame:
-    """Jumping-window answers ``qid, t, octet, estimate`` over the given arrivals.
-
-    Only blocks within one window of a probe matter, and the block counts and range counts
-    read only those, so the answer for a probe never depends on arrivals far behind it.
-    """
-    arr = arrivals.select("seq", parse_ipv4(F.col("ip")).getField("octet").alias("octet")).filter(F.col("octet").isNotNull())
-    p = probes.select("qid", "t", "w1", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
-    est = windows.window_estimates(arr, p)
-    return p.join(est, "qid").select("qid", "t", "octet", "estimate")
+    last = _latest(spark, f"{out}/state", 1 << 62)
+    if last is None:
+        last = spark.createDataFrame([], "seq long, octet int")
+    answer(last.drop("batch_id") if "batch_id" in last.columns else last, rest).write.mode("overwrite").parquet(
+        f"{out}/final_answers")
+    result = spark.read.parquet(f"{out}/final_answers")
+    return result if answered is None else result.unionByName(answered)
 
 
 def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, cm: CountMinSpec, out: str,

@@ -3,6 +3,7 @@
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from helpers import bag, data_dir
 from stratum.functions.hashing import CountMinSpec
@@ -50,9 +51,13 @@ def test_window_stream_equals_batch(spark):
     _stage(src, "window_probes", f"{root}/prb", [8000, 16000, 24000])
     arr = table_stream(spark, f"{root}/arr", read_table(spark, src, "arrival_log").schema, max_files=1)
     prb = table_stream(spark, f"{root}/prb", read_table(spark, src, "window_probes").schema, max_files=1)
-    got = jobs.probe_stream(arr, prb, f"{root}/out", f"{root}/ck", jobs.window_answer, lateness=1000, span=10200)
+    got = jobs.window_stream(arr, prb, f"{root}/out", f"{root}/ck", lateness=1000)
     want = wj.window_answers(spark, src).select("qid", "t", "octet", "estimate")
     assert bag(got.select("qid", "t", "octet", "estimate").collect()) == bag(want.collect())
+    # The state never holds more than W div B + 1 blocks (plus the lateness allowance) per octet.
+    blocks = spark.read.parquet(f"{root}/out/state").selectExpr("batch_id", "octet", "(seq + 1) div 200 AS block")
+    widest = blocks.groupBy("batch_id", "octet").agg(F.countDistinct("block").alias("n")).agg(F.max("n")).first()[0]
+    assert widest <= 51 + 1000 // 200 + 1
 
 
 def test_version_merge_out_of_order(spark):
