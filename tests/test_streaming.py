@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch twins over several micro-batches and a restart."""
 
 import os
+import time
 
 import duckdb
 from pyspark.sql import functions as F
@@ -83,3 +84,20 @@ def test_frequency_stream_equals_batch(spark):
     assert bag(got.select("qid", "estimate").collect()) == bag(want.collect())
     snapshots = spark.read.parquet(f"{root}/out/summary_counts").select("batch_id").distinct().count()
     assert snapshots >= 3
+
+
+def test_status_stream_with_replays(spark):
+    from stratum.plans.stream_jobs import _statuses
+
+    src = data_dir("odd")
+    root = job_dir(spark, "test_stream_status", fresh=True)
+    os.makedirs(f"{root}/in")
+    # Delivered out of order: the later half of the log first, then the earlier half, then
+    # a file repeating every third row.
+    for name, where in [("a", "seq >= 4000"), ("b", "seq < 4000"), ("c", "seq % 3 = 0")]:
+        duckdb.sql(f"COPY (SELECT * FROM '{src}/txn_log.parquet' WHERE {where}) TO '{root}/in/{name}.parquet' (FORMAT parquet)")
+        time.sleep(1.1)
+    stream = table_stream(spark, f"{root}/in", read_table(spark, src, "txn_log").schema, max_files=1)
+    got = jobs.track_status(stream, f"{root}/out", f"{root}/ck", _statuses)
+    assert bag(got.collect()) == bag(vj.commit_status(spark, src).collect())
+    assert spark.read.parquet(f"{root}/out/status").select("batch_id").distinct().count() == 3
