@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.addresses import parse_ipv4
+from stratum.functions.addresses import with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.operators import sketches
 from stratum.operators.prefix import asof_agg
@@ -32,8 +32,8 @@ def _arrivals(spark: SparkSession, base: str, *extra: str) -> DataFrame:
 
 
 def _probes(spark: SparkSession, base: str) -> DataFrame:
-    fp = read_table(spark, base, "freq_probes")
-    return fp.select("qid", "t", parse_ipv4(F.col("ip")).getField("addr").alias("addr"))
+    fp = read_table(spark, base, "freq_probes").select("qid", "t", "ip")
+    return with_ipv4(fp, "ip", octet=None).select("qid", "t", "addr")
 
 
 def summary_specs(arrivals: DataFrame) -> tuple[BloomSpec, CountMinSpec]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.addresses import parse_ipv4
+from stratum.functions.addresses import with_ipv4
 from stratum.operators import windows
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
@@ -48,8 +48,8 @@ def _arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _window_probes(spark: SparkSession, base: str) -> DataFrame:
-    wp = read_table(spark, base, "window_probes")
-    return wp.select("qid", "t", "w1", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
+    wp = read_table(spark, base, "window_probes").select("qid", "t", "w1", "ip")
+    return with_ipv4(wp, "ip", addr="_addr").select("qid", "t", "w1", "octet")
 
 
 def jumping_window_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -103,8 +103,6 @@ def probe_table(window_probes: DataFrame, freq_probes: DataFrame, range_probes:
 
 def range_bounds(range_probes: DataFrame) -> DataFrame:
     """``qid, lo, hi, valid`` for range probes; ``valid`` means both bounds parse and lo <= hi."""
-    lo = parse_ipv4(F.col("lo_ip")).getField("addr")
-    hi = parse_ipv4(F.col("hi_ip")).getField("addr")
-    return range_probes.select("qid", lo.alias("lo"), hi.alias("hi")).withColumn(
-        "valid", F.coalesce(F.col("lo") <= F.col("hi"), F.lit(False))
-    )
+    rp = range_probes.select("qid", "lo_ip", "hi_ip")
+    rp = with_ipv4(with_ipv4(rp, "lo_ip", addr="lo", octet=None), "hi_ip", addr="hi", octet=None)
+    return rp.select("qid", "lo", "hi").withColumn("valid", F.coalesce(F.col("lo") <= F.col("hi"), F.lit(False)))
