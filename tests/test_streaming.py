@@ -101,3 +101,22 @@ def test_status_stream_with_replays(spark):
     got = jobs.track_status(stream, f"{root}/out", f"{root}/ck", _statuses)
     assert bag(got.collect()) == bag(vj.commit_status(spark, src).collect())
     assert spark.read.parquet(f"{root}/out/status").select("batch_id").distinct().count() == 3
+
+
+def test_range_filter_state_survives_restart(spark):
+    from stratum.operators import ranges
+    from stratum.plans import range_jobs as rj
+    from stratum.sources.arrivals import range_bounds
+
+    src = data_dir("odd")
+    root = job_dir(spark, "test_stream_range", fresh=True)
+    schema = read_table(spark, src, "arrival_log").schema
+    _stage(src, "arrival_log", f"{root}/in", [10000])
+    spec = rj.filter_spec(fj._arrivals(spark, src))
+    jobs.range_filter_stream(table_stream(spark, f"{root}/in", schema, max_files=1), spec, f"{root}/out", f"{root}/ck")
+    # The rest of the log arrives after a stop; the restarted query keeps the earlier state.
+    duckdb.sql(f"COPY (SELECT * FROM '{src}/arrival_log.parquet' WHERE seq >= 20000) TO '{root}/in/late.parquet' (FORMAT parquet)")
+    filt = jobs.range_filter_stream(table_stream(spark, f"{root}/in", schema, max_files=1), spec, f"{root}/out", f"{root}/ck")
+    probes = range_bounds(read_table(spark, src, "range_probes"))
+    got = ranges.range_filter_probe(probes, filt, spec)
+    assert bag(got.collect()) == bag(rj.range_answers(spark, src).select("qid", "answer").collect())
