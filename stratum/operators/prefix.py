@@ -120,16 +120,24 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
     null_v = F.lit(None).cast(vtype)
     null_ids = [F.lit(None).cast(requests.schema[i].dataType).alias(i) for i in id_only]
 
-    # Level 1: one row per (key, chunk); a request sees every chunk before its own.
+    # Level 1: one row per (key, chunk); a request sees every chunk before its own. Requests
+    # enter the window once per distinct (key, chunk), so a key asked about many times adds
+    # no more rows to its window partition than it has chunks; the prefix is joined back.
     per_chunk = (
         ev.join(req.select(*keys).distinct(), keys, "left_semi")
         .groupBy(*keys, "ch")
         .agg(agg("v").alias("v"))
-        .select(*null_ids, *keys, "ch", "v", F.lit(False).alias("is_req"))
+        .select(*keys, "ch", "v", F.lit(False).alias("is_req"))
     )
-    chunk_rows = per_chunk.unionByName(req.select(*id_only, *keys, "ch", null_v.alias("v"), F.lit(True).alias("is_req")))
+    asked = req.select(*keys, "ch").distinct().select(*keys, "ch", null_v.alias("v"), F.lit(True).alias("is_req"))
     w_chunks = Window.partitionBy(*keys).orderBy("ch").rangeBetween(Window.unboundedPreceding, -1)
-    before = chunk_rows.withColumn("before", agg("v").over(w_chunks)).filter("is_req").select(*ids, "before")
+    prefix = (
+        per_chunk.unionByName(asked)
+        .withColumn("before", agg("v").over(w_chunks))
+        .filter("is_req")
+        .select(*keys, "ch", "before")
+    )
+    before = req.select(*id_only, *keys, "ch").join(prefix, [*keys, "ch"]).select(*ids, "before")
 
     # Level 2: inside the request's own chunk, a running aggregate over positions < t.
     local_ev = ev.join(req.select(*keys, "ch").distinct(), [*keys, "ch"], "left_semi")
