@@ -27,9 +27,13 @@ TREES = 16
 DEPTH = 4
 NODE = 64
 #: One-bit minwise hashes of a text, and how many of them may differ in a pair worth reading: 12.8
-#: do on average at a similarity of 0.8, and 33 are six standard deviations more.
+#: do on average at a similarity of 0.8, and more than 29 in one pair of 100,000.
 BITS = 128
-DIFFERENT = 33
+DIFFERENT = 29
+#: Texts of a large node that all others in it are compared with before any other pair is.
+PIVOTS = 8
+#: Texts of such a group that meet as many others in one task.
+BLOCK = 256
 #: Bytes of text that are hashed at once.
 SLICE = 1 << 20
 
@@ -205,25 +209,106 @@ def _branch(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.distinct(), ends
 
 
-def _across(leaves: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of a leaf whose texts aren't connected yet, if sizes and bits allow a link.
-
-    Leaves within one component are done. Those that stayed large are compared in square blocks.
-    """
+def _apart(leaves: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the leaves that hold more than one component: ``node, size, x``, where ``x``
+    has the id, the component and the sketch of the text."""
     labelled = leaves.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     labelled = stored(labelled, "leaf-members")
     mixed = labelled.groupBy("node").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("node")
-    sketch = texts.select("id", F.struct("n", "bits_a", "bits_b").alias("s"))
-    rows = labelled.join(stored(mixed, "mixed-leaves"), "node", "left_semi").join(sketch, "id")
-    rows = rows.withColumn("blocks", F.ceil(F.col("size") / NODE).cast("int")).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    rows = stored(rows, "leaf-blocks")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.select("node", F.col("own").alias("i"), every.alias("j"), F.struct("id", "component", "s").alias("x"))
-    right = rows.select("node", every.alias("i"), F.col("own").alias("j"), F.struct("id", "component", "s").alias("y"))
-    met = left.join(right, ["node", "i", "j"]).filter(
-        (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _allowed(F.col("x.s"), F.col("y.s"))
+    rows = labelled.join(stored(mixed, "mixed-leaves"), "node", "left_semi")
+    sketch = texts.select("id", "n", "bits_a", "bits_b")
+    return stored(rows.join(sketch, "id").select("node", "size", F.struct("id", "component", "n", "bits_a", "bits_b").alias("x")), "apart")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of rows ``x, y`` in different components whose sketches allow a link."""
+    x, y = F.col("x"), F.col("y")
+    worth = met.filter((x["component"] != y["component"]) & _allowed(x, y))
+    return worth.select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct()
+
+
+def _with_pivots(rows: DataFrame) -> DataFrame:
+    """Pairs of a few texts of each large leaf, the same ones wherever they meet, with all others. They
+    join most of a large group of near copies whose first text is far from many."""
+    draw = F.pmod(F.xxhash64(F.lit("pivot"), F.col("x.id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rows = rows.filter(F.col("size") > NODE)
+    pivots = rows.filter(draw * F.col("size") < PIVOTS).select("node", F.col("x").alias("y"))
+    return _candidates(rows.join(pivots, "node"))
+
+
+def _exhaustive(rows: DataFrame) -> DataFrame:
+    """All pairs of each leaf that have no cloud in common."""
+    others = rows.filter(F.col("size") <= NODE).withColumnRenamed("x", "y").withColumnRenamed("cloud", "cloud_y").drop("size")
+    pairs = rows.filter(F.col("size") <= NODE).join(others, "node").filter(F.col("x.id") < F.col("y.id"))
+    return _candidates(pairs.filter("cloud is null or cloud_y is null or cloud <> cloud_y"))
+
+
+def _with_clouds(rows: DataFrame) -> DataFrame:
+    """Add ``cloud``: leaves that stayed large and share texts form one, named by its first text."""
+    large = rows.filter(F.col("size") > NODE).select("node", F.col("x.id").alias("id"))
+    if large.isEmpty():
+        return rows.withColumn("cloud", F.lit(None).cast(rows.schema["x"].dataType["id"].dataType))
+    firsts = large.groupBy("node").agg(F.min("id").alias("a"))
+    clouds = components(large.join(stored(firsts, "cloud-firsts"), "node").select("a", F.col("id").alias("b")))
+    return stored(rows.join(clouds.select("node", "component").toDF("id", "cloud"), F.col("x.id") == F.col("id"), "left").drop("id"), "clouds")
+
+
+def _common(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """The number of common members of each set of ``x`` with each of ``y``."""
+    members = [np.concatenate(side) if side else np.empty(0, np.uint64) for side in (x, y)]
+    shared = np.intersect1d(np.unique(members[0]), np.unique(members[1]), assume_unique=True)
+    total = np.zeros((len(x), len(y)), np.float32)
+    for at in range(0, len(shared), 8192):
+        part = shared[at : at + 8192]
+        tables = []
+        for side, values in zip((x, y), members):
+            owner = np.repeat(np.arange(len(side)), [len(s) for s in side])
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            there = part[place] == values
+            table = np.zeros((len(side), len(part)), np.float32)
+            table[owner[there], place[there]] = 1
+            tables.append(table)
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The links inside each cloud between texts that aren't connected yet.
+
+    A cloud is a large group of texts that resemble each other, but may be too far apart to be
+    linked. Its texts are dealt into blocks and each two blocks meet in one task, which compares the
+    full sets and returns links only. So no pair is missed, and none that isn't a link is stored.
+    """
+    members = rows.filter("cloud is not null").select("cloud", "x.id", "x.component").distinct()
+    sizes = members.groupBy("cloud").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    members = stored(members.join(sizes, "cloud"), "cloud-members")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        texts.join(members, "id").withColumn("own", own).withColumn("other", other)
+        .select("cloud", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                (F.col("own") > F.col("other")).alias("second"), "id", "component", "text")
     )
-    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    ddl = f"a {members.schema['id'].dataType.simpleString()}, b {members.schema['id'].dataType.simpleString()}"
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, labels = table["id"].to_numpy(), table["component"].to_numpy()
+        second = table["second"].to_numpy(zero_copy_only=False)
+        sets = list(shingle_sets(table["text"].to_pylist()))
+        left = np.flatnonzero(~second)
+        right = np.flatnonzero(second) if second.any() else left
+        if table["i"][0] != table["j"][0] and not second.any():
+            right = left[:0]
+        common = _common([sets[i] for i in left], [sets[i] for i in right])
+        n = np.array([len(s) for s in sets], np.float32)
+        union = n[left][:, None] + n[right] - common
+        linked = (100 * common >= SIMILAR * union) & (labels[left][:, None] != labels[right]) & (ids[left][:, None] != ids[right])
+        x, y = np.nonzero(linked)
+        a, b = ids[left[x]], ids[right[y]]
+        kind = table.schema.field("id").type
+        return pa.table({"a": pa.array(np.minimum(a, b), kind), "b": pa.array(np.maximum(a, b), kind)})
+
+    return dealt.groupBy("cloud", "i", "j").applyInArrow(compare, ddl).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,8 +321,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows repeated under one id count as one document.
 
     Texts with equal sets stand for one. In every node of every tree, each text is compared with
-    the first one, which joins groups of copies without listing their pairs. Then the pairs of the
-    last nodes whose texts are still apart are compared exhaustively. Full sets confirm each link.
+    the first one, and in the last nodes with a few others, which joins groups of copies without
+    listing their pairs. Then all texts of the last nodes that are still apart are compared
+    exhaustively. Full sets confirm each link.
     """
     profile = stored(profile_texts(docs, id_col, text_col), "shingle-profile")
     texts = stored(
@@ -248,11 +334,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     stars, leaves = _branch(texts)
     tried = stored(_alike(stars, texts), "star-pairs")
-    links = stored(confirm(tried, docs, id_col, text_col), "star-links")
+    links = stored(confirm(tried, docs, id_col, text_col), "links")
     labels = components(links)
-    apart = stored(_across(leaves, texts, labels).join(tried, ["a", "b"], "left_anti"), "leaf-pairs")
-    if not apart.isEmpty():
-        labels = components(links.union(confirm(apart, docs, id_col, text_col)))
+    for last in (False, True):
+        apart = _apart(leaves, texts, labels)
+        if last:
+            apart = _with_clouds(apart)
+            links = links.union(stored(_cloud_links(apart, docs, id_col, text_col), "links"))
+        pairs = stored((_exhaustive if last else _with_pivots)(apart).join(tried, ["a", "b"], "left_anti"), "leaf-pairs")
+        links = links.union(stored(confirm(pairs, docs, id_col, text_col), "links"))
+        labels, tried = components(links), tried.union(pairs)
 
     classes = stored(
         texts.join(labels.withColumnRenamed("node", "id"), "id", "left").select("set", F.coalesce("component", "id").alias("component")),
