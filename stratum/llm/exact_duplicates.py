@@ -79,6 +79,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts; all columns are kept as they are."""
+    """``docs`` with one document of each group of equal texts; all columns are kept as they are.
+    Rows without an id can't be named, so they stay."""
     dropped = copy_groups(docs, id_col, text_col).filter("not kept").select(id_col).distinct()
     return docs.join(stored(dropped, "dropped-copies"), id_col, "left_anti").select(*docs.columns)

@@ -42,7 +42,8 @@ _ODD = _random.integers(0, 1 << 63, BITS, np.uint64) * np.uint64(2) + np.uint64(
 _BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
 _STEP, _FAR_STEP = _random.integers(0, 1 << 63, (2, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _NEAR = np.cumprod(np.full(1 << 12, _STEP[0], np.uint64))
-_FAR = np.cumprod(np.full(1 << 12, _FAR_STEP[0], np.uint64))
+# Starts with 1, so that a word's hash doesn't depend on longer words beside it.
+_FAR = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << 12) - 1, _FAR_STEP[0], np.uint64)]))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: ASCII white space becomes 0 and capital letters small ones.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -356,6 +357,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns are kept as they are."""
+    """``docs`` with one document of each group of near duplicates; all columns are kept as they are.
+    Rows without an id stay."""
     dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(id_col).distinct()
     return docs.join(stored(dropped, "dropped-near-duplicates"), id_col, "left_anti").select(*docs.columns)
