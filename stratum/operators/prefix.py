@@ -123,10 +123,11 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
     # Level 1: one row per (key, chunk); a request sees every chunk before its own. Requests
     # enter the window once per distinct (key, chunk), so a key asked about many times adds
     # no more rows to its window partition than it has chunks; the prefix is joined back.
+    # Events are totalled before they meet the keys asked about, so no raw rows of a hot key move.
     per_chunk = (
-        ev.join(req.select(*keys).distinct(), keys, "left_semi")
-        .groupBy(*keys, "ch")
+        ev.groupBy(*keys, "ch")
         .agg(agg("v").alias("v"))
+        .join(req.select(*keys).distinct(), keys, "left_semi")
         .select(*keys, "ch", "v", F.lit(False).alias("is_req"))
     )
     asked = req.select(*keys, "ch").distinct().select(*keys, "ch", null_v.alias("v"), F.lit(True).alias("is_req"))
@@ -140,7 +141,12 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
     before = req.select(*id_only, *keys, "ch").join(prefix, [*keys, "ch"]).select(*ids, "before")
 
     # Level 2: inside the request's own chunk, a running aggregate over positions < t.
-    local_ev = ev.join(req.select(*keys, "ch").distinct(), [*keys, "ch"], "left_semi")
+    # Events that share a position enter as one row, as requests see all of them or none.
+    local_ev = (
+        ev.join(req.select(*keys, "ch").distinct(), [*keys, "ch"], "left_semi")
+        .groupBy(*keys, "ch", "pos")
+        .agg(agg("v").alias("v"))
+    )
     rows = local_ev.select(*null_ids, *keys, "ch", "pos", "v", F.lit(False).alias("is_req")).unionByName(
         req.select(*id_only, *keys, "ch", "pos", null_v.alias("v"), F.lit(True).alias("is_req"))
     )
