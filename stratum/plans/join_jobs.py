@@ -17,8 +17,9 @@ from stratum.sources.tables import read_table
 # Bucket filter of the bit-filter join: number of buckets and its size in bytes.
 BUCKETS = 10000
 FILTER_BYTES = BUCKETS // 8
-# False-positive target of the sized filter.
-SIZED_FP = 0.1
+# The sized filter lets at most a tenth of the absent keys pass. It is sized for less, as a real
+# rate scatters around its mean.
+SIZED_FP = 0.025
 
 
 def _rs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +57,7 @@ def bloom_join_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sized_bloom_semi_reduce(spark: SparkSession, base: str) -> DataFrame:
-    """rel_s rows passing a Bloom filter of rel_r's keys sized for 10% false positives."""
+    """rel_s rows passing a Bloom filter of rel_r's keys that lets at most a tenth of the absent keys pass."""
     r, s = _rs(spark, base)
     spec = BloomSpec.sized(r.filter(F.col("b").isNotNull()).select("b").distinct().count(), SIZED_FP)
     filt = sketches.bloom_build(r, "b", spec)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratum.operators import positions, relational
 from stratum.session import job_dir
 from stratum.sources import delimited
-from stratum.sources.tables import read_table
+from stratum.sources.tables import read_if_there, read_table
 
 # Predicates of the two column-store selections.
 SELECT_PREDICATES = [("price", "<=", 250000), ("age", ">", 10), ("age", "<=", 40), ("rating", ">=", 2.5),
@@ -174,10 +174,8 @@ def extend_dictionary(base_values: DataFrame, new_values: DataFrame, path: str)
     appends nothing. Returns ``value, code, is_new`` (absent from ``base_values``).
     """
     spark = base_values.sparkSession
-    try:
-        current = spark.read.parquet(path)
-        current.limit(1).count()
-    except Exception:
+    current = read_if_there(spark, path)
+    if current is None:
         positions.dense_codes(base_values, "value").write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     top = current.agg(F.coalesce(F.max("code"), F.lit(-1))).first()[0]
@@ -193,8 +191,9 @@ def extend_dictionary(base_values: DataFrame, new_values: DataFrame, path: str)
 
 
 def dictionary_extend(spark: SparkSession, base: str) -> DataFrame:
-    """City dictionary of listings extended with new cities of the well-formed lines."""
-    path = job_dir(spark, "dictionary_extend") + "/dictionary"
+    """City dictionary of listings extended with new cities of the well-formed lines. Each call
+    builds the dictionary of its own tables first."""
+    path = job_dir(spark, "dictionary_extend", fresh=True) + "/dictionary"
     listings = read_table(spark, base, "listings").select(F.col("city").alias("value"))
     lines = _typed(spark, base).select(F.col("city").alias("value"))
     return extend_dictionary(listings, lines, path)

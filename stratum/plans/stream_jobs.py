@@ -1,17 +1,14 @@
 """Streaming jobs over the table folder: each source table is read as a file stream.
 
-Output and checkpoint folders are derived from the source folder, so re-running a job over
-the same tables resumes from its checkpoint (and finds nothing new), while another folder
-gets its own state.
+Each call starts its stream anew in folders of its own, so a result never mixes with that of
+other tables, of changed ones or of other code. To resume a stream, call the functions of
+:mod:`stratum.streaming.jobs` with the same output and checkpoint folders and the same sizes.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum import __version__
 from stratum.operators import ranges
 from stratum.plans import frequency_jobs, range_jobs, version_jobs
 from stratum.session import job_dir
@@ -21,27 +18,27 @@ from stratum.streaming import jobs
 from stratum.streaming.runner import table_stream
 
 
-def _dirs(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a streaming job over ``base``, for this library
-    version (a newer layout never resumes from an older checkpoint)."""
-    token = hashlib.sha1(f"{base.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
-    root = job_dir(spark, f"{name}/{token}")
+def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """New output and checkpoint folders of a streaming job."""
+    root = job_dir(spark, name, fresh=True)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def _stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    return table_stream(spark, base, read_table(spark, base, name).schema, glob=f"{name}.parquet", max_files=max_files)
+    # A pattern, even one that fits a single name, takes a table that is a file or a folder of them.
+    path = f"{base.rstrip('/')}/{{{name}}}.parquet"
+    return table_stream(spark, path, read_table(spark, base, name).schema, max_files=max_files)
 
 
 def stream_arrival_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The arrival log ingested as a stream into a clean table, exactly once."""
-    out, ck = _dirs(spark, "stream_arrival_ingest", base)
+    out, ck = _dirs(spark, "stream_arrival_ingest")
     return jobs.ingest_arrivals(_stream(spark, base, "arrival_log"), out, ck)
 
 
 def version_table_merge(spark: SparkSession, base: str) -> DataFrame:
     """The change log streamed into a version table upserted per micro-batch."""
-    out, ck = _dirs(spark, "version_table_merge", base)
+    out, ck = _dirs(spark, "version_table_merge")
     return jobs.merge_versions(_stream(spark, base, "txn_log"), out, ck)
 
 
@@ -52,13 +49,13 @@ def _statuses(log: DataFrame) -> DataFrame:
 
 def stream_commit_status(spark: SparkSession, base: str) -> DataFrame:
     """Transaction statuses kept current while the change log streams in."""
-    out, ck = _dirs(spark, "stream_commit_status", base)
+    out, ck = _dirs(spark, "stream_commit_status")
     return jobs.track_status(_stream(spark, base, "txn_log"), out, ck, _statuses)
 
 
 def stream_range_filter(spark: SparkSession, base: str) -> DataFrame:
     """Range filter kept as streaming state; range probes answered after the stream."""
-    out, ck = _dirs(spark, "stream_range_filter", base)
+    out, ck = _dirs(spark, "stream_range_filter")
     arrivals = clean_arrivals(read_table(spark, base, "arrival_log"))
     spec = range_jobs.filter_spec(arrivals)
     filt = jobs.range_filter_stream(_stream(spark, base, "arrival_log"), spec, out, ck)
@@ -67,7 +64,7 @@ def stream_range_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_jumping_window(spark: SparkSession, base: str) -> DataFrame:
     """Window probes answered as the arrival stream passes their time."""
-    out, ck = _dirs(spark, "stream_jumping_window", base)
+    out, ck = _dirs(spark, "stream_jumping_window")
     return jobs.window_stream(
         _stream(spark, base, "arrival_log"), _stream(spark, base, "window_probes"), out, ck
     ).select("qid", "t", "octet", "estimate")
@@ -75,7 +72,7 @@ def stream_jumping_window(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Frequency probes answered as of their time from the filter-gated Count-Min summary."""
-    out, ck = _dirs(spark, "stream_frequency", base)
+    out, ck = _dirs(spark, "stream_frequency")
     bloom, cm = frequency_jobs.summary_specs(clean_arrivals(read_table(spark, base, "arrival_log")))
     return jobs.frequency_stream(
         _stream(spark, base, "arrival_log"), _stream(spark, base, "freq_probes"), bloom, cm, out, ck

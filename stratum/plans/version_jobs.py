@@ -62,10 +62,11 @@ def resolved_ops(log: DataFrame) -> DataFrame:
 
 
 def as_of_reads(spark: SparkSession, base: str) -> DataFrame:
-    """Every read resolved to the version it saw: seq, xact, key, wts, value."""
+    """Every read resolved to the version it saw: seq, xact, key, wts, value. A read without a
+    key sees none."""
     log = _log(spark, base)
-    reads = log.filter((F.col("op") == "read") & F.col("key").isNotNull()).select("seq", "xact", "key")
-    return reads.join(V.resolve(reads, log), "seq", "left").select("seq", "xact", "key", "wts", "value")
+    reads = log.filter(F.col("op") == "read").select("seq", "xact", "key")
+    return reads.join(V.resolve(reads.filter("key is not null"), log), "seq", "left").select("seq", "xact", "key", "wts", "value")
 
 
 def read_marks(log: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -282,7 +283,10 @@ SELECT s2.key, s1.wts AS wts_before, s1.value AS value_before, s2.wts AS wts_aft
 FROM s2 LEFT JOIN s1 USING (key) WHERE s1.wts IS NULL OR s1.wts <> s2.wts
 """
 
-AS_OF_READS_SQL = f"WITH {_RESOLVED} SELECT seq, xact, key, wts, value FROM res WHERE op = 'read'"
+AS_OF_READS_SQL = f"""
+WITH {_RESOLVED}
+SELECT l.seq, l.xact, l.key, res.wts, res.value FROM (SELECT DISTINCT * FROM txn_log WHERE op = 'read') l LEFT JOIN res USING (seq)
+"""
 
 READ_MARKS_SQL = f"""
 WITH {_RESOLVED},

@@ -94,9 +94,8 @@ def field(parts: Column, i: int) -> Column:
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headerless CSV with standard double-quote quoting, replacing earlier output.
 
-    Leading and trailing spaces are kept and nulls are written as empty cells, so
-    :func:`read_csv` gives the table back. (Spark's reader cannot tell an empty string from
-    a null cell, so an empty string reads back as null.) Only a single-file request gathers
+    Leading and trailing spaces and line ends in texts are kept, nulls are written as empty
+    cells and empty texts as quoted ones, so :func:`read_csv` gives the table back. Only a single-file request gathers
     the rows into one task.
     """
     out = df.repartition(1) if single_file else df
@@ -121,6 +120,9 @@ def read_csv(spark, path: str, schema: StructType | str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
         .csv(path)

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.sources.tables import read_if_there
+
 
 def table_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
@@ -44,16 +46,9 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """Output of batches before ``batch_id`` under ``root``, or None when there is none."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    return df.filter(F.col("batch_id") < batch_id)
+    df = read_if_there(spark, root)
+    return None if df is None else df.filter(F.col("batch_id") < batch_id)
 
 
 def exists(spark: SparkSession, root: str) -> bool:
-    try:
-        spark.read.parquet(root).schema
-        return True
-    except Exception:
-        return False
+    return read_if_there(spark, root) is not None

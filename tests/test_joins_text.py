@@ -1,11 +1,9 @@
 """Bit-filter joins, typed CSV lines, dictionaries, positions and CSV output."""
 
-import math
 
 import pytest
 from brute import f32, listing_rows, parse_listing_line
 from helpers import assert_same_bag, bag, data_dir, duck
-from stratum.functions.hashing import BloomSpec
 from stratum.operators import joins, positions
 from stratum.plans import join_jobs as jj
 from stratum.plans import listing_jobs as lj
@@ -41,14 +39,23 @@ def test_sized_filter_laws(spark):
     assert sum(r.matched for r in rows) == joinable[0][0]
     _, absent = duck("SELECT count(DISTINCT b) FROM rel_s WHERE b IS NOT NULL AND b NOT IN "
                      "(SELECT b FROM rel_r WHERE b IS NOT NULL)", base)
-    # The sizing rule (whole hashes) gives an expected false-positive rate a little above 10%;
-    # the count of passing absent keys must stay within three standard deviations of it.
-    _, n = duck("SELECT count(DISTINCT b) FROM rel_r WHERE b IS NOT NULL", base)
-    spec = BloomSpec.sized(n[0][0], 0.1)
-    rate = (1 - math.exp(-spec.k * n[0][0] / spec.m)) ** spec.k
-    total = absent[0][0]
-    passed = len({r.b for r in rows if not r.matched})
-    assert passed <= total * rate + 3 * math.sqrt(total * rate * (1 - rate))
+    assert 10 * len({r.b for r in rows if not r.matched}) <= absent[0][0]
+
+
+def test_dictionary_belongs_to_its_tables(spark):
+    for scale in ("sf0.001", "sf0.01"):
+        base = data_dir(scale)
+        _, cities = duck("SELECT DISTINCT city FROM listings ORDER BY city", base)
+        codes = {r.value: r.code for r in lj.dictionary_extend(spark, base).collect() if not r.is_new}
+        assert codes == {city: i for i, (city,) in enumerate(cities)}
+
+
+def test_csv_keeps_empty_texts_nulls_and_line_ends(spark, tmp_path):
+    rows = [(1, "", None), (2, None, 1.5), (3, "a\nb\r\nc", 2.0), (4, ' x "q", ', None), (None, "\\", 0.0)]
+    table = spark.createDataFrame(rows, "a int, b string, c double")
+    delimited.write_csv(table, str(tmp_path / "t"))
+    back = delimited.read_csv(spark, str(tmp_path / "t"), table.schema).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
 
 
 def test_csv_lines_hand_cases(spark):

@@ -54,15 +54,18 @@ def test_gated_frequency_error_laws(spark, scale):
 
 
 def assert_filter_rate(spark, base, passed: int, total: int) -> None:
-    """False positives within three standard deviations of the filter's expected rate.
-
-    With whole hashes the sizing rule's expected rate is a little above the 10% target, so the
-    target itself is met only on average.
-    """
-    bloom, _ = fj.summary_specs(fj._arrivals(spark, base))
-    n = fj._arrivals(spark, base).select("addr").distinct().count()
-    rate = (1 - math.exp(-bloom.k * n / bloom.m)) ** bloom.k
-    assert passed <= total * rate + 3 * math.sqrt(total * rate * (1 - rate)) + 1
+    """At most a tenth of the addresses that never arrived pass the filter."""
+    assert 10 * passed <= total
+
+
+def test_only_device_jobs_refuse_large_summaries(spark, monkeypatch):
+    monkeypatch.setattr(fj, "BUDGET_BYTES", 1000)
+    base = data_dir("sf0.001")
+    for job in (fj.gated_frequency, fj.frequency_probe_answers):
+        with pytest.raises(ValueError):
+            job(spark, base)
+    for job in (fj.bloom_build, fj.bloom_probe, fj.frequency_answers, fj.frequency_summary_merge):
+        assert not job(spark, base).isEmpty()
 
 
 def test_merged_daily_summaries_equal_one_summary(spark):

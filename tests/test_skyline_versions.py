@@ -134,3 +134,9 @@ def test_rows_after_the_end_are_refused(spark):
     df = V.distinct_log(spark.createDataFrame(log, "seq long, xact long, op string, key long, value long"))
     got = {(r.seq, r.label) for r in vj.invalid_ops(df, vj.resolved_ops(df)).collect()}
     assert got == {(2, "not_running"), (3, "not_running"), (4, "missing_key")}
+
+
+def test_every_read_has_a_row(spark):
+    base = data_dir("odd")
+    _, reads = duck("SELECT count(DISTINCT seq) FROM txn_log WHERE op = 'read'", base)
+    assert vj.as_of_reads(spark, base).count() == reads[0][0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import bag, data_dir
 from stratum.functions.hashing import CountMinSpec
 from stratum.plans import frequency_jobs as fj
+from stratum.plans import range_jobs, stream_jobs
 from stratum.plans import version_jobs as vj
 from stratum.plans import window_jobs as wj
 from stratum.session import job_dir
@@ -120,3 +121,12 @@ def test_range_filter_state_survives_restart(spark):
     probes = range_bounds(read_table(spark, src, "range_probes"))
     got = ranges.range_filter_probe(probes, filt, spec)
     assert bag(got.collect()) == bag(rj.range_answers(spark, src).select("qid", "answer").collect())
+
+
+def test_stream_reads_a_table_of_several_files(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("arrival_log", "range_probes"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for base in (source, str(tmp_path)):
+        answers = {r.qid: r.answer for r in stream_jobs.stream_range_filter(spark, base).collect()}
+        assert answers == {r.qid: r.answer for r in range_jobs.range_answers(spark, base).collect()}
