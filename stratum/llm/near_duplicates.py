@@ -32,8 +32,8 @@ BITS = 128
 DIFFERENT = 29
 #: Texts of a large node that all others in it are compared with before any other pair is.
 PIVOTS = 8
-#: Texts of such a group that meet as many others in one task.
-BLOCK = 256
+#: Shingles of such a group that meet as many others in one task.
+BLOCK = 1 << 18
 #: Bytes of text that are hashed at once.
 SLICE = 1 << 20
 
@@ -278,38 +278,45 @@ def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str) -
 
     A cloud is a large group of texts that resemble each other, but may be too far apart to be
     linked. Its texts are dealt into blocks and each two blocks meet in one task, which compares the
-    full sets and returns links only. So no pair is missed, and none that isn't a link is stored.
+    sketches of all pairs, then the full sets of those that may be linked, and returns links only.
     """
-    members = rows.filter("cloud is not null").select("cloud", "x.id", "x.component").distinct()
-    sizes = members.groupBy("cloud").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    members = rows.filter("cloud is not null").select("cloud", "x.*").distinct()
+    sizes = members.groupBy("cloud").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     members = stored(members.join(sizes, "cloud"), "cloud-members")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
         texts.join(members, "id").withColumn("own", own).withColumn("other", other)
         .select("cloud", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                (F.col("own") > F.col("other")).alias("second"), "id", "component", "text")
+                (F.col("own") > F.col("other")).alias("second"), "id", "component", "n", "bits_a", "bits_b", "text")
     )
-    ddl = f"a {members.schema['id'].dataType.simpleString()}, b {members.schema['id'].dataType.simpleString()}"
+    kind = members.schema["id"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, labels = table["id"].to_numpy(), table["component"].to_numpy()
+        ids, labels, n, *bits = (table[c].to_numpy() for c in ("id", "component", "n", "bits_a", "bits_b"))
         second = table["second"].to_numpy(zero_copy_only=False)
-        sets = list(shingle_sets(table["text"].to_pylist()))
         left = np.flatnonzero(~second)
-        right = np.flatnonzero(second) if second.any() else left
-        if table["i"][0] != table["j"][0] and not second.any():
-            right = left[:0]
-        common = _common([sets[i] for i in left], [sets[i] for i in right])
-        n = np.array([len(s) for s in sets], np.float32)
-        union = n[left][:, None] + n[right] - common
-        linked = (100 * common >= SIMILAR * union) & (labels[left][:, None] != labels[right]) & (ids[left][:, None] != ids[right])
-        x, y = np.nonzero(linked)
-        a, b = ids[left[x]], ids[right[y]]
-        kind = table.schema.field("id").type
-        return pa.table({"a": pa.array(np.minimum(a, b), kind), "b": pa.array(np.maximum(a, b), kind)})
-
-    return dealt.groupBy("cloud", "i", "j").applyInArrow(compare, ddl).distinct()
+        right = left if table["i"][0] == table["j"][0] else np.flatnonzero(second)
+        a, b = [ids[:0]], [ids[:0]]
+        for at in range(0, len(left), 256):
+            x = left[at : at + 256, None]
+            differ = sum(np.bitwise_count(side[x] ^ side[right]).astype(np.int16) for side in bits)
+            near = np.minimum(n[x], n[right]) * 100 >= np.maximum(n[x], n[right]) * SIMILAR
+            worth = near & (differ <= DIFFERENT) & (labels[x] != labels[right])
+            rows, columns = left[at : at + 256][worth.any(1)], right[worth.any(0)]
+            if not len(rows):
+                continue
+            sets = [list(shingle_sets(table["text"].take(pa.array(side)).to_pylist())) for side in (rows, columns)]
+            common = _common(*sets)
+            linked = 100 * common >= SIMILAR * (n[rows][:, None] + n[columns] - common)
+            u, v = np.nonzero(linked & (labels[rows][:, None] != labels[columns]))
+            a.append(ids[rows[u]])
+            b.append(ids[columns[v]])
+        a, b = np.concatenate(a), np.concatenate(b)
+        column = table.schema.field("id").type
+        return pa.table({"a": pa.array(np.minimum(a, b), column), "b": pa.array(np.maximum(a, b), column)})
+
+    return dealt.groupBy("cloud", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

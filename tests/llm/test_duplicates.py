@@ -53,7 +53,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE", 2)
-    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 200)
     rows = _texts()[:-2]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == _expected_groups(rows)
