@@ -73,8 +73,8 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
-    """The group of near duplicates of every document."""
-    return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+    """The group of near duplicates of every document, by shingles of four words."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"), shingle=4)
 
 
 def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:

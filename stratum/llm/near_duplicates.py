@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from stratum.llm.components import components
 from stratum.llm.storage import stored
 
-#: Words of a shingle, and the least similarity in percent.
-SHINGLE = 4
+#: The least similarity in percent.
 SIMILAR = 80
 #: Trees, their most levels, and the size up to which a node is compared exhaustively. A pair of
 #: similarity 0.8 is missed in all trees with a probability of 0.0002 if none ends before the last level.
@@ -103,10 +102,10 @@ def _cut(text: bytes) -> Iterator[bytes]:
         at = end
 
 
-def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text as 64-bit hashes."""
+def shingle_sets(texts: list[str | None], shingle: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of ``shingle`` words of each text as 64-bit hashes."""
     for words in _word_lists([(t or "").encode("utf-8") for t in texts]):
-        n = min(SHINGLE, len(words))
+        n = min(shingle, len(words))
         total = np.zeros(len(words) - n + 1 if n else 0, np.uint64)
         for i in range(n):
             total = (total + words[i : len(words) - n + i + 1]) * _ODD[i]
@@ -121,7 +120,7 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
     return _mixed(lowest)
 
 
-def profile_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def profile_texts(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
     """``id, n, set, tokens, bits`` for every row: the number of shingles, a digest of their set,
     the tokens that choose the paths, and one bit of each minwise hash in two longs."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -131,7 +130,7 @@ def profile_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for at in range(0, len(whole), 512):
                 batch = whole.slice(at, 512)
                 n, digest, tokens, bits = [], [], [], []
-                for shingles in shingle_sets(batch.column(1).to_pylist()):
+                for shingles in shingle_sets(batch.column(1).to_pylist(), shingle):
                     chosen = minwise(shingles)
                     n.append(len(shingles))
                     digest.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
@@ -164,7 +163,7 @@ def _allowed(x: Column, y: Column) -> Column:
     return (F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * SIMILAR) & (differ <= DIFFERENT)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
     """Of the pairs ``a, b``, those whose full shingle sets are similar enough."""
     asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "texts-asked")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(asked, "id", "left_semi")
@@ -177,7 +176,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
             for at in range(0, len(whole), 64):
                 batch = whole.slice(at, 64)
                 same = []
-                for x, y in zip(shingle_sets(batch.column(2).to_pylist()), shingle_sets(batch.column(3).to_pylist())):
+                for x, y in zip(*(shingle_sets(batch.column(side).to_pylist(), shingle) for side in (2, 3))):
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     same.append(common > 0 and 100 * common >= SIMILAR * (len(x) + len(y) - common))
                 yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
@@ -273,7 +272,7 @@ def _common(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
     """The links inside each cloud between texts that aren't connected yet.
 
     A cloud is a large group of texts that resemble each other, but may be too far apart to be
@@ -306,7 +305,7 @@ def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str) -
             rows, columns = left[at : at + 256][worth.any(1)], right[worth.any(0)]
             if not len(rows):
                 continue
-            sets = [list(shingle_sets(table["text"].take(pa.array(side)).to_pylist())) for side in (rows, columns)]
+            sets = [list(shingle_sets(table["text"].take(pa.array(side)).to_pylist(), shingle)) for side in (rows, columns)]
             common = _common(*sets)
             linked = 100 * common >= SIMILAR * (n[rows][:, None] + n[columns] - common)
             u, v = np.nonzero(linked & (labels[rows][:, None] != labels[columns]))
@@ -319,10 +318,10 @@ def _cloud_links(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str) -
     return dealt.groupBy("cloud", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every row of ``docs``.
 
-    Texts are sets of distinct shingles of ``SHINGLE`` words (runs of characters other than ASCII
+    Texts are sets of distinct shingles of ``shingle`` words (runs of characters other than ASCII
     white space, A-Z in lower case); a shorter text is one shingle. Two are linked when they share
     ``SIMILAR`` percent of their union. ``component_id`` is the smallest id that links lead to, and
     ``kept`` marks that row. Null and empty texts, and rows without an id, are linked with nothing.
@@ -333,7 +332,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     listing their pairs. Then all texts of the last nodes that are still apart are compared
     exhaustively. Full sets confirm each link.
     """
-    profile = stored(profile_texts(docs, id_col, text_col), "shingle-profile")
+    profile = stored(profile_texts(docs, id_col, text_col, shingle), "shingle-profile")
     texts = stored(
         profile.filter("n > 0 and id is not null").groupBy("set").agg(
             F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "tokens", "bits_a", "bits_b")]
@@ -342,15 +341,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     stars, leaves = _branch(texts)
     tried = stored(_alike(stars, texts), "star-pairs")
-    links = stored(confirm(tried, docs, id_col, text_col), "links")
+    links = stored(confirm(tried, docs, id_col, text_col, shingle), "links")
     labels = components(links)
     for last in (False, True):
         apart = _apart(leaves, texts, labels)
         if last:
             apart = _with_clouds(apart)
-            links = links.union(stored(_cloud_links(apart, docs, id_col, text_col), "links"))
+            links = links.union(stored(_cloud_links(apart, docs, id_col, text_col, shingle), "links"))
         pairs = stored((_exhaustive if last else _with_pivots)(apart).join(tried, ["a", "b"], "left_anti"), "leaf-pairs")
-        links = links.union(stored(confirm(pairs, docs, id_col, text_col), "links"))
+        links = links.union(stored(confirm(pairs, docs, id_col, text_col, shingle), "links"))
         labels, tried = components(links), tried.union(pairs)
 
     classes = stored(
@@ -363,8 +362,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; all columns are kept as they are.
     Rows without an id stay."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(id_col).distinct()
+    dropped = near_duplicates(docs, id_col, text_col, shingle).filter("not kept").select(id_col).distinct()
     return docs.join(stored(dropped, "dropped-near-duplicates"), id_col, "left_anti").select(*docs.columns)

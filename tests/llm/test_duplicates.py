@@ -30,11 +30,11 @@ def _texts():
     return [(i * 3 + 1, t, "clash", 1, None) for i, t in enumerate(texts)]
 
 
-def _expected_groups(rows):
+def _expected_groups(rows, shingle):
     sets = {}
     for doc, text, *_ in rows:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
-        n = min(4, len(words))
+        n = min(shingle, len(words))
         sets[doc] = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set()
     group = {d: d for d in sets}
     for a, b in combinations(sets, 2):
@@ -45,18 +45,28 @@ def _expected_groups(rows):
     return {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("shingle", [4, 5])
+def test_near_duplicates_match_all_pairs(spark, shingle):
     rows = _texts()
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in found} == _expected_groups(rows)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle=shingle).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _expected_groups(rows, shingle)
+
+
+def test_texts_below_the_limit_by_five_words_stay(spark):
+    # Ten changed words of 400 leave 82% of the shingles of four words, but 78% of those of five.
+    words = [f"w{i}" for i in range(400)]
+    changed = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(table).count() == 2
+    assert near_duplicates.drop_near_duplicates(table, shingle=4).count() == 1
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE", 2)
     monkeypatch.setattr(near_duplicates, "BLOCK", 200)
     rows = _texts()[:-2]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in found} == _expected_groups(rows)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle=4).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _expected_groups(rows, 4)
 
 
 def test_copies_match_plain_python(spark):
