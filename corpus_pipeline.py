@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, toxicity
 from stratum.llm.storage import stored
@@ -14,8 +15,9 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the ``labels`` table doesn't take for toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    toxic = toxicity.score_texts(docs, model).filter(f"score >= {TOXIC_SCORE}").select("doc_id").distinct()
-    return docs.join(stored(toxic, "toxic-documents"), "doc_id", "left_anti").select(*docs.columns)
+    # Whole rows pass through the scoring, so missing and repeated ids don't matter.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.score_texts(rows, model, id_col="row").filter(f"score < {TOXIC_SCORE}").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.storage import stored
+from stratum.llm.storage import numbered, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 PREFIX_CHARS = 256
@@ -79,7 +79,13 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts; all columns are kept as they are.
-    Rows without an id can't be named, so they stay."""
-    dropped = copy_groups(docs, id_col, text_col).filter("not kept").select(id_col).distinct()
-    return docs.join(stored(dropped, "dropped-copies"), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts; all columns are kept as they are.
+
+    The row that :func:`copy_groups` prefers stays. Rows are told apart by a number of their own,
+    so missing and repeated ids neither save a copy nor drop another text.
+    """
+    rows, key = numbered(docs, "numbered-documents")
+    own = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    groups = copy_groups(rows.select(own.alias("own"), F.col(text_col).alias("text")), "own", "text")
+    dropped = groups.filter("not kept").select(F.col("own.key").alias(key))
+    return rows.join(stored(dropped, "dropped-copies"), key, "left_anti").select(*docs.columns)

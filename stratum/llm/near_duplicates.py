@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.storage import stored
+from stratum.llm.storage import numbered, stored
 
 #: The least similarity in percent.
 SIMILAR = 80
@@ -363,7 +363,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns are kept as they are.
-    Rows without an id stay."""
-    dropped = near_duplicates(docs, id_col, text_col, shingle).filter("not kept").select(id_col).distinct()
-    return docs.join(stored(dropped, "dropped-near-duplicates"), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates; all columns are kept as they are.
+
+    The row with the smallest id stays (null ids last). Rows are told apart by a number of their
+    own, so missing and repeated ids neither save a copy nor drop another text.
+    """
+    rows, key = numbered(docs, "numbered-documents")
+    groups = stored(near_duplicates(rows, key, text_col, shingle).select(key, "component_id"), "row-groups")
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    best = groups.join(rows.select(key, id_col), key).groupBy("component_id").agg(F.min(order).alias("best"))
+    dropped = groups.select(key).join(best.select(F.col("best.key").alias(key)), key, "left_anti")
+    return rows.join(stored(dropped, "dropped-near-duplicates"), key, "left_anti").select(*docs.columns)

@@ -4,9 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from stratum.llm import exact_duplicates, near_duplicates
+import corpus_pipeline
+from stratum.llm import exact_duplicates, near_duplicates, toxicity
 from stratum.llm.components import components
 
 SCHEMA = "doc_id long, text string, id string, size int, component string"
@@ -80,16 +82,27 @@ def test_copies_match_plain_python(spark):
     assert {r.doc_id: tuple(r)[1:4] for r in found} == expected
     kept = exact_duplicates.drop_copies(table)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == {d for d, (_, _, stays) in expected.items() if stays}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, (_, _, stays) in expected.items() if stays)
 
 
 @pytest.mark.parametrize("drop", [exact_duplicates.drop_copies, near_duplicates.drop_near_duplicates])
 def test_empty_tables_and_missing_ids(spark, drop):
     assert drop(spark.createDataFrame([], SCHEMA)).count() == 0
-    rows = [(None, "a b c d e", "", 1, None), (1, "a b c d e", "", 1, None), (1, "a b c d e", "", 1, None), (2, None, None, None, None)]
-    assert {r.doc_id for r in drop(spark.createDataFrame(rows, SCHEMA)).collect()} == {None, 1, 2}
+    texts = [(None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e"), (1, "only here"), (2, None), (None, "x y"), (None, "x y")]
+    kept = drop(spark.createDataFrame([(*t, "", 1, None) for t in texts], SCHEMA)).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [("1", "a b c d e"), ("1", "only here"), ("2", "None"), ("None", "x y")]
 
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in components(links).collect()} == {1}
+
+
+def test_toxic_rows_are_dropped_one_by_one(spark, monkeypatch):
+    # Invented texts and a model that knows one word.
+    model = toxicity.ToxicityModel({"vile": 9.0}, ((0.5, 0.5), (0.5, 0.5)), (-5.0, 0.0, 0.0, 10.0))
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train", lambda *_: model)
+    rows = [(None, "vile words", "", 1, None), (1, "vile words", "", 1, None), (1, "kind words", "", 1, None), (None, None, "", 1, None)]
+    kept = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(str, kept.collect())) == sorted(str(Row(**dict(zip(kept.columns, r)))) for r in rows[2:])
