@@ -16,6 +16,8 @@ from stratum.llm.storage import stored
 TABLES = 8
 PROBES = 12
 BLOCK_ROWS = 20_000
+#: Queries that meet such a block in one task where all vectors are compared.
+BLOCK_QUERIES = 1000
 _BATCH = 4096
 
 
@@ -84,7 +86,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     tables. Queries also look into the next nearest ones, ``probes`` in all. Every pair that meets
     in a bucket is measured on the original vectors. Equal vectors enter the tables once, with the
     ``k + 1`` smallest ids, and buckets beyond ``BLOCK_ROWS`` are dealt out in blocks that all their
-    queries visit, so that no task grows with a hot vector or bucket.
+    queries visit, so that no task grows with a hot vector or bucket. Queries that meet fewer than
+    ``k`` vectors this way are compared with all of them, also in blocks.
     """
     spark = vectors.sparkSession
     usable = lambda df: df.select(
@@ -108,8 +111,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     order = Window.partitionBy("key", "vector").orderBy("id")
     distinct = rows.filter(of_size).distinct().withColumn("key", key)
     few = distinct.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
-    points = stored(_hashes(few.select("id", "vector"), 1, dims), "vector-buckets")
-    asked = _hashes(usable(queries).filter(of_size).distinct(), probes, dims)
+    few = stored(few.select("id", "vector"), "distinct-vectors")
+    wanted = stored(usable(queries).filter(of_size).distinct(), "vector-queries")
+    points, asked = stored(_hashes(few, 1, dims), "vector-buckets"), _hashes(wanted, probes, dims)
 
     blocks = points.groupBy("tab", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = stored(blocks, "vector-blocks")
@@ -132,11 +136,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
             out.append(pd.DataFrame({"query_id": query, "id": ids[near], "score": score[near]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
-    keys = ["tab", "bucket", "block"]
-    found = asked.groupBy(*keys).cogroup(points.groupBy(*keys)).applyInPandas(measure, ddl)
-    best = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
-    )
+    def met(asked: DataFrame, points: DataFrame, *keys: str) -> DataFrame:
+        return asked.groupBy(*keys).cogroup(points.groupBy(*keys)).applyInPandas(measure, ddl)
+
+    def closest(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy("score", "id")
+        once = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+        return once.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+    found = stored(closest(met(asked, points, "tab", "bucket", "block")), "hashed-neighbours")
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(wanted.join(full, "id", "left_anti"), "short-queries")
+    n_short = short.count()
+    if n_short:
+        blocks, parts = -(-few.count() // BLOCK_ROWS), -(-n_short // BLOCK_QUERIES)
+        deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        short = short.withColumn("part", deal(parts)).withColumn("block", each(blocks))
+        others = few.withColumn("block", deal(blocks)).withColumn("part", each(parts))
+        found = closest(found.select("query_id", "id", "score").union(met(short, others, "block", "part")))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

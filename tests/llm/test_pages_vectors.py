@@ -80,3 +80,29 @@ def test_nearest_vectors(spark):
             assert [v for _, v, _ in own] == best.tolist()
     assert hits >= 0.9 * 300
     assert vector_search.nearest(table.limit(0), table).count() == 0
+
+
+def _nearest_ids(x, query, k=10):
+    score = ((x - x[query]) ** 2).sum(1)
+    score[query] = np.inf
+    return np.argsort(score, kind="stable")[: min(k, len(x) - 1)].tolist()
+
+
+def _found(spark, x, every):
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {q: [] for q in range(0, len(x), every)}
+    for r in sorted(vector_search.nearest(table, table.filter(f"vec_id % {every} = 0")).collect()):
+        found[r.query_id].append(r.vec_id)
+    return found
+
+
+def test_queries_far_from_all_vectors_find_enough(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 2)
+    rng = np.random.default_rng(6)
+    tiny = rng.normal(size=(8, 64))
+    assert _found(spark, tiny, 1) == {q: _nearest_ids(tiny, q) for q in range(8)}
+    # One tight cluster, and a few vectors in other directions.
+    skewed = rng.normal(size=64) + 0.001 * rng.normal(size=(400, 64))
+    skewed[::50] = rng.normal(size=(8, 64))
+    assert all(len(ids) == 10 for ids in _found(spark, skewed, 50).values())
