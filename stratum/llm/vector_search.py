@@ -18,6 +18,8 @@ PROBES = 12
 BLOCK_ROWS = 20_000
 #: Queries that meet such a block in one task where all vectors are compared.
 BLOCK_QUERIES = 1000
+#: Bands of length for each doubling. Within one, direction decides what is near.
+BANDS = 4
 _BATCH = 4096
 
 
@@ -88,6 +90,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     ``k + 1`` smallest ids, and buckets beyond ``BLOCK_ROWS`` are dealt out in blocks that all their
     queries visit, so that no task grows with a hot vector or bucket. Queries that meet fewer than
     ``k`` vectors this way are compared with all of them, also in blocks.
+
+    Hashes know directions only, so they decide among vectors about as long as the query. Those in
+    other bands of length are all compared unless their length alone puts them too far away. Where
+    lengths differ much, the work grows with the number of queries times that of vectors.
     """
     spark = vectors.sparkSession
     usable = lambda df: df.select(
@@ -111,9 +117,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     order = Window.partitionBy("key", "vector").orderBy("id")
     distinct = rows.filter(of_size).distinct().withColumn("key", key)
     few = distinct.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
-    few = stored(few.select("id", "vector"), "distinct-vectors")
-    wanted = stored(usable(queries).filter(of_size).distinct(), "vector-queries")
-    points, asked = stored(_hashes(few, 1, dims), "vector-buckets"), _hashes(wanted, probes, dims)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    band = F.coalesce(F.floor(F.log2("length") * BANDS + 0.5), F.lit(-(1 << 40)))
+    measured = lambda df: df.select("id", "vector", length.alias("length")).withColumn("band", band)
+    few = stored(measured(few), "distinct-vectors")
+    wanted = stored(measured(usable(queries).filter(of_size).distinct()), "vector-queries")
+    points = stored(_hashes(few.select("id", "vector"), 1, dims), "vector-buckets")
+    asked = _hashes(wanted.select("id", "vector"), probes, dims)
 
     blocks = points.groupBy("tab", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = stored(blocks, "vector-blocks")
@@ -145,14 +155,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         return once.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
 
     found = stored(closest(met(asked, points, "tab", "bucket", "block")), "hashed-neighbours")
-    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    short = stored(wanted.join(full, "id", "left_anti"), "short-queries")
-    n_short = short.count()
-    if n_short:
-        blocks, parts = -(-few.count() // BLOCK_ROWS), -(-n_short // BLOCK_QUERIES)
-        deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-        each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        short = short.withColumn("part", deal(parts)).withColumn("block", each(blocks))
-        others = few.withColumn("block", deal(blocks)).withColumn("part", each(parts))
-        found = closest(found.select("query_id", "id", "score").union(met(short, others, "block", "part")))
+    bands = few.groupBy("band").agg(
+        F.min("length").alias("lo"), F.max("length").alias("hi"), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")
+    )
+    bands = stored(bands, "vector-bands")
+    # The distance is at least the difference of the lengths; a little less allows for rounding.
+    gap = F.greatest(F.col("lo") - F.col("length"), F.col("length") - F.col("hi")) - (F.col("length") + F.col("lo")) * 1e-9
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("far"))
+    visits = wanted.withColumnRenamed("band", "own").join(full, "id", "left").crossJoin(F.broadcast(bands))
+    visits = visits.filter(F.col("far").isNull() | ((F.col("own") != F.col("band")) & (gap <= F.col("far"))))
+    visits = stored(visits.select("id", "vector", "band", "blocks"), "band-visits")
+    if not visits.isEmpty():
+        plan = visits.groupBy("band", "blocks").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("parts"))
+        plan = F.broadcast(stored(plan, "band-parts"))
+        deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        visits = visits.drop("blocks").join(plan, "band").select("id", "vector", "band", deal("parts").alias("part"), each("blocks").alias("block"))
+        others = few.join(plan, "band").select("id", "vector", "band", deal("blocks").alias("block"), each("parts").alias("part"))
+        found = closest(found.select("query_id", "id", "score").union(met(visits, others, "band", "block", "part")))
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

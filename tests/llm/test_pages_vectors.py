@@ -106,3 +106,12 @@ def test_queries_far_from_all_vectors_find_enough(spark, monkeypatch):
     skewed = rng.normal(size=64) + 0.001 * rng.normal(size=(400, 64))
     skewed[::50] = rng.normal(size=(8, 64))
     assert all(len(ids) == 10 for ids in _found(spark, skewed, 50).values())
+
+
+def test_vectors_of_mixed_lengths(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 64))
+    x *= np.exp(rng.normal(size=(1500, 1)))
+    found = _found(spark, x, 50)
+    hits = sum(len(set(ids) & set(_nearest_ids(x, q))) for q, ids in found.items())
+    assert hits >= 0.95 * 10 * len(found)
