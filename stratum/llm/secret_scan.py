@@ -22,10 +22,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/])++)-----END \1-----")
+# Line ends and slashes as they stand in JSON strings.
+_ESCAPE = re.compile(r"\\+(?:[nr]|(?=/))")
 # Base64 of a DER sequence starts with M, that of an SSH key with AAAA or b3Bl.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|AAAA|b3Bl)[A-Za-z0-9+/_-]{36,}={0,2}")
-_HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M|AAAA|b3Bl)[A-Za-z0-9+/_-]{36,}={0,2}")
+_NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+# The same beginnings in hexadecimal.
+_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|000000|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -80,6 +84,47 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
+def _fills_openssh(data: bytes) -> bool:
+    """Whether the fields of an OpenSSH private key end where the bytes do."""
+    at = len(_OPENSSH)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4])
+    keys, at = int.from_bytes(data[at : at + 4]), at + 4
+    while keys >= 0 and at < len(data):
+        keys, at = keys - 1, at + 4 + int.from_bytes(data[at : at + 4])
+    return keys == -1 and at == len(data)
+
+
+def _key_kind(data: bytes) -> int | None:
+    """The place in ``KINDS`` of the key that the bytes are."""
+    return 5 if is_der_key(data) else 6 if is_ssh_key(data) else None
+
+
+def _wrapped_key(text: str, first: re.Match[str]) -> tuple[int, int] | None:
+    """``(place of the kind, end)`` of a key that starts with this line of base64 and goes on over
+    others. All lines but the last are equally long; a line after the key may look like its last."""
+    head, width = decode_base64(first[0][:36]), len(first[0])
+    if head[:1] == b"0":
+        n = head[1] & 0x7F if head[1] >= 0x80 else 0
+        most = (2 + n + (int.from_bytes(head[2 : 2 + n]) if n else head[1])) * 4 // 3 + 4
+        if n > 4 or most > len(text):
+            return None
+    elif head.startswith(_OPENSSH) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        most = len(text)
+    else:
+        return None
+    lines, ends = [first[0]], [first.end()]
+    while len(lines[-1]) == width and len(lines) * width < most and (line := _NEXT_LINE.match(text, ends[-1])) and len(line[1]) <= width:
+        lines.append(line[1])
+        ends.append(line.end())
+    for n in range(len(lines), max(1, len(lines) - 2), -1):
+        data = decode_base64("".join(lines[:n]))
+        kind = _key_kind(data)
+        if kind is not None and (not data.startswith(_OPENSSH) or _fills_openssh(data)):
+            return kind, ends[n - 1]
+    return None
+
+
 def is_signed_token(head: str, body: str) -> bool:
     """Whether the first two parts of a token are JSON objects and the header names an algorithm."""
     try:
@@ -101,18 +146,22 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 3, m.end()) for m in _JWT.finditer(text) if is_signed_token(m[1], m[2])]
     if "-----BEGIN" in text:
         for m in _PEM.finditer(text):
-            data = decode_base64(m[2])
+            data = decode_base64(_ESCAPE.sub("", m[2]))
             if is_der_key(data) or is_ssh_key(data):
                 found.append((m.start(), 4, m.end()))
+    blocks, last = [(start, end) for start, kind, end in found if kind == 4], 0
     for m in _BASE64.finditer(text):
-        data = decode_base64(m[0])
-        if is_der_key(data):
-            found.append((m.start(), 5, m.end()))
-        elif is_ssh_key(data):
-            found.append((m.start(), 6, m.end()))
-    for m in _HEX_DER.finditer(text):
-        if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 5, m.end()))
+        if m.start() < last:
+            continue
+        # The lines of a key block are already reported as one.
+        wrapped = None if any(a < m.start() < b for a, b in blocks) else _wrapped_key(text, m)
+        kind, last = wrapped or (_key_kind(decode_base64(m[0])), m.end())
+        if kind is not None:
+            found.append((m.start(), kind, last))
+    for m in _HEX_KEY.finditer(text):
+        kind = _key_kind(bytes.fromhex(m[0])) if len(m[0]) % 2 == 0 else None
+        if kind is not None:
+            found.append((m.start(), kind, m.end()))
     return sorted(found)
 
 
@@ -122,8 +171,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Kinds: ``assign`` (a password, token or key given a value), ``access`` (cloud access key
     ids), ``hex`` (long hexadecimal strings), and, confirmed by decoding, ``jwt`` (signed tokens
-    whose header names an algorithm), ``pem`` (private key blocks), ``der`` (base64 or
-    hexadecimal keys in DER) and ``ssh`` (base64 SSH keys).
+    whose header names an algorithm), ``pem`` (private key blocks, also inside JSON strings),
+    ``der`` (keys in DER) and ``ssh`` (SSH keys), both in hexadecimal or base64, also over lines.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = pa.array(KINDS)

@@ -81,6 +81,26 @@ def test_secrets_are_confirmed_by_structure():
         assert secret_scan.find_secrets(plain) == []
 
 
+def test_keys_in_json_over_lines_and_in_hexadecimal():
+    # All keys here are made up for the test.
+    field = lambda x: len(x).to_bytes(4) + x
+    der = bytes([0x30, 0x81, 0xC8, 2, 1, 0, 4, 0x81, 0xC2]) + bytes(i * 37 % 256 for i in range(194))
+    ssh = field(b"ssh-rsa") + field(b"\1\0\1") + field(bytes(i * 91 % 256 for i in range(200)))
+    private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(ssh) + field(ssh * 2)
+    for kind, data in (("der", der), ("ssh", ssh), ("ssh", private)):
+        code = base64.b64encode(data).decode()
+        for width in (64, 70, 76):
+            lines = "\n".join(code[i : i + width] for i in range(0, len(code), width))
+            block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+            for text, found in ((lines, kind), (json.dumps(lines)[1:-1], kind), (json.dumps(block)[1:-3], "pem")):
+                spans = [(a, secret_scan.KINDS[k], b) for a, k, b in secret_scan.find_secrets(f'{{"k": "{text}"}}\nand more')]
+                assert (7, found, 7 + len(text)) in spans
+                after = secret_scan.find_secrets(f"{text}\nand more")
+                assert (0, secret_scan.KINDS.index(found), len(text)) in after
+        for text in (data.hex(), data.hex().upper()):
+            assert (0, secret_scan.KINDS.index(kind), len(text)) in secret_scan.find_secrets(text)
+
+
 def test_mix_reaches_its_targets(spark):
     rng = np.random.default_rng(1)
     sources = ["a", "b", "c", None]
