@@ -266,11 +266,16 @@ def customer_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_order_semijoin(spark: SparkSession, base: str) -> DataFrame:
-    """Orders whose customer exists, written as one headerless CSV file."""
+    """Orders whose customer exists, written as one headerless CSV file.
+
+    The rows come back from a copy that all tasks write and read, as one task reads a CSV file.
+    """
     result = orders_of_known_customers(read_table(spark, base, "cust_lines"), read_table(spark, base, "order_lines"))
-    path = job_dir(spark, "customer_order_semijoin") + "/result"
-    delimited.write_csv(result, path, single_file=True)
-    return delimited.read_csv(spark, path, result.schema)
+    copy = job_dir(spark, "customer_order_semijoin/rows", fresh=True)
+    result.write.parquet(copy)
+    rows = spark.read.schema(result.schema).parquet(copy)
+    delimited.write_csv(rows, job_dir(spark, "customer_order_semijoin") + "/result", single_file=True)
+    return rows
 
 
 ROW_IDS_SQL = """

@@ -126,6 +126,14 @@ def test_listing_jobs_match_sql(spark, job, sql):
     assert_same_bag(job(spark, data_dir("odd")), sql, data_dir("odd"))
 
 
+def test_customer_orders_are_one_file_but_read_by_many_tasks(spark):
+    rows = lj.customer_order_semijoin(spark, data_dir("odd"))
+    assert all(f.endswith(".parquet") for f in rows.inputFiles())
+    written = delimited.read_csv(spark, job_dir(spark, "customer_order_semijoin") + "/result", rows.schema)
+    assert len(written.inputFiles()) == 1
+    assert bag(written.collect()) == bag(rows.collect())
+
+
 def test_positions_do_not_depend_on_split(spark):
     rows = [("b", i) for i in range(300)] + [("a", i * 3) for i in range(200)] + [("a", 3)]
     df = spark.createDataFrame(rows, "file string, line_no long")
