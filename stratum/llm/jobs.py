@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,17 @@ from stratum.llm import (
     captures,
     chat_format,
     exact_duplicates,
+    hard_negatives,
     mixing,
     near_duplicates,
+    quality_rules,
     secret_scan,
     toxicity,
+    turn_repair,
     url_rules,
     vector_search,
 )
+from stratum.llm.storage import stored
 from stratum.session import job_dir
 from stratum.sources.tables import read_table
 
@@ -26,6 +32,8 @@ URL_RULES = [
     ("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
 ]
 TOXIC_SCORE = 0.7
+#: The digest of an empty text.
+EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
 
 def page_captures(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +91,18 @@ def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return vector_search.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
 
 
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five positives."""
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept, by references from all documents."""
+    docs = read_table(spark, base, "documents")
+    references = stored(quality_rules.language_references(docs), "language-references")
+    return quality_rules.judge_quality(docs, references)
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Conversations formatted, read back and reduced to digests of their turns and trained text."""
     chats = chat_format.format_chats(conversations)
@@ -95,6 +115,16 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with the turns of each of ``conversations``, and the cheapest repair. One
+    without any turns has no faults and an empty repair."""
+    reports = turn_repair.repair_reports(turn_repair.repair_turns(turns))
+    every = conversations.select("conv_id").distinct().withColumnRenamed("conv_id", "id")
+    joined = every.join(reports, F.col("id").eqNullSafe(F.col("conv_id")), "left").drop("conv_id").withColumnRenamed("id", "conv_id")
+    none = {c: 0 for c in reports.columns[1:7]} | {"audit": "", "repaired_sha256": EMPTY_SHA256}
+    return joined.fillna(none)
+
+
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document: counts and a digest of those found by pattern, and all spans."""
     found = secret_scan.scan_secrets(read_table(spark, base, "documents"))
