@@ -1,11 +1,14 @@
 """Byte-level BPE over token tables: recursive DuckDB queries inside each Spark task contract
-words to tokens, and joining the tokens' bytes in order turns them back into text."""
+words to tokens, and joining the tokens' bytes in order turns them back into text. Very long words,
+which would take as many steps as they have tokens, are contracted by a heap instead."""
 
 from __future__ import annotations
 
 import base64
 import os
 from collections.abc import Callable, Iterator
+from contextlib import closing
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -17,10 +20,12 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the vocabulary; words are contracted one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Longer words go through the query that contracts many pairs in one step.
+#: The query takes a step for every contraction, so longer words are contracted outside it.
 LONG_WORD = 48
-#: Fragments that a Python worker keeps, words in one query, and characters or tokens handled at once.
-KEPT = 700_000
+#: Words of more bytes than this are contracted in pieces, which bounds their memory.
+PIECE = 1 << 18
+#: Fragments that a task keeps, words in one query, and characters or tokens handled at once.
+KEPT = 250_000
 WORDS_AT_ONCE = 50_000
 SLICE = 4 << 20
 
@@ -46,39 +51,6 @@ WITH RECURSIVE state(word, ids, done) AS (
 SELECT word, ids FROM state WHERE done ORDER BY word
 """
 
-# The same for long words. A step also contracts the other places of the lowest pair, first ones
-# first where they overlap, if the new token can't be part of a pair of lower rank: then the
-# following steps would contract just these.
-CONTRACT_LONG_WORDS = """
-WITH RECURSIVE state(word, ids) USING KEY (word) AS (
-  SELECT word, ids FROM words
-  UNION
-  (
-    WITH places AS (SELECT word, unnest(ids) AS tok, generate_subscripts(ids, 1) AS pos FROM state),
-    pairs AS (
-      SELECT p.word, p.pos, m.merged, m.alone
-      FROM (SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS follows FROM places) p
-      JOIN merges m ON m.l = p.tok AND m.r = p.follows
-    ),
-    lowest AS (
-      SELECT word, pos, merged, alone, pos - row_number() OVER (PARTITION BY word ORDER BY pos) AS island,
-             row_number() OVER (PARTITION BY word ORDER BY pos) AS n
-      FROM pairs JOIN (SELECT word, min(merged) AS merged FROM pairs GROUP BY word) USING (word, merged)
-    ),
-    hits AS (
-      SELECT word, pos, merged FROM (SELECT *, row_number() OVER (PARTITION BY word, island ORDER BY pos) AS k FROM lowest)
-      WHERE k % 2 = 1 AND (n = 1 OR NOT alone)
-    )
-    SELECT p.word, list(coalesce(h.merged, p.tok) ORDER BY p.pos) AS ids
-    FROM places p LEFT JOIN hits h ON h.word = p.word AND h.pos = p.pos
-    WHERE p.word IN (SELECT word FROM hits)
-      AND NOT EXISTS (SELECT 1 FROM hits d WHERE d.word = p.word AND d.pos = p.pos - 1)
-    GROUP BY p.word
-  )
-)
-SELECT word, ids FROM state ORDER BY word
-"""
-
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The tokens of a rank file (base64 and rank on each line) in memory; by default the 50,256
@@ -88,6 +60,53 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_bytes(ranks: dict[bytes, int]) -> tuple[pa.Array, pa.Array]:
+    """The ids of a vocabulary, and the bytes of each id in its place."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array(by_rank, pa.int32()), pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
+
+
+def contract_piece(text: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The tokens of a word: pairs wait in a heap, the lowest rank and then the leftmost first."""
+    n = len(text)
+    parts: list[bytes | None] = [text[i : i + 1] for i in range(n)]
+    follows, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    pairs = [(ranks[text[i : i + 2]], i) for i in range(n - 1) if text[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        rank, i = heappop(pairs)
+        j = follows[i]
+        if parts[i] is None or j == n or ranks.get(parts[i] + parts[j]) != rank:
+            continue
+        parts[i], parts[j], follows[i] = parts[i] + parts[j], None, follows[j]
+        if follows[i] < n:
+            before[follows[i]] = i
+        for a in (before[i], i):
+            if a >= 0 and follows[a] < n and (rank := ranks.get(parts[a] + parts[follows[a]])) is not None:
+                heappush(pairs, (rank, a))
+    return [p for p in parts if p is not None]
+
+
+def contract_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The tokens of a word of any length, contracted piece by piece.
+
+    Tokens in a row are those of their word exactly if every two neighbours are those of their own
+    bytes. So the last tokens of what is done are contracted again with the next piece, more of them
+    until the new tokens fit behind the rest.
+    """
+    done: list[bytes] = []
+    for at in range(0, len(word), PIECE):
+        again, fits = 8, False
+        while not fits:
+            cut = max(0, len(done) - again)
+            new = contract_piece(b"".join(done[cut:]) + word[at : at + PIECE], ranks)
+            border = [*done[:cut][-1:], new[0]]
+            fits = contract_piece(b"".join(border), ranks) == border
+            again *= 2
+        done[cut:] = new
+    return done
+
+
 class _Vocabulary:
     """The merge and token tables of one vocabulary in a DuckDB session, with known words."""
 
@@ -99,17 +118,12 @@ class _Vocabulary:
         ]
         left, right, merged = np.array(pairs, np.int32).reshape(-1, 3).T
         self.db.register("pairs", pa.table({"l": left, "r": right, "merged": merged}))
-        self.db.execute("""
-            CREATE TABLE merges AS
-            SELECT p.*, p.merged IN (SELECT l FROM pairs WHERE merged < l UNION SELECT r FROM pairs WHERE merged < r) AS alone
-            FROM pairs p""")
+        self.db.execute("CREATE TABLE merges AS SELECT * FROM pairs")
+        self.ranks = ranks
         self.byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self.ids = pa.array(by_rank, pa.int32())
-        self.tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
         self.fragments: dict[str, bytes] = {}
 
-    def _contract(self, words: list[str], query: str) -> Iterator[tuple[str, bytes]]:
+    def _contract(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         data = [w.encode("utf-8") for w in words]
         offsets = np.concatenate([[0], np.cumsum([len(d) for d in data])]).astype(np.int32)
         ids = self.byte[np.frombuffer(b"".join(data), np.uint8)]
@@ -117,7 +131,7 @@ class _Vocabulary:
             raise ValueError("the vocabulary lacks single bytes")
         table = pa.table({"word": np.arange(len(words), dtype=np.int32), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))})
         self.db.register("words", table)
-        result = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
+        result = self.db.sql(CONTRACT_WORDS).to_arrow_table()["ids"].combine_chunks()
         flat, cuts = result.values.to_numpy().astype(np.int32).tobytes(), result.offsets.to_numpy() * 4
         return zip(words, (flat[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())))
 
@@ -126,10 +140,11 @@ class _Vocabulary:
         short = [w for w in words if len(w) <= LONG_WORD]
         found: dict[str, bytes] = {}
         for at in range(0, len(short), WORDS_AT_ONCE):
-            found.update(self._contract(short[at : at + WORDS_AT_ONCE], CONTRACT_WORDS))
+            found.update(self._contract(short[at : at + WORDS_AT_ONCE]))
         for w in words:
             if len(w) > LONG_WORD:
-                found.update(self._contract([w], CONTRACT_LONG_WORDS))
+                tokens = contract_long(w.encode("utf-8"), self.ranks)
+                found[w] = np.fromiter(map(self.ranks.__getitem__, tokens), np.int32, len(tokens)).tobytes()
         return found
 
     def encode(self, texts: list[str], split: Callable[[str], list[str]]) -> list[bytes]:
@@ -147,24 +162,18 @@ class _Vocabulary:
         self.fragments.update((f, b"".join([tokens[w] for w in ws])) for f, ws in words.items())
         return [b"".join(map(self.fragments.__getitem__, c)) for c in cut]
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The bytes of each list of tokens: their own bytes joined in the order of the list."""
-        ids = lists.flatten()
-        if ids.null_count or not pc.all(pc.is_in(ids, self.ids)).as_py() and len(ids):
-            raise ValueError("a token isn't in the vocabulary")
-        cuts = pc.subtract(lists.offsets, lists.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(cuts, self.tokens.take(ids)), pa.scalar(b"", pa.binary()))
-
+    def close(self) -> None:
+        self.fragments.clear()
+        self.db.close()
 
-_vocabularies: dict[int, _Vocabulary] = {}
 
-
-def _vocabulary(ranks: dict[bytes, int]) -> _Vocabulary:
-    key = hash(frozenset(ranks.items()))
-    if key not in _vocabularies:
-        _vocabularies.clear()
-        _vocabularies[key] = _Vocabulary(ranks)
-    return _vocabularies[key]
+def joined_bytes(lists: pa.ListArray, known: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of tokens: their own bytes joined in the order of the list."""
+    ids = lists.flatten()
+    if ids.null_count or not pc.all(pc.is_in(ids, known)).as_py() and len(ids):
+        raise ValueError("a token isn't in the vocabulary")
+    cuts = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(cuts, tokens.take(ids)), pa.scalar(b"", pa.binary()))
 
 
 def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -192,16 +201,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
-        vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            texts = batch.column(1)
-            for a, b in _slices(pc.utf8_length(texts).to_numpy(zero_copy_only=False)):
-                parts = vocabulary.encode(texts.slice(a, b - a).to_pylist(), split)
-                offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
-                ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(parts))])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(offsets), ids)], names=["id", "ids"]
-                )
+        # Workers outlive their tasks, so the session ends with the task that opened it.
+        with closing(_Vocabulary(shared.value)) as vocabulary:
+            for batch in batches:
+                texts = batch.column(1)
+                for a, b in _slices(pc.utf8_length(texts).to_numpy(zero_copy_only=False)):
+                    parts = vocabulary.encode(texts.slice(a, b - a).to_pylist(), split)
+                    offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
+                    ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(parts))])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(offsets), ids)], names=["id", "ids"]
+                    )
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
@@ -215,11 +225,11 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
+        known, tokens = token_bytes(shared.value)
         for batch in batches:
             for a, b in _slices(pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)):
                 part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*part.columns, vocabulary.decode(part.column(1))], names=["id", "ids", "bytes"])
+                yield pa.RecordBatch.from_arrays([*part.columns, joined_bytes(part.column(1), known, tokens)], names=["id", "ids", "bytes"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(decode, f"id {id_type}, ids array<int>, bytes binary").withColumnRenamed("id", id_col)

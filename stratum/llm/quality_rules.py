@@ -34,10 +34,6 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
 
 
-def short_words(words: Column) -> Column:
-    return F.filter(words, lambda w: F.length(w) <= COMMON_LENGTH)
-
-
 def without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
@@ -65,12 +61,12 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang, characters, common, words``: shares of the character classes, the most common words in
-    lower case, and the shares of these and of all other words. All texts count."""
+    """``lang, characters, common, hashes, words``: shares of the character classes, the most common
+    words and their hashes, and the shares of these and of all other words. All texts count."""
     rows = docs.select(F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text")).filter("lang is not null")
     rows = rows.withColumn("words", words_of(F.col("text")))
-    short = rows.select("lang", F.explode(short_words(F.col("words"))).alias("word"))
-    counted = short.groupBy("lang", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    short = rows.select("lang", F.explode(F.filter("words", lambda w: F.length(w) <= COMMON_LENGTH)).alias("word"))
+    counted = short.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counted.filter(F.col("word").rlike(r"\p{L}")).withColumn("rank", F.row_number().over(order))
     top = top.filter(F.col("rank") <= COMMON_WORDS).groupBy("lang")
@@ -83,7 +79,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     frequent = frequent.withColumn("usual", F.concat(F.transform("top", lambda t: t["n"]), F.array(rest)))
     return frequent.select(
         "lang", shares("n", "chars").alias("characters"), F.transform("top", lambda t: t["word"]).alias("common"),
-        shares("usual", "total").alias("words"),
+        F.transform("top", lambda t: F.xxhash64(t["word"])).alias("hashes"), shares("usual", "total").alias("words"),
     )
 
 
@@ -108,7 +104,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, id_col: str = "doc_id"
     )
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)) != "")
     rows = with_classes(rows).select(
-        "id", "lang", "words", F.size("words").cast("long").alias("n_words"),
+        "id", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(without(F.col("text"), WHITE_SPACE)).cast("long").alias("word_chars"),
         (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         lines.alias("lines"), "chars", "classes",
@@ -118,7 +114,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, id_col: str = "doc_id"
     window = lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)])
     starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(0), (F.col("n_words") - WINDOW).cast("int")))
     rows = rows.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-    rows = rows.withColumn("windows", F.transform(starts, window)).drop("lines", "hashes")
+    rows = rows.withColumn("windows", F.transform(starts, window)).drop("lines")
     again = F.size(F.array_distinct("windows")) < F.size("windows")
     places = F.when(again, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
     rows = rows.withColumn("places", places).drop("windows")
@@ -131,14 +127,17 @@ def judge_quality(docs: DataFrame, references: DataFrame, id_col: str = "doc_id"
     rows = rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("places")
 
     # Each step is a column of its own, so that no lambda computes it anew for every element.
-    known = references.agg(F.collect_list(F.struct("lang", "characters", "common", "words"))).scalar()
+    known = references.agg(F.collect_list(F.struct("lang", "characters", "hashes", "words"))).scalar()
     rows = rows.withColumn("characters", shares("classes", "chars")).withColumn("all", known)
     own = F.get(F.filter("all", lambda r: r["lang"] == F.col("lang")), F.lit(0))
     near = F.array_min(F.transform("all", lambda r: F.struct(divergence(F.col("characters"), r["characters"]), r.alias("r"))))["r"]
     rows = rows.withColumn("own", F.coalesce(own, near)).drop("all")
-    rows = rows.withColumn("common", F.col("own.common"))
-    places = F.array_remove(F.transform(short_words(F.col("words")), lambda w: F.array_position("common", F.lower(w))), F.lit(0).cast("long"))
-    rows = rows.withColumn("places", places).drop("words")
+    rows = rows.withColumn("common", F.col("own.hashes"))
+    # At most ``COMMON_WORDS`` for each of a hundred languages: a set that leaves few words to place.
+    common = [h for r in references.select("hashes").collect() for h in r.hashes]
+    usual = F.filter("hashes", lambda h: h.isin(common))
+    places = F.array_remove(F.transform(usual, lambda h: F.array_position("common", h)), F.lit(0).cast("long"))
+    rows = rows.withColumn("places", places).drop("hashes")
     hits = F.transform("common", lambda _, i: F.size("places") - F.size(F.array_remove("places", (i + 1).cast("long"))))
     rows = rows.withColumn("usual", F.concat(hits.cast("array<long>"), F.array(F.col("n_words") - F.size("places"))))
     rows = rows.withColumn("usual", shares("usual", "n_words"))

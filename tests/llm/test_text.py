@@ -27,6 +27,28 @@ def test_tokens_equal_the_reference_encoder_and_decode(spark):
     assert sorted((r.doc_id, bytes(r.bytes).decode()) for r in found) == texts
 
 
+def test_long_words_are_contracted_in_pieces(monkeypatch):
+    ranks = byte_bpe.read_ranks()
+    encoder = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(8)
+    letters = np.array(list("etaoinshrdlucmf"))
+    words = ["a" * 997, "ab" * 700, " " * 900, "=" * 1111, "".join(rng.choice(letters, 5000)), "the" * 500 + "\u00e9" * 300]
+    words += ["".join(rng.choice(letters[:k], 1500)) for k in (2, 3, 5)]
+    for piece in (50, 333, 10_000):
+        monkeypatch.setattr(byte_bpe, "PIECE", piece)
+        for word in words:
+            assert [ranks[t] for t in byte_bpe.contract_long(word.encode(), ranks)] == encoder.encode_ordinary(word)
+
+
+def test_a_word_of_millions_of_letters(spark):
+    # An invented line without spaces, as encoded files have them.
+    word = "".join(np.random.default_rng(9).choice(list("abcdefghijklmnopqrstuvwxyz"), 5_000_000))
+    ranks = byte_bpe.read_ranks()
+    encoded = byte_bpe.encode_texts(spark.createDataFrame([(1, word)], "doc_id long, text string"), ranks)
+    row = byte_bpe.decode_tokens(encoded, ranks).first()
+    assert bytes(row.bytes).decode() == word and len(row.ids) < len(word)
+
+
 def _labelled(n, seed):
     """Invented texts; every fourth holds one or more of a few rude words."""
     rng = np.random.default_rng(seed)
