@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, toxicity
-from stratum.llm.storage import stored
+from stratum.llm.storage import numbered, stored
 from stratum.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -15,9 +14,11 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the ``labels`` table doesn't take for toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    # Whole rows pass through the scoring, so missing and repeated ids don't matter.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity.score_texts(rows, model, id_col="row").filter(f"score < {TOXIC_SCORE}").select("row.*")
+    # Rows are told apart by a number of their own, so missing and repeated ids don't matter.
+    rows, key = numbered(docs, "scored-documents")
+    scores = toxicity.score_texts(rows.select(key, "text"), model, id_col=key)
+    toxic = stored(scores.filter(f"score >= {TOXIC_SCORE}").select(key), "toxic-documents")
+    return rows.join(toxic, key, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
