@@ -160,3 +160,22 @@ def asof_agg(events: DataFrame, requests: DataFrame, keys: Sequence[str], ids: S
     else:
         result = F.greatest("before", "within")
     return out.select(*ids, result.alias("value"))
+
+
+def running_max(rows: DataFrame, group: str, pos: str, value: str, out: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``rows`` with ``out``: the greatest ``value`` at an earlier position of the group, else null.
+
+    Two levels, like :func:`asof_agg`: the greatest of every earlier chunk of positions, and a
+    running maximum inside the row's own chunk. Positions are unique within a group.
+    """
+    keyed = rows.withColumn("_ch", floor_div(F.col(pos), chunk))
+    earlier = Window.partitionBy(group).orderBy("_ch").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = keyed.groupBy(group, "_ch").agg(F.max(value).alias("_max"))
+    chunks = chunks.select(group, "_ch", F.max("_max").over(earlier).alias("_before"))
+    inside = Window.partitionBy(group, "_ch").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.withColumn("_within", F.max(value).over(inside))
+        .join(chunks, [group, "_ch"])
+        .withColumn(out, F.greatest("_before", "_within"))
+        .drop("_ch", "_before", "_within")
+    )

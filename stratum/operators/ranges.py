@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.hashing import BloomSpec
 from stratum.functions.integers import floor_div, shift_left, shift_right
+from stratum.session import shared_dir
 
 LEVELS = 33  # levels 0..32
 MAX_COVER_BLOCKS = 62  # largest cover of a range of 32-bit keys
@@ -147,3 +149,53 @@ def range_filter_probe(ranges: DataFrame, filt: DataFrame, spec: RangeFilterSpec
     )
     hit = tested.filter("present").select(*ids).distinct().withColumn("answer", F.lit(True))
     return ranges.select(*ids).join(hit, ids, "left").select(*ids, F.coalesce("answer", F.lit(False)).alias("answer"))
+
+
+def silent_blocks(keys: DataFrame, key: str = "addr") -> DataFrame:
+    """``level, block`` of the fewest blocks that together hold no key: those without a key whose
+    parent has one, or the whole space if there are no keys."""
+    shared_dir(keys.sparkSession)
+    held = prefix_set(keys, key).checkpoint()
+    halves = held.filter("level > 0").select(
+        (F.col("level") - 1).alias("level"), F.explode(F.array(F.col("block") * 2, F.col("block") * 2 + 1)).alias("block")
+    )
+    everything = keys.sparkSession.range(1).select(F.lit(LEVELS - 1).alias("level"), F.col("id").alias("block"))
+    return halves.unionByName(everything).join(held, ["level", "block"], "left_anti")
+
+
+def heavy_blocks(keys: DataFrame, most: int = 100, key: str = "addr") -> DataFrame:
+    """``level, block, n, rest`` of the blocks that hold one in ``most`` keys or more beyond those
+    in heavy blocks inside them. ``n`` counts all keys of the block, ``rest`` those beyond.
+
+    A heavy block and all blocks around it hold at least that share, and at most ``most`` blocks of
+    a level do. So the search goes down from the whole space, eight levels at a time, and only keys
+    in such blocks are counted further. What is left, up to ``33 * most`` rows, is then judged from
+    single keys upward in one small group.
+    """
+    shared_dir(keys.sparkSession)
+    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found, kept = [], counts
+    for top in range(LEVELS - 1, 0, -8):
+        lowest = top - 8
+        levels = F.sequence(F.lit(lowest), F.lit(top if top == LEVELS - 1 else top - 1))
+        blocks = kept.select("n", key, F.explode(levels).alias("level"))
+        blocks = blocks.groupBy("level", shift_right(F.col(key), F.col("level")).alias("block")).agg(F.sum("n").alias("n"))
+        blocks = blocks.filter(F.col("n") * most >= total).checkpoint()
+        found.append(blocks)
+        inside = blocks.filter(F.col("level") == lowest).select(F.col("block").alias("_block"))
+        kept = kept.join(F.broadcast(inside), shift_right(F.col(key), lowest) == F.col("_block"), "left_semi")
+    large = found[0].union(found[1]).union(found[2]).union(found[3])
+
+    def judge(blocks: pd.DataFrame) -> pd.DataFrame:
+        heavy, explained = [], {}
+        for level, block, n in blocks.sort_values("level")[["level", "block", "n"]].itertuples(index=False):
+            inside = explained.pop((level, block), 0)
+            if (n - inside) * most >= total:
+                heavy.append((level, block, n, n - inside))
+                inside = n
+            above = level + 1, block >> 1
+            explained[above] = explained.get(above, 0) + inside
+        return pd.DataFrame(heavy, columns=["level", "block", "n", "rest"])
+
+    return large.groupBy().applyInPandas(judge, "level int, block long, n long, rest long")

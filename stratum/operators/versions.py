@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.integers import floor_div
 from stratum.operators.prefix import asof_agg
+from stratum.session import shared_dir
 
 VERSION_OPS = ("insert", "write")
 
@@ -191,3 +192,32 @@ def closure(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000, tag: str
             parts = [reached]
         frontier = nxt
     raise RuntimeError(f"closure not settled after {max_rounds} rounds")
+
+
+def greatest_reachable(edges: DataFrame, marks: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``xact, mark, owner``: for every row of ``marks (xact, mark)`` the greatest mark among itself
+    and all it reaches along ``edges (xact, dep)``, and whose mark that is. Marks are unique.
+
+    Each round a transaction takes the best that its dependencies know, and the best that the owner
+    of its own best knows, which it reaches as well; so chains shorten faster than by one edge a
+    round. Cycles are fine. The labels are checkpointed each round, and running out of rounds is an
+    error, never a partial answer.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.select("xact", "dep").distinct().join(marks.select("xact"), "xact", "left_semi").checkpoint()
+    labels = marks.select("xact", F.struct("mark", F.col("xact").alias("owner")).alias("best")).checkpoint()
+    for _ in range(max_rounds):
+        known = labels.select(F.col("xact").alias("dep"), F.col("best").alias("seen"))
+        near = edges.join(known, "dep").groupBy("xact").agg(F.max("seen").alias("near"))
+        owner = labels.select(F.col("xact").alias("owner"), F.col("best").alias("further"))
+        new = (
+            labels.withColumn("owner", F.col("best.owner"))
+            .join(owner, "owner")
+            .join(near, "xact", "left")
+            .select("xact", F.greatest("best", "near", "further").alias("best"), (F.greatest("near", "further") > F.col("best")).alias("moved"))
+            .checkpoint()
+        )
+        labels = new.select("xact", "best")
+        if new.filter("moved").isEmpty():
+            return labels.select("xact", "best.mark", "best.owner")
+    raise RuntimeError(f"greatest marks not settled after {max_rounds} rounds")

@@ -10,7 +10,7 @@ key's arrivals in block ``b`` seen so far. The error is at most ``ceil(B/2) + (w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.integers import floor_div
@@ -107,3 +107,24 @@ def exact_window_counts(arrivals: DataFrame, probes: DataFrame, key: str = "octe
 def error_bound(w: F.Column, b: int) -> F.Column:
     """``ceil(B/2) + (w mod B)``."""
     return F.lit((b + 1) // 2) + F.pmod(w, F.lit(b))
+
+
+def busiest_windows(arrivals: DataFrame, key: str = "octet", window: int = WINDOW, piece: int = 1 << 16) -> DataFrame:
+    """``key, peak, t``: the most arrivals of a key with ``t - window <= seq < t``, over all ``t``,
+    and the smallest such ``t``.
+
+    A count can only peak right after an arrival. The clock is cut into pieces, and an arrival also
+    enters the next piece if a window there can reach back to it. So a window partition holds one
+    piece of one key, however many arrivals the key has.
+    """
+    if piece < window:
+        raise ValueError(f"a piece of {piece} positions is shorter than the window of {window}")
+    seq, own = F.col("seq"), floor_div(F.col("seq"), piece)
+    reaches_on = F.pmod(seq, F.lit(piece)) > piece - window
+    rows = arrivals.select(
+        key, "seq", own.alias("own"), F.explode(F.when(reaches_on, F.array(own, own + 1)).otherwise(F.array(own))).alias("piece")
+    )
+    before = Window.partitionBy(key, "piece").orderBy("seq").rangeBetween(1 - window, 0)
+    counted = rows.withColumn("n", F.count(F.lit(1)).over(before)).filter(F.col("own") == F.col("piece"))
+    top = counted.groupBy(key).agg(F.max(F.struct("n", (-seq).alias("at"))).alias("top"))
+    return top.select(key, F.col("top.n").alias("peak"), (1 - F.col("top.at")).alias("t"))

@@ -61,6 +61,17 @@ def range_cover(spark: SparkSession, base: str) -> DataFrame:
     return ranges.cover(_ranges(spark, base)).select("qid", F.col("level").cast("int"), "block")
 
 
+def heavy_address_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Address blocks that send at least 1% of all arrivals beyond what heavier blocks inside them
+    explain: level, block, n, rest."""
+    return ranges.heavy_blocks(_arrivals(spark, base), most=100)
+
+
+def silent_address_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """The fewest address blocks that hold all addresses from which nothing arrived: level, block."""
+    return ranges.silent_blocks(_arrivals(spark, base))
+
+
 def exact_range_exists(spark: SparkSession, base: str) -> DataFrame:
     """Whether some arrival address lies in each range, exactly."""
     rng = _ranges(spark, base)

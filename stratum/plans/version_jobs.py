@@ -224,6 +224,19 @@ def commit_status(spark: SparkSession, base: str) -> DataFrame:
     return statuses(log, edges(log, resolved_ops(log)))
 
 
+def commit_wait_times(spark: SparkSession, base: str) -> DataFrame:
+    """When each committed transaction's commit took effect, as it waits for all it depends on, and
+    which transaction it waited for last: xact, commit_seq, effective_seq, waited_for."""
+    log = _log(spark, base)
+    deps = edges(log, resolved_ops(log)).checkpoint()
+    committed = statuses(log, deps).filter(F.col("status") == "committed").select("xact")
+    commits = log.filter(F.col("op") == "commit").groupBy("xact").agg(F.min("seq").alias("mark")).join(committed, "xact", "left_semi").checkpoint()
+    last = V.greatest_reachable(deps, commits).withColumnRenamed("mark", "effective_seq")
+    return commits.join(last, "xact").select(
+        "xact", F.col("mark").alias("commit_seq"), "effective_seq", F.when(F.col("owner") != F.col("xact"), F.col("owner")).alias("waited_for")
+    )
+
+
 def _committed_versions(log: DataFrame) -> DataFrame:
     st = statuses(log, edges(log, resolved_ops(log))).filter(F.col("status") == "committed")
     return V.version_history(log).join(st.select(F.col("xact").alias("wts")), "wts", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.addresses import with_ipv4
 from stratum.operators import windows
+from stratum.operators.prefix import running_max
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
 from stratum.sources.arrivals import arrival_keys, ingest_arrivals, keyed_arrivals, probe_table, quarantined_arrivals
@@ -57,6 +58,22 @@ def jumping_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return windows.jumping_window_counts(_arrivals(spark, base))
 
 
+def octet_window_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """The busiest window of 10,000 positions of each first octet, and when it was first reached."""
+    return windows.busiest_windows(_arrivals(spark, base))
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Arrivals stored after a later seq of their file, and how far behind they came. Of arrivals
+    delivered again, the copy that was least late counts."""
+    stored = read_table(spark, base, "arrival_log").select(
+        "seq", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    )
+    lag = F.greatest(F.coalesce(F.col("newest"), F.col("seq")) - F.col("seq"), F.lit(0))
+    rows = running_max(stored, "file", "place", "seq", "newest").groupBy("seq").agg(F.min(lag).alias("behind"))
+    return rows.filter("behind > 0").select("seq", (F.col("seq") + F.col("behind")).alias("newest"), "behind")
+
+
 def exact_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact arrivals of the probe's octet in the window before each probe."""
     arr = _arrivals(spark, base)
