@@ -24,8 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_WORD = 48
 #: Words of more bytes than this are contracted in pieces, which bounds their memory.
 PIECE = 1 << 18
-#: Fragments that a task keeps, words in one query, and characters or tokens handled at once.
-KEPT = 250_000
+#: Fragments that a Python worker keeps, words in one query, and characters or tokens handled at once.
+KEPT = 500_000
 WORDS_AT_ONCE = 50_000
 SLICE = 4 << 20
 
@@ -107,6 +107,10 @@ def contract_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return done
 
 
+#: Fragments with their tokens, by vocabulary. They serve the later tasks of a worker as well.
+_fragments: dict[int, dict[str, bytes]] = {}
+
+
 class _Vocabulary:
     """The merge and token tables of one vocabulary in a DuckDB session, with known words."""
 
@@ -121,7 +125,7 @@ class _Vocabulary:
         self.db.execute("CREATE TABLE merges AS SELECT * FROM pairs")
         self.ranks = ranks
         self.byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        self.fragments: dict[str, bytes] = {}
+        self.fragments = _fragments.setdefault(hash(frozenset(ranks.items())), {})
 
     def _contract(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         data = [w.encode("utf-8") for w in words]
@@ -156,14 +160,15 @@ class _Vocabulary:
         cut = [split(t) if "\0" in t or _SPACES.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         new = set().union(*cut).difference(self.fragments)
         if len(new) + len(self.fragments) > KEPT:
-            self.fragments = {f: self.fragments[f] for f in set().union(*cut) - new}
+            needed = {f: self.fragments[f] for f in set().union(*cut) - new}
+            self.fragments.clear()
+            self.fragments.update(needed)
         words = {f: split(f) for f in new}
         tokens = self.contract(set().union(*words.values()))
         self.fragments.update((f, b"".join([tokens[w] for w in ws])) for f, ws in words.items())
         return [b"".join(map(self.fragments.__getitem__, c)) for c in cut]
 
     def close(self) -> None:
-        self.fragments.clear()
         self.db.close()
 
 
