@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators import skyline as S
+from stratum.operators import skyline_dims
 from stratum.sources.tables import read_table
 
+# Cheap lines with low tax, and many pieces, a high discount and a late shipment.
+LINE_DIMENSIONS = [
+    ("l_extendedprice", "min"), ("l_tax", "min"), ("l_quantity", "max"), ("l_discount", "max"), ("l_shipdate", "max"),
+]
+LINE_COLUMNS = ["l_orderkey", "l_linenumber", *[c for c, _ in LINE_DIMENSIONS]]
+
 
 def _listings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "listings")
@@ -29,6 +36,12 @@ def skyline_three_dims(spark: SparkSession, base: str) -> DataFrame:
     return S.skyline_3d(_listings(spark, base), "price", "age", "rating")
 
 
+def skyline_any_dims(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines that no other line beats on ``LINE_DIMENSIONS``."""
+    lines = read_table(spark, base, "lineitem").select(*LINE_COLUMNS)
+    return skyline_dims.skyline(lines, LINE_DIMENSIONS)
+
+
 def dominance_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per listing: listings of its city it dominates and that dominate it."""
     c = S.dominance_counts_2d(_listings(spark, base), "listing_id", "price", "age", group="city")
