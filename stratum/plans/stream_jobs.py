@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.functions.addresses import with_ipv4
 from stratum.operators import ranges
 from stratum.plans import frequency_jobs, range_jobs, version_jobs
 from stratum.session import job_dir
 from stratum.sources.arrivals import clean_arrivals, range_bounds
 from stratum.sources.tables import read_table
-from stratum.streaming import jobs
+from stratum.streaming import jobs, window_state
 from stratum.streaming.runner import table_stream
 
 
@@ -77,3 +78,14 @@ def stream_frequency(spark: SparkSession, base: str) -> DataFrame:
     return jobs.frequency_stream(
         _stream(spark, base, "arrival_log"), _stream(spark, base, "freq_probes"), bloom, cm, out, ck
     ).select("qid", "estimate")
+
+
+def window_state_size(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
+    """How many counters the window over a stream of ``seq, src_ip, day`` keeps after each batch."""
+    return window_state.window_state_sizes(arrivals, *_dirs(spark, "window_state_size"))
+
+
+def window_corrections(spark: SparkSession, arrivals: DataFrame, probes: DataFrame) -> DataFrame:
+    """Window probes answered while arrivals stream in, and answered anew when late rows change them."""
+    probes = with_ipv4(probes.select("qid", "t", "w1", "ip"), "ip", addr="_addr").select("qid", "t", "w1", "octet")
+    return jobs.corrected_windows(arrivals, probes, *_dirs(spark, "window_corrections"))

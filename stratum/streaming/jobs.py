@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.addresses import parse_ipv4
+from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
@@ -207,6 +207,77 @@ def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint:
     return result if answered is None else result.unionByName(answered)
 
 
+def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, window: int = windows.WINDOW,
+                      eps: float = windows.EPSILON) -> DataFrame:
+    """``qid, revision, batch, estimate``: every answer to the window probes, corrections included.
+
+    A probe ``(qid, t, w1, octet)`` is answered after the first batch by which a position of ``t`` or
+    more has arrived, or at the end of the stream. A later batch that changes the estimate, however
+    late its rows are, adds an answer with the next revision. Invalid probes have no answers.
+
+    Arrivals are stored once, in folders by block range. A batch looks only at probes that became
+    due and at those with a new arrival in their blocks, and reads only the blocks that these need.
+    """
+    spark = arrivals.sparkSession
+    b = windows.block_size(window, eps)
+    w = F.when(F.col("w1") == 0, F.lit(window)).otherwise(F.col("w1"))
+    valid = probes.filter(F.col("octet").isNotNull() & F.col("w1").between(0, window))
+    blocks = F.sequence(floor_div(F.col("t"), b) - floor_div(w.cast("long"), b), floor_div(F.col("t"), b))
+    valid.select("qid", "t", "w1", "octet", blocks.alias("blocks")).write.mode("overwrite").parquet(f"{out}/probes")
+    valid = spark.read.parquet(f"{out}/probes")
+    bucket = floor_div(F.col("block") * b, SEQ_BUCKET)
+
+    def estimates(asked: DataFrame, until: int) -> DataFrame:
+        # A block of one octet holds at most as many positions as it is long, so they fit in an array.
+        pairs = asked.select("qid", "t", "octet", F.col("blocks")[0].alias("first"), F.explode("blocks").alias("block"))
+        needed = pairs.select("octet", "block", bucket.alias("block_bucket")).distinct()
+        log = spark.read.parquet(f"{out}/arrivals").filter(F.col("batch_id") <= until)
+        held = log.join(needed, ["block_bucket", "octet", "block"], "left_semi").groupBy("octet", "block").agg(F.collect_list("seq").alias("seqs"))
+        n = F.coalesce(F.size(F.filter("seqs", lambda seq: seq < F.col("t"))), F.lit(0)).cast("long")
+        counted = pairs.join(held, ["octet", "block"], "left").withColumn("n", F.when(F.col("seqs").isNull(), 0).otherwise(n))
+        return counted.groupBy("qid").agg(F.sum(F.when(F.col("block") == F.col("first"), floor_div(F.col("n"), 2)).otherwise(F.col("n"))).alias("estimate"))
+
+    def latest(before: int) -> DataFrame:
+        answers = earlier(spark, f"{out}/answers", before)
+        if answers is None:
+            return spark.createDataFrame([], "qid long, revision int, estimate long")
+        return answers.groupBy("qid").agg(F.max(F.struct("revision", "estimate")).alias("a")).select("qid", "a.revision", "a.estimate")
+
+    def clock(until: int) -> int | None:
+        return spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= until).agg(F.max("seq")).first()[0]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = with_ipv4(batch.select("seq", "src_ip"), "src_ip").filter("octet is not null")
+        rows = rows.select("seq", "octet", floor_div(F.col("seq") + 1, b).alias("block")).withColumn("block_bucket", bucket).dropDuplicates(["seq"])
+        stored = earlier(spark, f"{out}/arrivals", batch_id)
+        if stored is not None:
+            rows = rows.join(stored.select("block_bucket", "seq"), ["block_bucket", "seq"], "left_anti")
+        _write_batch(rows, f"{out}/arrivals", batch_id, "block_bucket")
+        new = spark.read.schema(rows.schema).parquet(batch_path(f"{out}/arrivals", batch_id))
+        new.agg(F.max("seq").alias("seq")).write.mode("overwrite").parquet(batch_path(f"{out}/clock", batch_id))
+        now, before = clock(batch_id), latest(batch_id)
+        known = valid.join(before, "qid", "left")
+        touched = known.filter("revision is not null").select("qid", "octet", F.explode("blocks").alias("block"))
+        touched = touched.join(new.select("octet", "block").distinct(), ["octet", "block"], "left_semi").select("qid").distinct()
+        due = known.filter(F.col("revision").isNull() & (F.col("t") <= F.lit(now))).select("qid")
+        known.join(due.union(touched), "qid", "left_semi").select("qid", "t", "octet", "blocks").write.mode("overwrite").parquet(f"{out}/asked")
+        asked = spark.read.parquet(f"{out}/asked")
+        found = estimates(asked, batch_id).join(before.withColumnRenamed("estimate", "old"), "qid", "left")
+        changed = found.filter(F.col("old").isNull() | (F.col("old") != F.col("estimate")))
+        changed.select("qid", (F.coalesce("revision", F.lit(-1)) + 1).alias("revision"), "estimate").write.mode("overwrite").parquet(
+            batch_path(f"{out}/answers", batch_id))
+
+    run_batches(arrivals.select("seq", "src_ip"), process, checkpoint)
+    answers = earlier(spark, f"{out}/answers", 1 << 62)
+    if answers is None:
+        return spark.createDataFrame([], "qid long, revision int, batch int, estimate long")
+    last = spark.read.parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
+    # Probes beyond the end are answered from what there is, but stay open for a later run.
+    rest = estimates(valid.join(answers, "qid", "left_anti"), last)
+    answers = answers.select("qid", "revision", F.col("batch_id").cast("int").alias("batch"), "estimate")
+    return answers.unionByName(rest.select("qid", F.lit(0).alias("revision"), F.lit(last).cast("int").alias("batch"), "estimate"))
+
+
 def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, cm: CountMinSpec, out: str,
                      checkpoint: str, chunk: int = SEQ_BUCKET) -> DataFrame:
     """Filter-gated Count-Min answers as of each probe's time, from per-batch summaries.
