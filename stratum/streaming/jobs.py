@@ -231,7 +231,9 @@ def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoi
         # A block of one octet holds at most as many positions as it is long, so they fit in an array.
         pairs = asked.select("qid", "t", "octet", F.col("blocks")[0].alias("first"), F.explode("blocks").alias("block"))
         needed = pairs.select("octet", "block", bucket.alias("block_bucket")).distinct()
-        log = spark.read.parquet(f"{out}/arrivals").filter(F.col("batch_id") <= until)
+        log = earlier(spark, f"{out}/arrivals", until + 1)
+        if log is None:
+            log = spark.createDataFrame([], "seq long, octet int, block long, block_bucket long")
         held = log.join(needed, ["block_bucket", "octet", "block"], "left_semi").groupBy("octet", "block").agg(F.collect_list("seq").alias("seqs"))
         n = F.coalesce(F.size(F.filter("seqs", lambda seq: seq < F.col("t"))), F.lit(0)).cast("long")
         counted = pairs.join(held, ["octet", "block"], "left").withColumn("n", F.when(F.col("seqs").isNull(), 0).otherwise(n))
