@@ -23,13 +23,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 _PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/])++)-----END \1-----")
+# The older form of encrypted keys names the cipher; its content is whole blocks of it.
+_LOCKED_PEM = re.compile(
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----\s++Proc-Type: 4,ENCRYPTED\s++DEK-Info: [A-Z0-9-]++,[0-9A-Fa-f]++\s++([A-Za-z0-9+/=\s]++)-----END \1-----"
+)
 # Line ends and slashes as they stand in JSON strings.
 _ESCAPE = re.compile(r"\\+(?:[nr]|(?=/))")
-# Base64 of a DER sequence starts with M, that of an SSH key with AAAA or b3Bl.
-_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M|AAAA|b3Bl)[A-Za-z0-9+/_-]{36,}={0,2}")
+# Base64 of a DER sequence starts with M, that of a private SSH key with b3Bl.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M|b3Bl)[A-Za-z0-9+/_-]{36,}={0,2}")
 _NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 # The same beginnings in hexadecimal.
-_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|000000|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
+_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{40,}")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -56,32 +60,26 @@ def _item(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether the bytes are one DER sequence whose nested lengths fill it exactly and which
-    holds two values or more, as all key encodings do."""
+    """Whether the bytes are one DER sequence whose nested lengths fill it exactly and which is a
+    private key: it starts with the version number 0 or 1, or it holds just the two parts of an
+    encrypted key, a method and a string of bytes. Public keys and certificates are neither."""
     outer = _item(data, 0, len(data))
     if outer is None or outer[0] != 0x30 or outer[2] != len(data):
         return False
-    at, n = outer[1], 0
+    at, parts = outer[1], []
     while at < outer[2]:
         inner = _item(data, at, outer[2])
         if inner is None or inner[0] not in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1):
             return False
-        at, n = inner[2], n + 1
-    return n >= 2
+        at = inner[2]
+        parts.append((inner[0], data[inner[1] : at]))
+    return len(parts) >= 2 and (parts[0] in ((0x02, b"\0"), (0x02, b"\1")) or [tag for tag, _ in parts] == [0x30, 0x04])
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key, or a key type followed by fields whose
-    lengths fill the rest exactly."""
-    if data.startswith(_OPENSSH):
-        data = data[len(_OPENSSH) :]
-        return len(data) >= 4 and int.from_bytes(data[:4]) <= len(data) - 4
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    """Whether the bytes are an OpenSSH private key."""
+    fields = data[len(_OPENSSH) :]
+    return data.startswith(_OPENSSH) and len(fields) >= 4 and int.from_bytes(fields[:4]) <= len(fields) - 4
 
 
 def _fills_openssh(data: bytes) -> bool:
@@ -109,7 +107,7 @@ def _wrapped_key(text: str, first: re.Match[str]) -> tuple[int, int] | None:
         most = (2 + n + (int.from_bytes(head[2 : 2 + n]) if n else head[1])) * 4 // 3 + 4
         if n > 4 or most > len(text):
             return None
-    elif head.startswith(_OPENSSH) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+    elif head.startswith(_OPENSSH):
         most = len(text)
     else:
         return None
@@ -149,6 +147,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
             data = decode_base64(_ESCAPE.sub("", m[2]))
             if is_der_key(data) or is_ssh_key(data):
                 found.append((m.start(), 4, m.end()))
+        for m in _LOCKED_PEM.finditer(text):
+            data = decode_base64(m[2])
+            if data and len(data) % 8 == 0:
+                found.append((m.start(), 4, m.end()))
     blocks, last = [(start, end) for start, kind, end in found if kind == 4], 0
     for m in _BASE64.finditer(text):
         if m.start() < last:
@@ -172,7 +174,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Kinds: ``assign`` (a password, token or key given a value), ``access`` (cloud access key
     ids), ``hex`` (long hexadecimal strings), and, confirmed by decoding, ``jwt`` (signed tokens
     whose header names an algorithm), ``pem`` (private key blocks, also inside JSON strings),
-    ``der`` (keys in DER) and ``ssh`` (SSH keys), both in hexadecimal or base64, also over lines.
+    ``der`` (private keys in DER) and ``ssh`` (private SSH keys), both in hexadecimal or base64, also over lines.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = pa.array(KINDS)

@@ -90,7 +90,7 @@ def test_secrets_are_confirmed_by_structure():
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'nobody'})}.c2lnbmF0dXJl"
     der = bytes([0x30, 0x2E, 2, 1, 0, 4, 0x29, *range(41)])
-    ssh = b"".join(len(x).to_bytes(4) + x for x in (b"ssh-ed25519", bytes(32)))
+    ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4) + x for x in (b"none", b"none", b"", bytes(32)))
     texts = {
         "jwt": token, "der": base64.b64encode(der).decode(), "ssh": base64.b64encode(ssh).decode(),
         "pem": f"-----BEGIN PRIVATE KEY-----\n{base64.b64encode(der).decode()}\n-----END PRIVATE KEY-----",
@@ -103,13 +103,34 @@ def test_secrets_are_confirmed_by_structure():
         assert secret_scan.find_secrets(plain) == []
 
 
+def test_public_keys_are_no_secrets():
+    # Invented keys: public ones in two encodings, a certificate, an SSH line, and an encrypted private one.
+    def der(tag, *parts):
+        data = b"".join(parts)
+        return bytes([tag, 0x81, len(data)]) + data
+
+    noise = bytes(i * 37 % 255 + 1 for i in range(60))
+    method, bits = der(0x30, der(0x06, noise[:9])), der(0x03, noise)
+    field = lambda x: len(x).to_bytes(4) + x
+    public = [der(0x30, method, bits), der(0x30, der(0x02, noise), der(0x02, b"\1\0\1")), der(0x30, der(0x30, method, bits), method, bits)]
+    for data in [*public, field(b"ssh-ed25519") + field(noise[:32])]:
+        for text in (base64.b64encode(data).decode(), f"ssh-ed25519 {base64.b64encode(data).decode()} me@here"):
+            assert secret_scan.find_secrets(text) == []
+    encrypted = base64.b64encode(der(0x30, method, der(0x04, noise))).decode()
+    assert secret_scan.find_secrets(encrypted) == [(0, secret_scan.KINDS.index("der"), len(encrypted))]
+    block = base64.b64encode(noise[:56]).decode()
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", block, "-----END RSA PRIVATE KEY-----"]
+    locked = "\n".join(lines)
+    assert secret_scan.find_secrets(locked) == [(0, secret_scan.KINDS.index("pem"), len(locked))]
+
+
 def test_keys_in_json_over_lines_and_in_hexadecimal():
     # All keys here are made up for the test.
     field = lambda x: len(x).to_bytes(4) + x
     der = bytes([0x30, 0x81, 0xC8, 2, 1, 0, 4, 0x81, 0xC2]) + bytes(i * 37 % 256 for i in range(194))
     ssh = field(b"ssh-rsa") + field(b"\1\0\1") + field(bytes(i * 91 % 256 for i in range(200)))
     private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(ssh) + field(ssh * 2)
-    for kind, data in (("der", der), ("ssh", ssh), ("ssh", private)):
+    for kind, data in (("der", der), ("ssh", private)):
         code = base64.b64encode(data).decode()
         for width in (64, 70, 76):
             lines = "\n".join(code[i : i + width] for i in range(0, len(code), width))
