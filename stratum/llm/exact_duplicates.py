@@ -12,8 +12,6 @@ from stratum.llm.storage import numbered, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 PREFIX_CHARS = 256
-#: Rows of the table of suspect buckets, which bounds its broadcast.
-SUSPECT_BUCKETS = 1 << 18
 
 
 def without_spaces(text: Column) -> Column:
@@ -30,32 +28,28 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     a copy is its own group of one; its ``digest`` (SHA-256 of the text without white space) is
     null unless ``hash_all`` is set.
 
-    Suspects are the buckets of (length, hash of the first characters) that hold two or more
-    rows. That table has at most ``SUSPECT_BUCKETS`` rows, so it is broadcast and no text is
-    ever shuffled; a full bucket table only means that more texts are hashed whole.
+    Suspects are the pairs of length and first characters that two or more rows share. Rows are
+    counted per pair before anything is dealt out, so a common length costs one task no more than
+    its different beginnings. Spark broadcasts the suspects while they are few; beyond that it
+    joins by shuffling, and splits what many rows share.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     bare = without_spaces(F.col("text"))
-    profile = stored(
-        rows.select(F.octet_length(bare).alias("size"), F.xxhash64(F.substring(bare, 1, PREFIX_CHARS)).alias("head")),
-        "copy-profile",
-    )
-    same_size = profile.groupBy("size").count().filter("count > 1").select("size")
-    same_head = profile.join(same_size, "size", "left_semi").groupBy("size", "head").count().filter("count > 1")
-    bucket = F.pmod(F.xxhash64("size", "head"), F.lit(SUSPECT_BUCKETS)).cast("int")
-    suspects = same_head.select(bucket.alias("bucket")).distinct().withColumn("suspect", F.lit(True))
+    size, head = F.octet_length(bare).alias("size"), F.xxhash64(F.substring(bare, 1, PREFIX_CHARS)).alias("head")
+    # A length of one row only has no pair of two, so both steps are done by one grouping.
+    suspects = rows.select(size, head).groupBy("size", "head").count().filter("count > 1").select("size", "head", F.lit(True).alias("suspect"))
+    suspects = stored(suspects, "copy-suspects")
 
     digest = F.sha2(F.encode(bare, "UTF-8"), 256)
+    chars = F.length(F.coalesce("text", F.lit(""))).alias("chars")
+    # Where every text is hashed anyway, the texts themselves stay out of the join.
+    profiled = rows.select("id", chars, size, head, digest.alias("digest") if hash_all else "text")
     hashed = stored(
-        rows.withColumn("size", F.octet_length(bare))
-        .withColumn("head", F.xxhash64(F.substring(bare, 1, PREFIX_CHARS)))
-        .withColumn("bucket", bucket)
-        .join(F.broadcast(suspects), "bucket", "left")
-        .select(
+        profiled.join(suspects, ["size", "head"], "left").select(
             "id",
-            F.length(F.coalesce("text", F.lit(""))).alias("chars"),
+            "chars",
             F.coalesce("suspect", F.lit(False)).alias("suspect"),
-            (digest if hash_all else F.when(F.col("suspect"), digest)).alias("digest"),
+            F.col("digest") if hash_all else F.when(F.col("suspect"), digest).alias("digest"),
         ),
         "copy-digests",
     )
