@@ -105,17 +105,19 @@ class RangeFilterSpec:
         return hashed + exact
 
 
-def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr", by: tuple[str, ...] = ()) -> DataFrame:
-    """Range filter ``(by..., level, word, bits)`` of every non-null key."""
+def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr", by: tuple[str, ...] = (),
+                       distinct: bool = True) -> DataFrame:
+    """Range filter ``(by..., level, word, bits)`` of every non-null key.
+
+    Setting a bit twice changes nothing, so with ``distinct`` each prefix of a level is hashed once.
+    On a stream that would keep every key ever seen as state; without it the state is the filter.
+    """
     by = list(by)
-    # Setting a bit twice changes nothing, so only distinct prefixes per level are hashed.
-    prefixes = (
-        keys.filter(F.col(key).isNotNull())
-        .select(*by, key)
-        .distinct()
+    once = DataFrame.distinct if distinct else lambda df: df
+    prefixes = once(
+        once(keys.filter(F.col(key).isNotNull()).select(*by, key))
         .select(*by, key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
         .select(*by, "level", shift_right(F.col(key), F.col("level")).alias("prefix"))
-        .distinct()
     )
     pos = prefixes.select(*by, "level", F.explode(spec.positions(F.col("level"), F.col("prefix"))).alias("pos"))
     return (

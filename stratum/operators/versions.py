@@ -19,6 +19,8 @@ key, and the answer is exact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +77,9 @@ def snapshot(versions: DataFrame, at: int) -> DataFrame:
 
 def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int = 8,
             max_rounds: int = 64) -> DataFrame:
-    """For each operation ``(seq, xact, key)``: ``seq, wts, value`` of the row it sees.
+    """For each operation ``(seq, xact, key)``: ``seq, wts, row_seq, value`` of the row it sees.
 
-    ``wts`` and ``value`` are null when no row is visible. Raises when ``max_rounds`` windows
+    The last three are null when no row is visible. Raises when ``max_rounds`` windows
     do not settle every operation (never a partial answer).
     """
     rows = version_rows(log)
@@ -113,7 +115,7 @@ def resolve(ops: DataFrame, log: DataFrame, first_width: int = 16, growth: int =
         best = (
             visible.groupBy("oseq")
             .agg(F.max(F.struct("vx", "vseq", "value")).alias("b"))
-            .select("oseq", F.col("b.vx").alias("wts"), F.col("b.value").alias("value"))
+            .select("oseq", F.col("b.vx").alias("wts"), F.col("b.vseq").alias("row_seq"), F.col("b.value").alias("value"))
             .cache()
         )
         found.append(best)
@@ -221,3 +223,76 @@ def greatest_reachable(edges: DataFrame, marks: DataFrame, max_rounds: int = 100
         if new.filter("moved").isEmpty():
             return labels.select("xact", "best.mark", "best.owner")
     raise RuntimeError(f"greatest marks not settled after {max_rounds} rounds")
+
+
+def serial_rows(ops: DataFrame, log: DataFrame, committed: DataFrame) -> DataFrame:
+    """For each operation ``(seq, xact, key)``: ``seq, row``, the version row it would see had the
+    ``committed (xact)`` transactions run one after another in timestamp order.
+
+    That is the operation's own transaction's latest earlier row of the key, else the last row of
+    the greatest smaller transaction. ``row`` is ``(xact, seq, value)``, or null where none exists.
+    """
+    rows = version_rows(log).join(committed, "xact", "left_semi")
+    asked = ops.select(F.col("seq").alias("oseq"), "xact", "key")
+    row = F.struct("xact", "seq", "value")
+    last = rows.groupBy("key", "xact").agg(F.max(row).alias("row"))
+    older = asof_agg(last, asked.withColumnRenamed("xact", "t"), ["key"], ["oseq"], F.col("row"), "max", pos="xact")
+    own = asof_agg(rows, asked.withColumn("t", F.col("oseq")), ["key", "xact"], ["oseq"], row, "max")
+    both = older.withColumnRenamed("value", "older").join(own, "oseq")
+    return both.select(F.col("oseq").alias("seq"), F.coalesce("value", "older").alias("row"))
+
+
+def needed_versions(versions: DataFrame, readers: DataFrame) -> DataFrame:
+    """The ``versions (key, wts)`` that are their key's newest at or before one of ``readers
+    (xact)``, or the newest of all.
+
+    A version is needed by the first reader from its timestamp on, or by none: later readers see it
+    only if that one does. So each version asks for one reader, and no key's versions are sorted
+    in one task.
+    """
+    newest = versions.groupBy("key").agg(F.max("wts").alias("wts"))
+    asked = versions.select("wts").distinct().select("wts", (1 - F.col("wts")).alias("t"), F.lit(0).alias("all"))
+    behind = readers.select((-F.col("xact")).alias("seq"), F.lit(0).alias("all"))
+    first = asof_agg(behind, asked, ["all"], ["wts"], F.col("seq"), "max").filter("value is not null")
+    reads = versions.join(first.select("wts", (1 - F.col("value")).alias("t")), "wts")
+    seen = asof_agg(versions, reads, ["key"], ["key", "wts"], F.col("wts"), "max", pos="wts")
+    return seen.filter(F.col("value") == F.col("wts")).select("key", "wts").union(newest.select("key", "wts")).distinct()
+
+
+def cycles(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``xact, group_id``: the transactions that reach one another along ``edges (xact, dep)``, with the
+    smallest of their group. Those that share a group with no other are left out.
+
+    In each round every transaction learns the smallest one that it reaches, and then, among those
+    that learned the same, the smallest that reaches it. Where both are one, it lies in a circle with
+    that one. Only edges whose ends agree in both can lie in further circles, and they go into the
+    next round. Running out of rounds is an error.
+    """
+    shared_dir(edges.sparkSession)
+    left = edges.select("xact", "dep").filter("xact != dep").distinct().checkpoint()
+    groups = []
+
+    def labelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        ends = labels.select(F.col("xact").alias("dep"), F.col("owner").alias("other"))
+        return pairs.join(labels.select("xact", "owner"), "xact").join(ends, "dep").filter("owner = other").select("xact", "dep")
+
+    for _ in range(max_rounds):
+        if left.isEmpty():
+            break
+        # Only transactions with edges in both directions can lie in a circle.
+        marks = left.select("xact").intersect(left.select("dep")).select("xact", (-F.col("xact")).alias("mark")).checkpoint()
+        down = greatest_reachable(left, marks, max_rounds)
+        left = labelled(left, down).checkpoint()
+        back = left.select(F.col("dep").alias("xact"), F.col("xact").alias("dep"))
+        up = greatest_reachable(back, marks, max_rounds)
+        both = down.select("xact", "owner").join(up.select("xact", F.col("owner").alias("other")), "xact")
+        found = both.filter("owner = other").select("xact", F.col("owner").alias("group_id")).checkpoint()
+        groups.append(found)
+        left = labelled(left, up).join(found, "xact", "left_anti").checkpoint()
+    else:
+        raise RuntimeError(f"circles not settled after {max_rounds} rounds")
+    if not groups:
+        return edges.select("xact", F.col("xact").alias("group_id")).limit(0)
+    every = reduce(DataFrame.union, groups)
+    shared = every.groupBy("group_id").count().filter("count > 1").select("group_id")
+    return every.join(shared, "group_id", "left_semi").select("xact", "group_id")

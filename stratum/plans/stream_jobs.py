@@ -18,6 +18,9 @@ from stratum.sources.tables import read_table
 from stratum.streaming import jobs, window_state
 from stratum.streaming.runner import table_stream
 
+#: Files that a micro-batch takes, so that a long log passes in pieces.
+FILES_PER_BATCH = 1000
+
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """New output and checkpoint folders of a streaming job."""
@@ -25,7 +28,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def _stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, base: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     # A pattern, even one that fits a single name, takes a table that is a file or a folder of them.
     path = f"{base.rstrip('/')}/{{{name}}}.parquet"
     return table_stream(spark, path, read_table(spark, base, name).schema, max_files=max_files)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import versions as V
 from stratum.operators.prefix import asof_agg
+from stratum.session import job_dir
 from stratum.sources.tables import read_table
 
 
@@ -237,6 +238,46 @@ def commit_wait_times(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def dependency_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions that depend on one another in a circle, so that none can commit before the others:
+    xact, group_id, size."""
+    log = _log(spark, base)
+    groups = V.cycles(edges(log, resolved_ops(log)))
+    return groups.join(groups.groupBy("group_id").agg(F.count("xact").alias("size")), "group_id").select("xact", "group_id", "size")
+
+
+def serial_read_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each committed transaction read, beside what it would have read had the committed ones
+    run alone in timestamp order: seq, xact, key, wts, value, serial_wts, serial_value, same."""
+    log = _log(spark, base)
+    committed = statuses(log, edges(log, resolved_ops(log))).filter("status = 'committed'").select("xact").checkpoint()
+    reads = log.filter("op = 'read'").join(committed, "xact", "left_semi").select("seq", "xact", "key")
+    keyed = reads.filter("key is not null")
+    found = V.resolve(keyed, log).join(V.serial_rows(keyed, log, committed), "seq")
+    return reads.join(found, "seq", "left").select(
+        "seq", "xact", "key", "wts", "value", F.col("row.xact").alias("serial_wts"), F.col("row.value").alias("serial_value"),
+        F.col("row_seq").eqNullSafe(F.col("row.seq")).alias("same"),
+    )
+
+
+def version_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Which versions open and future transactions may still need: key, wts, status, keep.
+
+    Versions of open and waiting transactions stay, and of the committed ones those that are the
+    newest for an open transaction or for all future ones. The kept versions are also written as
+    a table with their values.
+    """
+    log = _log(spark, base)
+    status = statuses(log, edges(log, resolved_ops(log))).checkpoint()
+    versions = V.version_history(log).join(status.withColumnRenamed("xact", "wts"), "wts").checkpoint()
+    committed = versions.filter("status = 'committed'").select("key", "wts")
+    needed = V.needed_versions(committed, status.filter("status = 'open'").select("xact")).withColumn("needed", F.lit(True))
+    keep = F.col("status").isin("open", "waiting") | F.col("needed").isNotNull()
+    marked = versions.join(needed, ["key", "wts"], "left").withColumn("keep", keep).checkpoint()
+    marked.filter("keep").select("key", "wts", "value").write.mode("overwrite").parquet(job_dir(spark, "version_cleanup"))
+    return marked.select("key", "wts", "status", "keep")
+
+
 def _committed_versions(log: DataFrame) -> DataFrame:
     st = statuses(log, edges(log, resolved_ops(log))).filter(F.col("status") == "committed")
     return V.version_history(log).join(st.select(F.col("xact").alias("wts")), "wts", "left_semi")

@@ -15,6 +15,7 @@ from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
+from stratum.operators.prefix import asof_agg
 from stratum.streaming.runner import batch_path, earlier, exists, run_batches
 
 SEQ_BUCKET = 1 << 20
@@ -112,7 +113,7 @@ def range_filter_stream(stream: DataFrame, spec: ranges.RangeFilterSpec, out: st
     micro-batch rewrites the filter snapshot. Arrival order does not matter.
     """
     arr = stream.select(parse_ipv4(F.col("src_ip")).getField("addr").alias("addr")).filter(F.col("addr").isNotNull())
-    filt = ranges.range_filter_build(arr, spec)
+    filt = ranges.range_filter_build(arr, spec, distinct=False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/filter")
@@ -136,19 +137,35 @@ def _latest(spark, root: str, before: int):
     return None if last is None else spark.read.parquet(batch_path(root, last))
 
 
+def _still_open(probes: DataFrame, answers: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """The ``probes (qid, t, ...)`` without an answer that holds: those not answered yet, and those
+    answered before a later batch brought an arrival from before their time."""
+    if answers is None:
+        return probes
+    every, batch = F.lit(0).alias("every"), -F.col("batch_id").cast("long")
+    earliest = arrivals.groupBy("batch_id").agg((-F.min("seq")).alias("low")).select(batch.alias("seq"), "low", every)
+    asked = answers.select("batch_id").distinct().select("batch_id", batch.alias("t"), every)
+    later = asof_agg(earliest, asked, ["every"], ["batch_id"], F.col("low"), "max")
+    given = answers.select("qid", "batch_id").join(later, "batch_id").join(probes.select("qid", "t"), "qid")
+    holds = given.filter(F.col("value").isNull() | (-F.col("value") >= F.col("t")))
+    return probes.join(holds.select("qid"), "qid", "left_anti")
+
+
 def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, window: int = windows.WINDOW,
                   eps: float = windows.EPSILON, lateness: int = 0) -> DataFrame:
     """Jumping-window answers ``qid, t, octet, estimate`` while arrivals and probes stream in.
 
     The state is a snapshot per micro-batch of the arrivals ``(seq, octet)`` in the last
     ``window div B + 1`` blocks behind the clock (the largest seq seen, less ``lateness``):
-    exactly the blocks a probe that is not yet answered can still need. Each batch drops
-    arrivals already in the previous snapshot (so a repeated row counts once), adds the new
-    ones, evicts blocks that fell behind, and answers the probes whose time is at least
-    ``lateness`` positions behind the clock. Probes still open when the stream ends are
-    answered from the last snapshot; probes with an invalid address or window get null.
-    A probe arriving after the clock has passed its window by more than ``lateness`` is
-    answered from what the snapshot still holds.
+    exactly the blocks a probe that is not yet answered can still need. Each batch adds the
+    arrivals that no earlier one brought, evicts blocks that fell behind, and answers the probes
+    that the clock has just passed by ``lateness`` positions. Probes with an invalid address or
+    window get null.
+
+    New arrivals are also stored, by ranges of positions. When the stream ends, the stored ones
+    answer the probes still open, those that came after the clock had passed them, and those whose
+    answer an even later arrival may have changed. So late rows count by their position, however
+    late they are.
     """
     spark = arrivals.sparkSession
     b = windows.block_size(window, eps)
@@ -167,10 +184,13 @@ def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint:
             batch.filter(F.col("kind") == "arrival")
             .select("seq", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
             .filter(F.col("octet").isNotNull())
-            .dropDuplicates(["seq"])
         )
+        new = _new_by_seq(new, f"{out}/arrivals", batch_id)
+        _write_batch(new, f"{out}/arrivals", batch_id)
+        new = spark.read.schema(new.schema).parquet(batch_path(f"{out}/arrivals", batch_id)).select("seq", "octet")
         prev = _latest(spark, f"{out}/state", batch_id)
-        merged = new if prev is None else prev.drop("batch_id").unionByName(new.join(prev.select("seq"), "seq", "left_anti"))
+        passed = None if prev is None else prev.agg(F.max("seq")).first()[0]
+        merged = new if prev is None else prev.select("seq", "octet").unionByName(new)
         merged = merged.cache()
         clock = merged.agg(F.max("seq")).first()[0]
         kept = merged
@@ -188,6 +208,8 @@ def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint:
             done = spark.read.parquet(f"{out}/answers").filter(F.col("batch_id") < batch_id)
             waiting = waiting.join(done.select("qid"), "qid", "left_anti")
         due = waiting.filter(F.col("t") + F.lit(lateness) <= F.lit(clock))
+        if passed is not None:
+            due = due.filter(F.col("t") + F.lit(lateness) > F.lit(passed))
         # Due probes are answered before eviction: the previous snapshot still holds every
         # block they can need.
         state = merged
@@ -196,15 +218,16 @@ def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint:
 
     run_batches(a.unionByName(p), process, checkpoint)
     all_probes = spark.read.parquet(f"{out}/probes").drop("batch_id").dropDuplicates(["qid"])
-    answered = spark.read.parquet(f"{out}/answers").drop("batch_id") if exists(spark, f"{out}/answers") else None
-    rest = all_probes if answered is None else all_probes.join(answered.select("qid"), "qid", "left_anti")
-    last = _latest(spark, f"{out}/state", 1 << 62)
-    if last is None:
-        last = spark.createDataFrame([], "seq long, octet int")
-    answer(last.drop("batch_id") if "batch_id" in last.columns else last, rest).write.mode("overwrite").parquet(
-        f"{out}/final_answers")
+    answered = earlier(spark, f"{out}/answers", 1 << 62)
+    log = earlier(spark, f"{out}/arrivals", 1 << 62)
+    if log is None:
+        log = spark.createDataFrame([], "seq long, octet int, seq_bucket long, batch_id int")
+    rest = _still_open(all_probes, answered, log)
+    buckets = F.sequence(floor_div(F.col("t") - (window + b), SEQ_BUCKET), floor_div(F.col("t"), SEQ_BUCKET))
+    needed = rest.select(F.explode(buckets).alias("seq_bucket")).distinct()
+    answer(log.join(needed, "seq_bucket", "left_semi").select("seq", "octet"), rest).write.mode("overwrite").parquet(f"{out}/final_answers")
     result = spark.read.parquet(f"{out}/final_answers")
-    return result if answered is None else result.unionByName(answered)
+    return result if answered is None else result.unionByName(answered.drop("batch_id").join(result, "qid", "left_anti"))
 
 
 def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint: str, window: int = windows.WINDOW,
@@ -290,7 +313,8 @@ def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, c
     snapshot plus the raw arrivals of their own chunk only (read by partition pruning on
     ``seq_bucket``; ``chunk`` must divide the bucket size), so a
     batch never rescans the whole arrival history. A replayed batch rewrites only its own
-    snapshot and answers; probes still open at the end are answered from the last snapshot.
+    snapshot and answers. At the end the last snapshot answers the probes still open and those
+    whose answer a later arrival may have changed, so late rows count by their position.
     """
     if SEQ_BUCKET % chunk:
         raise ValueError(f"chunk {chunk} must divide {SEQ_BUCKET}")
@@ -349,13 +373,13 @@ def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, c
     run_batches(a.unionByName(p), process, checkpoint)
     last = spark.read.parquet(f"{out}/summary_first").agg(F.max("batch_id")).first()[0]
     all_probes = spark.read.parquet(f"{out}/probes").drop("batch_id").dropDuplicates(["qid"])
-    answered = spark.read.parquet(f"{out}/answers").drop("batch_id") if exists(spark, f"{out}/answers") else None
-    rest = all_probes if answered is None else all_probes.join(answered.select("qid"), "qid", "left_anti")
+    answered = earlier(spark, f"{out}/answers", 1 << 62)
+    rest = _still_open(all_probes, answered, spark.read.parquet(f"{out}/arrivals"))
     answer(spark.read.parquet(batch_path(f"{out}/summary_first", last)),
            spark.read.parquet(batch_path(f"{out}/summary_counts", last)), rest
            ).write.mode("overwrite").parquet(f"{out}/final_answers")
     result = spark.read.parquet(f"{out}/final_answers")
-    return result if answered is None else result.unionByName(answered)
+    return result if answered is None else result.unionByName(answered.drop("batch_id").join(result, "qid", "left_anti"))
 
 
 def with_addr(df: DataFrame) -> Column:

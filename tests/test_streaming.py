@@ -62,6 +62,24 @@ def test_window_stream_equals_batch(spark):
     assert widest <= 51 + 1000 // 200 + 1
 
 
+def test_late_rows_count_by_position(spark):
+    # Files come in no order of time, some rows twice, and the jobs allow for no lateness.
+    src = data_dir("odd")
+    root = job_dir(spark, "test_stream_late", fresh=True)
+    _stage(src, "arrival_log", f"{root}/arr", [20000], extra_where="seq % 11 = 0")
+    os.rename(f"{root}/arr/part-000.parquet", f"{root}/arr/part-009.parquet")
+    os.utime(f"{root}/arr/part-009.parquet", (2_000_000_000, 2_000_000_000))
+    source = lambda table, path: table_stream(spark, path, read_table(spark, src, table).schema, max_files=1)
+    for table in ("window_probes", "freq_probes"):
+        _stage(src, table, f"{root}/{table}", [12000])
+    got = jobs.window_stream(source("arrival_log", f"{root}/arr"), source("window_probes", f"{root}/window_probes"), f"{root}/w", f"{root}/w-ck")
+    want = wj.window_answers(spark, src).select("qid", "t", "octet", "estimate")
+    assert bag(got.select("qid", "t", "octet", "estimate").collect()) == bag(want.collect())
+    bloom, cm = fj.summary_specs(fj._arrivals(spark, src))
+    got = jobs.frequency_stream(source("arrival_log", f"{root}/arr"), source("freq_probes", f"{root}/freq_probes"), bloom, cm, f"{root}/f", f"{root}/f-ck")
+    assert bag(got.select("qid", "estimate").collect()) == bag(fj.frequency_answers(spark, src).select("qid", "estimate").collect())
+
+
 def test_version_merge_out_of_order(spark):
     src = data_dir("odd")
     root = job_dir(spark, "test_stream_versions", fresh=True)
