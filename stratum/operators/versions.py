@@ -19,8 +19,6 @@ key, and the answer is exact.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -257,42 +255,3 @@ def needed_versions(versions: DataFrame, readers: DataFrame) -> DataFrame:
     reads = versions.join(first.select("wts", (1 - F.col("value")).alias("t")), "wts")
     seen = asof_agg(versions, reads, ["key"], ["key", "wts"], F.col("wts"), "max", pos="wts")
     return seen.filter(F.col("value") == F.col("wts")).select("key", "wts").union(newest.select("key", "wts")).distinct()
-
-
-def cycles(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``xact, group_id``: the transactions that reach one another along ``edges (xact, dep)``, with the
-    smallest of their group. Those that share a group with no other are left out.
-
-    In each round every transaction learns the smallest one that it reaches, and then, among those
-    that learned the same, the smallest that reaches it. Where both are one, it lies in a circle with
-    that one. Only edges whose ends agree in both can lie in further circles, and they go into the
-    next round. Running out of rounds is an error.
-    """
-    shared_dir(edges.sparkSession)
-    left = edges.select("xact", "dep").filter("xact != dep").distinct().checkpoint()
-    groups = []
-
-    def labelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-        ends = labels.select(F.col("xact").alias("dep"), F.col("owner").alias("other"))
-        return pairs.join(labels.select("xact", "owner"), "xact").join(ends, "dep").filter("owner = other").select("xact", "dep")
-
-    for _ in range(max_rounds):
-        if left.isEmpty():
-            break
-        # Only transactions with edges in both directions can lie in a circle.
-        marks = left.select("xact").intersect(left.select("dep")).select("xact", (-F.col("xact")).alias("mark")).checkpoint()
-        down = greatest_reachable(left, marks, max_rounds)
-        left = labelled(left, down).checkpoint()
-        back = left.select(F.col("dep").alias("xact"), F.col("xact").alias("dep"))
-        up = greatest_reachable(back, marks, max_rounds)
-        both = down.select("xact", "owner").join(up.select("xact", F.col("owner").alias("other")), "xact")
-        found = both.filter("owner = other").select("xact", F.col("owner").alias("group_id")).checkpoint()
-        groups.append(found)
-        left = labelled(left, up).join(found, "xact", "left_anti").checkpoint()
-    else:
-        raise RuntimeError(f"circles not settled after {max_rounds} rounds")
-    if not groups:
-        return edges.select("xact", F.col("xact").alias("group_id")).limit(0)
-    every = reduce(DataFrame.union, groups)
-    shared = every.groupBy("group_id").count().filter("count > 1").select("group_id")
-    return every.join(shared, "group_id", "left_semi").select("xact", "group_id")

@@ -238,14 +238,6 @@ def commit_wait_times(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def dependency_cycles(spark: SparkSession, base: str) -> DataFrame:
-    """Transactions that depend on one another in a circle, so that none can commit before the others:
-    xact, group_id, size."""
-    log = _log(spark, base)
-    groups = V.cycles(edges(log, resolved_ops(log)))
-    return groups.join(groups.groupBy("group_id").agg(F.count("xact").alias("size")), "group_id").select("xact", "group_id", "size")
-
-
 def serial_read_audit(spark: SparkSession, base: str) -> DataFrame:
     """What each committed transaction read, beside what it would have read had the committed ones
     run alone in timestamp order: seq, xact, key, wts, value, serial_wts, serial_value, same."""

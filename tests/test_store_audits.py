@@ -1,11 +1,10 @@
-"""Circles, serial reads and clean-up of the versioned store against plain Python."""
+"""Serial reads and clean-up of the versioned store against plain Python."""
 
 from collections import defaultdict
 
 import pytest
 
 from helpers import bag, data_dir, duck
-from stratum.operators import versions as V
 from stratum.plans import version_jobs as vj
 
 
@@ -18,51 +17,24 @@ def _reached(deps, start):
     return seen
 
 
-def _circles(edges):
-    deps = defaultdict(set)
-    for xact, dep in edges:
-        deps[xact].add(dep)
-    reach = {x: _reached(deps, x) for x in list(deps)}
-    groups = {x: {y for y in seen if x in reach.get(y, ())} | {x} for x, seen in reach.items()}
-    return {(x, min(g), len(g)) for x, g in groups.items() if len(g) > 1}
-
-
 @pytest.fixture(scope="module")
 def store():
-    """The folder, log rows by seq, dependency edges, and the status of each transaction."""
+    """The folder, log rows by seq, and the status of each transaction."""
     base = data_dir("odd")
     log = sorted(set(duck("SELECT seq, xact, op, key, value FROM txn_log", base)[1]), key=lambda r: r[0])
-    edges = [(xact, dep) for xact, dep, _ in duck(vj.EDGES_SQL, base)[1]]
     deps = defaultdict(set)
-    for xact, dep in edges:
+    for xact, dep, _ in duck(vj.EDGES_SQL, base)[1]:
         deps[xact].add(dep)
     aborted, ended = ({r[1] for r in log if r[2] == op} for op in ("abort", "commit"))
     status = {}
     for xact in {r[1] for r in log}:
         needs = _reached(deps, xact) | {xact}
         status[xact] = "aborted" if needs & aborted else "open" if xact not in ended else "waiting" if needs - ended else "committed"
-    return base, log, edges, status
-
-
-def test_dependency_cycles(spark, store):
-    assert {tuple(r) for r in vj.dependency_cycles(spark, store[0]).collect()} == _circles(store[2])
-
-
-def test_cycles_of_any_graph(spark):
-    graphs = [
-        [(1, 2), (2, 3), (3, 4)],
-        [(5, 4), (4, 5), (4, 3), (3, 2), (2, 3), (1, 5), (6, 1), (9, 6), (6, 9)],
-        [(1, 2), (2, 1), (3, 1), (4, 3), (3, 5), (5, 4), (4, 2), (7, 7), (7, 3)],
-        [(i, (i * 7 + 3) % 40) for i in range(40)] + [(i, i // 2) for i in range(0, 40, 5)],
-    ]
-    edges = [(100 * n + x, 100 * n + dep) for n, graph in enumerate(graphs) for x, dep in graph]
-    table = spark.createDataFrame(edges, "xact long, dep long")
-    assert bag(V.cycles(table).collect()) == bag((x, g) for x, g, _ in _circles([e for e in edges if e[0] != e[1]]))
-    assert V.cycles(table.limit(0)).count() == 0
+    return base, log, status
 
 
 def test_serial_reads(spark, store):
-    base, log, _, status = store
+    base, log, status = store
     aborted = {}
     for seq, xact, op, _, _ in log:
         if op == "abort":
@@ -83,7 +55,7 @@ def test_serial_reads(spark, store):
 
 
 def test_version_cleanup(spark, store):
-    base, log, _, status = store
+    base, log, status = store
     versions = {(key, xact) for _, xact, op, key, _ in log if op in ("insert", "write") and key is not None}
     readers = [x for x, s in status.items() if s == "open"] + [1 << 60]
     committed = defaultdict(list)
