@@ -45,3 +45,20 @@ def assert_same_bag(spark_df, sql: str, base: str) -> None:
         only_got = [r for r in b1 if r not in b2][:5]
         only_exp = [r for r in b2 if r not in b1][:5]
         raise AssertionError(f"{len(b1)} vs {len(b2)} rows; only ours {only_got}; only in the SQL result {only_exp}")
+
+
+def generated_rows(df) -> int:
+    """Rows that the exploded arrays of ``df`` gave while it was computed."""
+    df.collect()
+    todo, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "Generate":
+            rows += node.metrics().apply("numOutputRows").value()
+        elif name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows

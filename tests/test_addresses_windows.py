@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_bag, data_dir
+from helpers import assert_same_bag, data_dir, generated_rows
 from stratum.functions.addresses import parse_ipv4
 from stratum.operators import windows
 from stratum.plans import window_jobs as wj
@@ -44,6 +44,17 @@ def test_invalid_window_probes_get_null(spark):
     assert all(r.estimate is None for r in windows.window_estimates(arrivals, probes).collect())
 
 
+@pytest.mark.parametrize("count,expected", [(windows.exact_window_counts, 10000), (windows.window_estimates, 9900)])
+def test_a_long_window_meets_few_rows(spark, count, expected):
+    arrivals = spark.range(30000).selectExpr("id AS seq", "1 AS octet")
+    probes = spark.range(100).selectExpr("id AS qid", "20000 + id AS t", "1 AS octet", "0 AS w1")
+    found = count(arrivals, probes)
+    # Each window has 50 blocks.
+    assert 0 < generated_rows(found) <= 100 * 6
+    first = min(found.collect())
+    assert first[0] == 0 and abs(first[1] - expected) <= 100
+
+
 @pytest.mark.parametrize("job,sql", [
     (wj.address_keys, wj.ADDRESS_KEYS_SQL),
     (wj.arrival_log_scan, wj.CLEAN_ARRIVALS_SQL),
