@@ -64,3 +64,18 @@ def test_state_keeps_one_window_of_counters(spark):
         expected.append((day, last, len(per_octet), len(held), max(per_octet)))
     assert bag(found.select("day", "last_seq", "octets", "counters", "most_blocks").collect()) == bag(expected)
     assert found.agg(F.count("*")).first()[0] == 3
+
+
+def test_state_has_few_partitions(spark):
+    root, name = job_dir(spark, "test_state_partitions", fresh=True), "spark.sql.shuffle.partitions"
+    table = spark.createDataFrame([(1, "1.0.0.1", dt.date(2026, 3, 1))], "seq long, src_ip string, day date")
+    table.coalesce(1).write.parquet(f"{root}/in")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        found = window_state.window_state_sizes(table_stream(spark, f"{root}/in", table.schema), f"{root}/out", f"{root}/ck")
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert [r.counters for r in found.collect()] == [1]
+    assert 0 < spark.read.format("state-metadata").load(f"{root}/ck").agg(F.max("numPartitions")).first()[0] <= 16
