@@ -4,11 +4,9 @@ An address is valid when, trimmed of spaces, it is four dot-separated decimals e
 0..255; leading zeros are allowed (``010.001.002.003`` is 10.1.2.3). Its value is the unsigned
 32-bit number and its octet the first decimal.
 
-The value is one expression: the text is split on dots, each part reduced to its (at most
-three) significant digits, and the parts folded into a number that turns null as soon as a
-part is malformed or above 255. Only digit strings are ever cast, so no row raises and
-is caught. Derive validity and the octet from the value in a later projection (see
-:func:`with_ipv4`) so that the parse runs once per row.
+One pattern decides whether a text is an address, and each of its four parts is then cast once,
+so no row raises and nothing is parsed twice. Derive validity and the octet from the value in a
+later projection (see :func:`with_ipv4`).
 """
 
 from __future__ import annotations
@@ -16,21 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One part of a dotted address: leading zeros, then one to three significant digits.
-PART = r"^0*([0-9]{1,3})$"
+# One part of a dotted address: leading zeros, then a number up to 255.
+PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+ADDRESS = rf"^{PART}(?:\.{PART}){{3}}$"
 
 
 def ipv4_value(text: Column) -> Column:
     """Unsigned value of a dotted address, null when null, blank or malformed."""
     s = F.trim(text)
-    dots = F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))
-    digits = F.transform(F.split(s, "[.]", -1), lambda p: F.regexp_extract(p, PART, 1))
-
-    def step(acc: Column, d: Column) -> Column:
-        octet = F.concat(F.lit("0"), d).cast("int")
-        return acc * 256 + F.when((d != "") & (octet <= 255), octet)
-
-    return F.when(dots == 3, F.aggregate(digits, F.lit(0).cast("long"), step))
+    parts = [F.substring_index(F.substring_index(s, ".", i + 1), ".", -1).cast("long") for i in range(4)]
+    return F.when(s.rlike(ADDRESS), parts[0] * (1 << 24) + parts[1] * (1 << 16) + parts[2] * (1 << 8) + parts[3])
 
 
 def octet_of(addr: Column) -> Column:
@@ -40,32 +33,8 @@ def octet_of(addr: Column) -> Column:
 
 def with_ipv4(df: DataFrame, text: str, addr: str = "addr", octet: str | None = "octet",
               valid: str | None = None) -> DataFrame:
-    """``df`` plus the address value (and optionally octet and validity) of column ``text``.
-
-    The parse is staged over a few projections (parts, significant digits, octets, value),
-    each referring to the previous one's columns, so every regular expression runs once
-    per part and everything stays in generated code; the temporary columns are dropped.
-    """
-    s = F.trim(F.col(text))
-    parts = [F.substring_index(F.substring_index(s, ".", i + 1), ".", -1) for i in range(4)]
-    dots = (F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))).alias("_dots")
-    staged = df.select("*", dots, *[p.alias(f"_p{i}") for i, p in enumerate(parts)])
-    staged = staged.select("*", *[F.regexp_extract(f"_p{i}", PART, 1).alias(f"_d{i}") for i in range(4)])
-    staged = staged.select(
-        "*",
-        *[F.when(F.col(f"_d{i}") != "", F.concat(F.lit("0"), F.col(f"_d{i}")).cast("int")).alias(f"_o{i}") for i in range(4)],
-    )
-    ok = F.col("_dots") == 3
-    for i in range(4):
-        ok = ok & (F.col(f"_o{i}") <= 255)
-    value = (
-        F.col("_o0").cast("long") * F.lit(1 << 24)
-        + F.col("_o1").cast("long") * F.lit(1 << 16)
-        + F.col("_o2").cast("long") * F.lit(1 << 8)
-        + F.col("_o3").cast("long")
-    )
-    temps = ["_dots", *[f"_{k}{i}" for k in "pdo" for i in range(4)]]
-    out = staged.withColumn(addr, F.when(ok, value)).drop(*temps)
+    """``df`` plus the address value (and optionally octet and validity) of column ``text``."""
+    out = df.withColumn(addr, ipv4_value(F.col(text)))
     extra = []
     if octet:
         extra.append(octet_of(F.col(addr)).alias(octet))

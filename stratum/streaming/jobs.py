@@ -15,7 +15,7 @@ from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
-from stratum.operators.prefix import asof_agg
+from stratum.operators.prefix import asof_agg, block_counts, range_count
 from stratum.streaming.runner import batch_path, earlier, exists, run_batches
 
 SEQ_BUCKET = 1 << 20
@@ -238,65 +238,72 @@ def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoi
     more has arrived, or at the end of the stream. A later batch that changes the estimate, however
     late its rows are, adds an answer with the next revision. Invalid probes have no answers.
 
-    Arrivals are stored once, in folders by block range. A batch looks only at probes that became
-    due and at those with a new arrival in their blocks, and reads only the blocks that these need.
+    Each batch counts only its own new arrivals, for the probes whose window they fall in, and adds
+    these counts to those of earlier batches. So no batch reads the windows of earlier arrivals again.
     """
     spark = arrivals.sparkSession
     b = windows.block_size(window, eps)
-    w = F.when(F.col("w1") == 0, F.lit(window)).otherwise(F.col("w1"))
+    w = F.when(F.col("w1") == 0, F.lit(window)).otherwise(F.col("w1")).cast("long")
     valid = probes.filter(F.col("octet").isNotNull() & F.col("w1").between(0, window))
-    blocks = F.sequence(floor_div(F.col("t"), b) - floor_div(w.cast("long"), b), floor_div(F.col("t"), b))
-    valid.select("qid", "t", "w1", "octet", blocks.alias("blocks")).write.mode("overwrite").parquet(f"{out}/probes")
+    # The oldest block counts half. It begins at "start", the blocks that count in full at "full".
+    start = (floor_div(F.col("t"), b) - floor_div(w, b)) * b - windows.BLOCK_OFFSET
+    valid.select("qid", "t", "octet", start.alias("start"), (start + b).alias("full")).write.mode("overwrite").parquet(f"{out}/probes")
     valid = spark.read.parquet(f"{out}/probes")
-    bucket = floor_div(F.col("block") * b, SEQ_BUCKET)
+
+    def counted(new: DataFrame, low: int, high: int) -> DataFrame:
+        reached = valid.filter((F.col("start") <= high) & (F.col("t") > low))
+        half = reached.select("qid", F.lit(True).alias("half"), "octet", F.col("start").alias("lo"), (F.least("full", "t") - 1).alias("hi"))
+        full = reached.select("qid", F.lit(False).alias("half"), "octet", F.col("full").alias("lo"), (F.col("t") - 1).alias("hi"))
+        blocks = block_counts(new, ["octet"], b, windows.BLOCK_OFFSET)
+        n = range_count(new, blocks, half.union(full).filter("lo <= hi"), ["octet"], ["qid", "half"], b, windows.BLOCK_OFFSET)
+        return n.filter("n > 0").groupBy("qid").agg(F.sum(F.when(F.col("half"), F.col("n"))).alias("half"), F.sum(F.when(~F.col("half"), F.col("n"))).alias("full"))
 
     def estimates(asked: DataFrame, until: int) -> DataFrame:
-        # A block of one octet holds at most as many positions as it is long, so they fit in an array.
-        pairs = asked.select("qid", "t", "octet", F.col("blocks")[0].alias("first"), F.explode("blocks").alias("block"))
-        needed = pairs.select("octet", "block", bucket.alias("block_bucket")).distinct()
-        log = earlier(spark, f"{out}/arrivals", until + 1)
-        if log is None:
-            log = spark.createDataFrame([], "seq long, octet int, block long, block_bucket long")
-        held = log.join(needed, ["block_bucket", "octet", "block"], "left_semi").groupBy("octet", "block").agg(F.collect_list("seq").alias("seqs"))
-        n = F.coalesce(F.size(F.filter("seqs", lambda seq: seq < F.col("t"))), F.lit(0)).cast("long")
-        counted = pairs.join(held, ["octet", "block"], "left").withColumn("n", F.when(F.col("seqs").isNull(), 0).otherwise(n))
-        return counted.groupBy("qid").agg(F.sum(F.when(F.col("block") == F.col("first"), floor_div(F.col("n"), 2)).otherwise(F.col("n"))).alias("estimate"))
+        counts = earlier(spark, f"{out}/counts", until + 1)
+        if counts is None:
+            return asked.select("qid", F.lit(0).cast("long").alias("estimate"))
+        sums = counts.groupBy("qid").agg(F.coalesce(F.sum("full"), F.lit(0)).alias("n_full"), F.coalesce(F.sum("half"), F.lit(0)).alias("n_half"))
+        total = F.coalesce(F.col("n_full") + floor_div(F.col("n_half"), 2), F.lit(0)).cast("long")
+        return asked.select("qid").join(sums, "qid", "left").select("qid", total.alias("estimate"))
 
     def latest(before: int) -> DataFrame:
         answers = earlier(spark, f"{out}/answers", before)
         if answers is None:
-            return spark.createDataFrame([], "qid long, revision int, estimate long")
-        return answers.groupBy("qid").agg(F.max(F.struct("revision", "estimate")).alias("a")).select("qid", "a.revision", "a.estimate")
-
-    def clock(until: int) -> int | None:
-        return spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= until).agg(F.max("seq")).first()[0]
+            return spark.createDataFrame([], "qid long, revision int, old long")
+        return answers.groupBy("qid").agg(F.max(F.struct("revision", "estimate")).alias("a")).select("qid", "a.revision", F.col("a.estimate").alias("old"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = with_ipv4(batch.select("seq", "src_ip"), "src_ip").filter("octet is not null")
-        rows = rows.select("seq", "octet", floor_div(F.col("seq") + 1, b).alias("block")).withColumn("block_bucket", bucket).dropDuplicates(["seq"])
+        # Copies go first: that also deals the rows of one file out to several tasks before they are parsed.
+        rows = with_ipv4(batch.select("seq", "src_ip").distinct(), "src_ip").groupBy("seq").agg(F.max("octet").alias("octet"))
         stored = earlier(spark, f"{out}/arrivals", batch_id)
         if stored is not None:
-            rows = rows.join(stored.select("block_bucket", "seq"), ["block_bucket", "seq"], "left_anti")
-        _write_batch(rows, f"{out}/arrivals", batch_id, "block_bucket")
-        new = spark.read.schema(rows.schema).parquet(batch_path(f"{out}/arrivals", batch_id))
-        new.agg(F.max("seq").alias("seq")).write.mode("overwrite").parquet(batch_path(f"{out}/clock", batch_id))
-        now, before = clock(batch_id), latest(batch_id)
-        known = valid.join(before, "qid", "left")
-        touched = known.filter("revision is not null").select("qid", "octet", F.explode("blocks").alias("block"))
-        touched = touched.join(new.select("octet", "block").distinct(), ["octet", "block"], "left_semi").select("qid").distinct()
-        due = known.filter(F.col("revision").isNull() & (F.col("t") <= F.lit(now))).select("qid")
-        known.join(due.union(touched), "qid", "left_semi").select("qid", "t", "octet", "blocks").write.mode("overwrite").parquet(f"{out}/asked")
-        asked = spark.read.parquet(f"{out}/asked")
-        found = estimates(asked, batch_id).join(before.withColumnRenamed("estimate", "old"), "qid", "left")
+            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+            rows = rows.join(stored.filter(F.col("seq").between(low, high)).select("seq"), "seq", "left_anti")
+        _write_batch(rows, f"{out}/arrivals", batch_id, partition=None)
+        new = spark.read.schema(rows.schema).parquet(batch_path(f"{out}/arrivals", batch_id)).filter("octet is not null")
+        low, high = new.agg(F.min("seq"), F.max("seq")).first()
+        spark.range(1).select(F.lit(high).cast("long").alias("seq")).write.mode("overwrite").parquet(batch_path(f"{out}/clock", batch_id))
+        if high is None:
+            return
+        counted(new, low, high).write.mode("overwrite").parquet(batch_path(f"{out}/counts", batch_id))
+        passed = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") < batch_id).agg(F.max("seq")).first()[0]
+        now = high if passed is None else max(high, passed)
+        touched = spark.read.schema("qid long").parquet(batch_path(f"{out}/counts", batch_id)).withColumn("touched", F.lit(True))
+        due = F.lit(True) if passed is None else F.col("t") > passed
+        asked = valid.filter(F.col("t") <= now).join(touched, "qid", "left").filter(due | F.col("touched"))
+        found = estimates(asked, batch_id).join(latest(batch_id), "qid", "left")
         changed = found.filter(F.col("old").isNull() | (F.col("old") != F.col("estimate")))
         changed.select("qid", (F.coalesce("revision", F.lit(-1)) + 1).alias("revision"), "estimate").write.mode("overwrite").parquet(
             batch_path(f"{out}/answers", batch_id))
 
     run_batches(arrivals.select("seq", "src_ip"), process, checkpoint)
+    clock = earlier(spark, f"{out}/clock", 1 << 62)
+    if clock is None:
+        return spark.createDataFrame([], "qid long, revision int, batch int, estimate long")
+    last = clock.agg(F.max("batch_id")).first()[0]
     answers = earlier(spark, f"{out}/answers", 1 << 62)
     if answers is None:
-        return spark.createDataFrame([], "qid long, revision int, batch int, estimate long")
-    last = spark.read.parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
+        answers = spark.createDataFrame([], "qid long, revision int, estimate long, batch_id int")
     # Probes beyond the end are answered from what there is, but stay open for a later run.
     rest = estimates(valid.join(answers, "qid", "left_anti"), last)
     answers = answers.select("qid", "revision", F.col("batch_id").cast("int").alias("batch"), "estimate")

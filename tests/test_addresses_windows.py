@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, data_dir, generated_rows
-from stratum.functions.addresses import parse_ipv4
+from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.operators import windows
 from stratum.plans import window_jobs as wj
 
@@ -72,3 +72,13 @@ def test_window_jobs_match_sql(spark, job, sql):
 def test_window_error_within_bound(spark):
     rows = wj.window_estimate_error(spark, data_dir("sf0.01")).collect()
     assert rows and all(abs(r.error) <= r.bound for r in rows)
+
+
+def test_an_address_is_parsed_with_one_pattern(spark):
+    # Made-up texts; the plan must not repeat the costly pattern for each part of an address.
+    rows = [("1.2.3.4", 16909060), (" 010.001.002.003 ", 167838211), ("255.255.255.255", 4294967295), ("0000.0.0.0", 0),
+            ("256.1.1.1", None), ("1.2.3", None), ("1.2.3.4.5", None), ("1..2.3", None), ("1.2.3.-4", None), ("", None), (None, None)]
+    parsed = with_ipv4(spark.createDataFrame(rows, "ip string, expected long"), "ip")
+    assert all(r.addr == r.expected and r.octet == (None if r.addr is None else r.addr >> 24) for r in parsed.collect())
+    plan = parsed.select("addr")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan

@@ -79,3 +79,18 @@ def test_state_has_few_partitions(spark):
         spark.conf.set(name, before)
     assert [r.counters for r in found.collect()] == [1]
     assert 0 < spark.read.format("state-metadata").load(f"{root}/ck").agg(F.max("numPartitions")).first()[0] <= 16
+
+
+def test_a_batch_counts_only_its_own_arrivals(spark):
+    # Invented arrivals: the second batch brings one late row and repeats one of the first.
+    root = job_dir(spark, "test_own_arrivals", fresh=True)
+    for rows in ([(1, "1.0.0.1"), (5, "1.0.0.2"), (30, "1.0.0.3")], [(5, "1.0.0.2"), (6, "1.0.0.4")]):
+        table = spark.createDataFrame(rows, "seq long, src_ip string")
+        table.coalesce(1).write.mode("append").parquet(f"{root}/in")
+    probes = spark.createDataFrame([(0, 8, 4, 1), (1, 50, 0, 1)], "qid long, t long, w1 int, octet int")
+    stream = table_stream(spark, f"{root}/in", table.schema, max_files=1)
+    found = jobs.corrected_windows(stream, probes, f"{root}/out", f"{root}/ck", window=100, eps=0.01)
+    # Blocks of two positions: the first probe counts 5 and 6 and half of what lies in 3 and 4.
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0, 1), (0, 1, 1, 2), (1, 0, 1, 4)]
+    counts = spark.read.parquet(f"{root}/out/counts").select("batch_id", "qid", "full").collect()
+    assert sorted(map(tuple, counts)) == [(0, 0, 1), (0, 1, 3), (1, 0, 1), (1, 1, 1)]
