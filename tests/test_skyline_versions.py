@@ -140,3 +140,11 @@ def test_every_read_has_a_row(spark):
     base = data_dir("odd")
     _, reads = duck("SELECT count(DISTINCT seq) FROM txn_log WHERE op = 'read'", base)
     assert vj.as_of_reads(spark, base).count() == reads[0][0]
+
+
+def test_far_apart_versions_are_found_in_one_round(spark):
+    # Invented log: few rows to a key, and transaction ids far apart.
+    rows = [(1, 1, "insert", 7, 10), (2, 500_000, "write", 7, 20), (3, 900_000, "read", 7, None), (4, 400_000, "read", 7, None)]
+    log = spark.createDataFrame(rows, "seq long, xact long, op string, key long, value long")
+    found = V.resolve(log.filter("op = 'read'").select("seq", "xact", "key"), log, max_rounds=1).collect()
+    assert sorted((r.seq, r.wts, r.value) for r in found) == [(3, 500_000, 20), (4, 1, 10)]
