@@ -23,6 +23,8 @@ from stratum.session import shared_dir
 LEVELS = 33  # levels 0..32
 MAX_COVER_BLOCKS = 62  # largest cover of a range of 32-bit keys
 WORD_BITS = 64
+# Filter bits for each task that hashes keys: a task holds a row for nearly every word it sets.
+TASK_BITS = 1 << 20
 
 
 def cover(ranges: DataFrame, lo: str = "lo", hi: str = "hi", ids: tuple[str, ...] = ("qid",)) -> DataFrame:
@@ -105,20 +107,23 @@ class RangeFilterSpec:
         return hashed + exact
 
 
-def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr", by: tuple[str, ...] = (),
-                       distinct: bool = True) -> DataFrame:
+def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr", by: tuple[str, ...] = ()) -> DataFrame:
     """Range filter ``(by..., level, word, bits)`` of every non-null key.
 
-    Setting a bit twice changes nothing, so with ``distinct`` each prefix of a level is hashed once.
-    On a stream that would keep every key ever seen as state; without it the state is the filter.
+    Each prefix of a level is hashed once, by as many tasks as the size of the filter asks for.
     """
     by = list(by)
-    once = DataFrame.distinct if distinct else lambda df: df
-    prefixes = once(
-        once(keys.filter(F.col(key).isNotNull()).select(*by, key))
+    prefixes = (
+        keys.filter(F.col(key).isNotNull())
+        .select(*by, key)
+        .distinct()
         .select(*by, key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
         .select(*by, "level", shift_right(F.col(key), F.col("level")).alias("prefix"))
+        .distinct()
     )
+    tasks = spec.bloom.m * spec.exact_from // TASK_BITS
+    if tasks > 1:
+        prefixes = prefixes.repartition(tasks, *by, "level", "prefix")
     pos = prefixes.select(*by, "level", F.explode(spec.positions(F.col("level"), F.col("prefix"))).alias("pos"))
     return (
         pos.select(*by, "level", floor_div(F.col("pos"), WORD_BITS).alias("word"),

@@ -13,7 +13,7 @@ from stratum.functions.integers import shift_left
 from stratum.operators import ranges
 from stratum.plans.sql_fragments import ARRIVALS_CTE, duck_ip
 from stratum.session import job_dir
-from stratum.sources.arrivals import arrival_keys, range_bounds
+from stratum.sources.arrivals import arrival_addresses, arrival_keys, range_bounds
 from stratum.sources.tables import read_table
 from stratum.sources.text import ordered_line, write_line
 
@@ -21,8 +21,8 @@ from stratum.sources.text import ordered_line, write_line
 RANGE_FP = 0.1
 
 
-def _arrivals(spark: SparkSession, base: str, *extra: str) -> DataFrame:
-    return arrival_keys(read_table(spark, base, "arrival_log"), tuple(extra))
+def _arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return arrival_keys(read_table(spark, base, "arrival_log"))
 
 
 def _ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -120,7 +120,7 @@ def range_filter_error_rate(spark: SparkSession, base: str) -> DataFrame:
 def range_filter_merge(spark: SparkSession, base: str) -> DataFrame:
     """Daily range filters written, merged into one and probed: qid, answer."""
     out = job_dir(spark, "range_filter_merge")
-    arr = _arrivals(spark, base, "recv_ts").withColumn("day", F.to_date("recv_ts"))
+    arr = arrival_addresses(read_table(spark, base, "arrival_log").withColumn("day", F.to_date("recv_ts")), "day").checkpoint()
     spec = filter_spec(arr)
     ranges.range_filter_build(arr, spec, by=("day",)).write.mode("overwrite").partitionBy("day").parquet(f"{out}/daily")
     merged = ranges.range_filter_merge(spark.read.parquet(f"{out}/daily").select("level", "word", "bits"))

@@ -13,7 +13,7 @@ from stratum.functions.addresses import with_ipv4
 from stratum.operators import ranges
 from stratum.plans import frequency_jobs, range_jobs, version_jobs
 from stratum.session import job_dir
-from stratum.sources.arrivals import clean_arrivals, range_bounds
+from stratum.sources.arrivals import arrival_addresses, range_bounds
 from stratum.sources.tables import read_table
 from stratum.streaming import jobs, window_state
 from stratum.streaming.runner import table_stream
@@ -60,8 +60,7 @@ def stream_commit_status(spark: SparkSession, base: str) -> DataFrame:
 def stream_range_filter(spark: SparkSession, base: str) -> DataFrame:
     """Range filter kept as streaming state; range probes answered after the stream."""
     out, ck = _dirs(spark, "stream_range_filter")
-    arrivals = clean_arrivals(read_table(spark, base, "arrival_log"))
-    spec = range_jobs.filter_spec(arrivals)
+    spec = range_jobs.filter_spec(arrival_addresses(read_table(spark, base, "arrival_log")))
     filt = jobs.range_filter_stream(_stream(spark, base, "arrival_log"), spec, out, ck)
     return ranges.range_filter_probe(range_bounds(read_table(spark, base, "range_probes")), filt, spec)
 
@@ -77,7 +76,7 @@ def stream_jumping_window(spark: SparkSession, base: str) -> DataFrame:
 def stream_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Frequency probes answered as of their time from the filter-gated Count-Min summary."""
     out, ck = _dirs(spark, "stream_frequency")
-    bloom, cm = frequency_jobs.summary_specs(clean_arrivals(read_table(spark, base, "arrival_log")))
+    bloom, cm = frequency_jobs.summary_specs(arrival_addresses(read_table(spark, base, "arrival_log")))
     return jobs.frequency_stream(
         _stream(spark, base, "arrival_log"), _stream(spark, base, "freq_probes"), bloom, cm, out, ck
     ).select("qid", "estimate")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.addresses import parse_ipv4, with_ipv4
+from stratum.session import shared_dir
 
 
 def keyed_arrivals(log: DataFrame) -> DataFrame:
@@ -52,6 +53,14 @@ def arrival_keys(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def arrival_addresses(log: DataFrame, *by: str) -> DataFrame:
+    """``by..., addr``: the distinct valid addresses. Each text is parsed once, however often it
+    arrived; the texts are stored first, as a later filter on the address would parse them earlier."""
+    shared_dir(log.sparkSession)
+    texts = log.select(*by, "src_ip").distinct().checkpoint()
+    return with_ipv4(texts, "src_ip").select(*by, "addr").filter("addr is not null").distinct()
+
+
 def quarantined_arrivals(log: DataFrame) -> DataFrame:
     """Arrivals whose address is null, blank or malformed: ``seq, src_ip``, once per seq."""
     return keyed_arrivals(log).filter(~F.col("valid")).select("seq", "src_ip")

@@ -16,9 +16,12 @@ from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
 from stratum.operators.prefix import asof_agg, block_counts, range_count
+from stratum.sources.arrivals import arrival_addresses
 from stratum.streaming.runner import batch_path, earlier, exists, run_batches
 
-SEQ_BUCKET = 1 << 20
+# Positions to a folder of stored rows, and to a chunk of Count-Min counters.
+SEQ_BUCKET = 1 << 26
+CHUNK = 1 << 20
 
 
 def _new_by_seq(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -107,26 +110,23 @@ def track_status(stream: DataFrame, out: str, checkpoint: str, statuses) -> Data
 
 
 def range_filter_stream(stream: DataFrame, spec: ranges.RangeFilterSpec, out: str, checkpoint: str) -> DataFrame:
-    """The range filter kept as streaming aggregation state (``bit_or`` per level and word).
+    """The range filter of all arrivals so far, as a snapshot for each micro-batch.
 
-    The state store holds one row per filter word, bounded by the filter's size; each
-    micro-batch rewrites the filter snapshot. Arrival order does not matter.
+    A batch adds its distinct addresses to the snapshot before it, which is all the state there is,
+    bounded by the filter's size. A replayed batch rewrites its own. Arrival order does not matter.
     """
-    arr = stream.select(parse_ipv4(F.col("src_ip")).getField("addr").alias("addr")).filter(F.col("addr").isNotNull())
-    filt = ranges.range_filter_build(arr, spec, distinct=False)
+    spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/filter")
-
-    q = (
-        filt.writeStream.outputMode("complete")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return stream.sparkSession.read.parquet(f"{out}/filter")
+        filt = ranges.range_filter_build(arrival_addresses(batch), spec)
+        before = _latest(spark, f"{out}/filter", batch_id)
+        if before is not None:
+            filt = ranges.range_filter_merge(filt.unionByName(before))
+        filt.write.mode("overwrite").parquet(batch_path(f"{out}/filter", batch_id))
+
+    run_batches(stream.select("src_ip"), process, checkpoint)
+    found = _latest(spark, f"{out}/filter", 1 << 62)
+    return spark.createDataFrame([], "level int, word long, bits long") if found is None else found
 
 
 def _latest(spark, root: str, before: int):
@@ -311,7 +311,7 @@ def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoi
 
 
 def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, cm: CountMinSpec, out: str,
-                     checkpoint: str, chunk: int = SEQ_BUCKET) -> DataFrame:
+                     checkpoint: str, chunk: int = CHUNK) -> DataFrame:
     """Filter-gated Count-Min answers as of each probe's time, from per-batch summaries.
 
     Each micro-batch merges its new arrivals into a summary snapshot written under its own
@@ -351,9 +351,9 @@ def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, c
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arr = batch.filter(F.col("kind") == "arrival").select("seq", "ip")
-        new = _new_by_seq(arr, f"{out}/arrivals", batch_id)
-        new = new.select("seq", "seq_bucket", with_addr(new)).filter(F.col("addr").isNotNull()).cache()
+        new = _new_by_seq(arr.select("seq", with_addr(arr)), f"{out}/arrivals", batch_id).filter(F.col("addr").isNotNull())
         _write_batch(new, f"{out}/arrivals", batch_id)
+        new = spark.read.schema(new.schema).parquet(batch_path(f"{out}/arrivals", batch_id))
         first_prev, counts_prev = snapshot_before(batch_id)
         first = sketches.bloom_first_seen(new, "addr", bloom)
         counts = sketches.count_min_chunks(new, "addr", cm, chunk)
@@ -362,7 +362,6 @@ def frequency_stream(arrivals: DataFrame, probes: DataFrame, bloom: BloomSpec, c
             counts = counts.unionByName(counts_prev.drop("batch_id")).groupBy("row", "cell", "ch").agg(F.sum("n").alias("n"))
         first.write.mode("overwrite").parquet(batch_path(f"{out}/summary_first", batch_id))
         counts.write.mode("overwrite").parquet(batch_path(f"{out}/summary_counts", batch_id))
-        new.unpersist()
         prb = batch.filter(F.col("kind") == "probe").select("qid", F.col("seq").alias("t"), "ip").dropDuplicates(["qid"])
         prb.write.mode("overwrite").parquet(batch_path(f"{out}/probes", batch_id))
         clock = spark.read.parquet(f"{out}/arrivals").filter(F.col("batch_id") <= batch_id).agg(F.max("seq")).first()[0]
