@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.hashing import BloomSpec, CountMinSpec
@@ -161,31 +161,39 @@ def count_min_estimate_from_chunks(chunks: DataFrame, recent: DataFrame, key: st
                                    ids: Sequence[str], spec: CountMinSpec, chunk: int, at: str = "t",
                                    pos_col: str = "seq") -> DataFrame:
     """As-of Count-Min estimate from stored chunk counters plus the raw events of the probes'
-    own chunks (``recent``): ``ids, estimate``."""
+    own chunks (``recent``): ``ids, estimate``.
+
+    Both are running sums along the positions, over the chunks of a cell and over the events of one
+    chunk. So a probe is never paired with each event or chunk before it.
+    """
     ids = list(ids)
+    cell = [F.col("c.row").alias("row"), F.col("c.cell").alias("cell")]
     req = probes.filter(F.col(key).isNotNull()).select(
-        *ids, F.col(at).alias("_t"), floor_div(F.col(at), chunk).alias("_ch"), F.explode(spec.cells(F.col(key))).alias("c")
-    ).select(*ids, "_t", "_ch", F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
+        *ids, F.col(at).alias("_pos"), floor_div(F.col(at), chunk).alias("_ch"), F.explode(spec.cells(F.col(key))).alias("c")
+    ).select(*ids, "_pos", "_ch", *cell)
+    asked = req.select("row", "cell", "_ch").distinct()
+    earlier_chunks = Window.partitionBy("row", "cell").orderBy("_ch").rangeBetween(Window.unboundedPreceding, -1)
     before = (
-        req.join(chunks, ["row", "cell"])
-        .filter(F.col("ch") < F.col("_ch"))
-        .groupBy(*ids, "row")
-        .agg(F.sum("n").alias("before"))
+        chunks.select("row", "cell", F.col("ch").alias("_ch"), "n")
+        .unionByName(asked.withColumn("n", F.lit(None).cast("long")))
+        .withColumn("before", F.sum("n").over(earlier_chunks))
+        .filter(F.col("n").isNull())
+        .select("row", "cell", "_ch", "before")
     )
-    ev = recent.filter(F.col(key).isNotNull()).select(
-        F.col(pos_col).alias("_pos"), floor_div(F.col(pos_col), chunk).alias("_ch"), F.explode(spec.cells(F.col(key))).alias("c")
-    ).select("_pos", "_ch", F.col("c.row").alias("row"), F.col("c.cell").alias("cell"))
-    within = (
-        req.join(ev, ["row", "cell", "_ch"])
-        .filter(F.col("_pos") < F.col("_t"))
-        .groupBy(*ids, "row")
-        .agg(F.count(F.lit(1)).alias("within"))
+    ev = (
+        recent.filter(F.col(key).isNotNull())
+        .select(key, F.col(pos_col).alias("_pos"), floor_div(F.col(pos_col), chunk).alias("_ch"))
+        .join(asked.select("_ch").distinct(), "_ch", "left_semi")
+        .select("_pos", "_ch", F.explode(spec.cells(F.col(key))).alias("c"))
+        .select("_pos", "_ch", *cell, F.lit(1).alias("n"))
     )
-    per_row = (
-        req.select(*ids, "row")
-        .join(before, [*ids, "row"], "left")
-        .join(within, [*ids, "row"], "left")
-        .select(*ids, (F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))).alias("n"))
+    earlier_events = Window.partitionBy("row", "cell", "_ch").orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
+    within = (
+        req.withColumn("n", F.lit(None).cast("int"))
+        .unionByName(ev, allowMissingColumns=True)
+        .withColumn("within", F.sum("n").over(earlier_events))
+        .filter(F.col("n").isNull())
     )
-    est = per_row.groupBy(*ids).agg(F.min("n").cast("long").alias("estimate"))
+    total = F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))
+    est = within.join(before, ["row", "cell", "_ch"]).groupBy(*ids).agg(F.min(total).cast("long").alias("estimate"))
     return probes.select(*ids).join(est, ids, "left")
