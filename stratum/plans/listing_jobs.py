@@ -268,11 +268,12 @@ def customer_orders(spark: SparkSession, base: str) -> DataFrame:
 def customer_order_semijoin(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose customer exists, written as one headerless CSV file.
 
-    The rows come back from a copy that all tasks write and read, as one task reads a CSV file.
+    The rows come back from a copy that all tasks write and read, as one task reads a CSV file. The
+    copy is packed tightly, as the one task that writes the file reads all of it.
     """
     result = orders_of_known_customers(read_table(spark, base, "cust_lines"), read_table(spark, base, "order_lines"))
     copy = job_dir(spark, "customer_order_semijoin/rows", fresh=True)
-    result.write.parquet(copy)
+    result.write.option("compression", "zstd").parquet(copy)
     rows = spark.read.schema(result.schema).parquet(copy)
     delimited.write_csv(rows, job_dir(spark, "customer_order_semijoin") + "/result", single_file=True)
     return rows

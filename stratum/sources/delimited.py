@@ -96,9 +96,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Leading and trailing spaces and line ends in texts are kept, nulls are written as empty
     cells and empty texts as quoted ones, so :func:`read_csv` gives the table back. Only a single-file request gathers
-    the rows into one task.
+    the rows into one task, which then runs all of ``df`` up to its last shuffle: pass a stored table.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", "false")

@@ -1,6 +1,8 @@
 """Bit-filter joins, typed CSV lines, dictionaries, positions and CSV output."""
 
 
+from pathlib import Path
+
 import pytest
 from brute import f32, listing_rows, parse_listing_line
 from helpers import assert_same_bag, bag, data_dir, duck
@@ -160,3 +162,10 @@ def test_listing_quarantine_matches_plain_python(spark):
     _, lines = duck("SELECT DISTINCT file, line_no, line FROM listing_lines", base)
     want = [(f, n, t) for f, n, t in lines if t.strip(" ") != "" and parse_listing_line(t) is None]
     assert want and bag(lj.listing_quarantine(spark, base).collect()) == bag(want)
+
+
+def test_the_one_file_of_orders_is_written_from_a_packed_copy(spark):
+    folder = Path(job_dir(spark, "customer_order_semijoin").removeprefix("file:"))
+    rows = lj.customer_order_semijoin(spark, data_dir("sf0.001"))
+    assert all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
+    assert len(list(folder.glob("result/*.csv"))) == 1
