@@ -113,15 +113,16 @@ def range_filter_build(keys: DataFrame, spec: RangeFilterSpec, key: str = "addr"
     Each prefix of a level is hashed once, by as many tasks as the size of the filter asks for.
     """
     by = list(by)
+    tasks = max(spec.bloom.m * spec.exact_from // TASK_BITS, 1)
+    # Distinct keys are few bytes but many prefixes, so they are dealt out before they become those.
+    once = keys.filter(F.col(key).isNotNull()).select(*by, key).distinct()
+    if tasks > 1:
+        once = once.repartition(tasks, *by, key)
     prefixes = (
-        keys.filter(F.col(key).isNotNull())
-        .select(*by, key)
-        .distinct()
-        .select(*by, key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+        once.select(*by, key, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
         .select(*by, "level", shift_right(F.col(key), F.col("level")).alias("prefix"))
         .distinct()
     )
-    tasks = spec.bloom.m * spec.exact_from // TASK_BITS
     if tasks > 1:
         prefixes = prefixes.repartition(tasks, *by, "level", "prefix")
     pos = prefixes.select(*by, "level", F.explode(spec.positions(F.col("level"), F.col("prefix"))).alias("pos"))

@@ -152,3 +152,22 @@ def test_as_of_frequency_error_laws(spark):
     assert within >= 0.9 * len(rows)
     zero = [r for r in rows if r.exact == 0]
     assert_filter_rate(spark, base, sum(r.estimate != 0 for r in zero), len(zero))
+
+
+def test_probes_are_not_paired_with_events_before_them(spark):
+    spec = CountMinSpec(2, 1)
+    events = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 5).alias("addr"))
+    probes = spark.createDataFrame([(0, 0, 1), (1, 57, 2), (2, 100, 3), (3, 9, None)], "qid long, t long, addr long")
+    chunks = sketches.count_min_chunks(events, "addr", spec, 10)
+    found = sketches.count_min_estimate_from_chunks(chunks, events, "addr", probes, ["qid"], spec, 10)
+    # All keys share the one cell of a row, so the estimate is the number of events before.
+    assert {r.qid: r.estimate for r in found.collect()} == {0: 0, 1: 57, 2: 100, 3: None}
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]
+    assert joins and not any(" < " in x or " > " in x for x in joins)
+
+
+def test_a_large_range_filter_is_hashed_by_many_tasks(spark):
+    keys = spark.range(1000).select((F.col("id") * 4_000_037).alias("addr"))
+    small, large = ranges.RangeFilterSpec.sized(1000, 0.1), ranges.RangeFilterSpec.sized(1_000_000, 0.1)
+    plans = [ranges.range_filter_build(keys, spec)._jdf.queryExecution().optimizedPlan().toString() for spec in (small, large)]
+    assert ["RepartitionByExpression" in plan for plan in plans] == [False, True]
