@@ -1,6 +1,5 @@
 """Bit-filter joins, typed CSV lines, dictionaries, positions and CSV output."""
 
-
 from pathlib import Path
 
 import pytest
