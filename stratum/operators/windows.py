@@ -10,11 +10,11 @@ key's arrivals in block ``b`` seen so far. The error is at most ``ceil(B/2) + (w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.integers import floor_div
-from stratum.operators.prefix import block_counts, range_count
+from stratum.operators.prefix import block_counts, piece_of, range_count
 
 # Window parameters of the arrival jobs: window length and accuracy.
 WINDOW = 10000
@@ -36,6 +36,11 @@ def kept_blocks(window: int = WINDOW, eps: float = EPSILON) -> int:
     return window // block_size(window, eps) + 1
 
 
+def clock_piece(seq: Column, window: int = WINDOW, eps: float = EPSILON) -> Column:
+    """The piece of the clock by which arrivals are dealt out to count windows."""
+    return piece_of(seq, block_size(window, eps), BLOCK_OFFSET)
+
+
 def jumping_window_counts(arrivals: DataFrame, key: str = "octet", window: int = WINDOW,
                           eps: float = EPSILON) -> DataFrame:
     """Arrivals per ``(key, block)``: ``key, block, n``, for blocks holding any arrival."""
@@ -52,8 +57,7 @@ def _probe_frame(probes: DataFrame, key: str, window: int, b: int) -> DataFrame:
 
 
 def window_estimates(arrivals: DataFrame, probes: DataFrame, key: str = "octet",
-                     window: int = WINDOW, eps: float = EPSILON,
-                     blocks: DataFrame | None = None) -> DataFrame:
+                     window: int = WINDOW, eps: float = EPSILON) -> DataFrame:
     """Jumping-window estimate per probe ``(qid, t, key, w1)``: ``qid, estimate``.
 
     ``w1 = 0`` asks for the full window; a probe with a null key or ``w1`` outside
@@ -61,8 +65,6 @@ def window_estimates(arrivals: DataFrame, probes: DataFrame, key: str = "octet",
     seen part of the open block, never by pairing probes with raw arrivals of whole windows.
     """
     b = block_size(window, eps)
-    if blocks is None:
-        blocks = jumping_window_counts(arrivals, key, window, eps)
     p = _probe_frame(probes, key, window, b).filter("valid")
     c, q, t = F.col("c"), F.col("q"), F.col("t")
     # Part 0: the open block's seen arrivals plus the q-1 full blocks before it.
@@ -73,7 +75,7 @@ def window_estimates(arrivals: DataFrame, probes: DataFrame, key: str = "octet",
         "qid", F.lit(1).alias("part"), key, ((c - q) * b - BLOCK_OFFSET).alias("lo"),
         ((c - q + 1) * b - BLOCK_OFFSET - 1).alias("hi"),
     )
-    counts = range_count(arrivals, blocks, part0.unionByName(part1), [key], ["qid", "part"], b, BLOCK_OFFSET)
+    counts = range_count(arrivals, part0.unionByName(part1), [key], ["qid", "part"], b, BLOCK_OFFSET)
     per_probe = counts.groupBy("qid").agg(
         F.sum(F.when(F.col("part") == 0, F.col("n"))).alias("a"),
         F.sum(F.when(F.col("part") == 1, F.col("n"))).alias("h"),
@@ -90,15 +92,12 @@ def window_estimates(arrivals: DataFrame, probes: DataFrame, key: str = "octet",
 
 
 def exact_window_counts(arrivals: DataFrame, probes: DataFrame, key: str = "octet",
-                        window: int = WINDOW, eps: float = EPSILON,
-                        blocks: DataFrame | None = None) -> DataFrame:
+                        window: int = WINDOW, eps: float = EPSILON) -> DataFrame:
     """Exact arrivals of the probe's key with ``t - w <= seq < t``: ``qid, exact``."""
     b = block_size(window, eps)
-    if blocks is None:
-        blocks = jumping_window_counts(arrivals, key, window, eps)
     p = _probe_frame(probes, key, window, b)
     req = p.filter("valid").select("qid", key, (F.col("t") - F.col("w")).alias("lo"), (F.col("t") - 1).alias("hi"))
-    counts = range_count(arrivals, blocks, req, [key], ["qid"], b, BLOCK_OFFSET)
+    counts = range_count(arrivals, req, [key], ["qid"], b, BLOCK_OFFSET)
     return p.select("qid", "valid").join(counts, "qid", "left").select(
         "qid", F.when(F.col("valid"), F.col("n")).cast("long").alias("exact")
     )

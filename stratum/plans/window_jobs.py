@@ -45,7 +45,7 @@ def probe_table_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, base: str) -> DataFrame:
-    return arrival_keys(read_table(spark, base, "arrival_log"))
+    return arrival_keys(read_table(spark, base, "arrival_log"), piece=windows.clock_piece(F.col("seq")))
 
 
 def _window_probes(spark: SparkSession, base: str) -> DataFrame:
@@ -101,10 +101,9 @@ def window_estimate_error(spark: SparkSession, base: str) -> DataFrame:
     """Estimate beside exact count per valid probe, with the documented error bound."""
     arr = _arrivals(spark, base)
     b = windows.block_size()
-    blocks = windows.jumping_window_counts(arr)
     probes = _window_probes(spark, base)
-    est = windows.window_estimates(arr, probes, blocks=blocks)
-    exact = windows.exact_window_counts(arr, probes, blocks=blocks)
+    est = windows.window_estimates(arr, probes)
+    exact = windows.exact_window_counts(arr, probes)
     w = F.when(F.col("w1") == 0, F.lit(windows.WINDOW)).otherwise(F.col("w1")).cast("long")
     return (
         probes.join(est, "qid")

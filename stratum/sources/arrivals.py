@@ -7,10 +7,11 @@ kept out of the clean table and can be written to a quarantine table instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.addresses import parse_ipv4, with_ipv4
+from stratum.operators.prefix import dealt
 from stratum.session import shared_dir
 
 
@@ -38,16 +39,21 @@ def clean_arrivals(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return parsed.dropDuplicates(["seq"]).filter(F.col("addr").isNotNull())
 
 
-def arrival_keys(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def arrival_keys(log: DataFrame, extra: tuple[str, ...] = (), piece: Column | None = None) -> DataFrame:
     """Valid arrivals once per seq as numbers only: ``seq, addr, octet`` and ``extra``
     (fixed-width columns such as ``recv_ts``).
 
-    Rows sharing a seq are copies, so ``max`` picks their common value; with fixed-width
-    values the de-duplication is a hash aggregation with a map-side partial step.
+    Rows sharing a seq are copies, so ``max`` picks their common value. They are dealt out by
+    seq, to as many tasks as the length of the log asks for, or by ``piece``, a value of the seq
+    that is kept as a column.
     """
     parsed = with_ipv4(log.select("seq", "src_ip", *extra), "src_ip").select("seq", "addr", "octet", *extra)
+    by = ["seq"]
+    if piece is not None:
+        parsed, by = parsed.withColumn("piece", piece), ["piece", "seq"]
     return (
-        parsed.groupBy("seq")
+        dealt(parsed, log.count(), by[0])
+        .groupBy(*by)
         .agg(F.max("addr").alias("addr"), F.max("octet").alias("octet"), *[F.max(c).alias(c) for c in extra])
         .filter(F.col("addr").isNotNull())
     )

@@ -15,7 +15,7 @@ from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
-from stratum.operators.prefix import asof_agg, block_counts, range_count
+from stratum.operators.prefix import asof_agg, range_count
 from stratum.sources.arrivals import arrival_addresses
 from stratum.streaming.runner import batch_path, earlier, exists, run_batches
 
@@ -254,8 +254,7 @@ def corrected_windows(arrivals: DataFrame, probes: DataFrame, out: str, checkpoi
         reached = valid.filter((F.col("start") <= high) & (F.col("t") > low))
         half = reached.select("qid", F.lit(True).alias("half"), "octet", F.col("start").alias("lo"), (F.least("full", "t") - 1).alias("hi"))
         full = reached.select("qid", F.lit(False).alias("half"), "octet", F.col("full").alias("lo"), (F.col("t") - 1).alias("hi"))
-        blocks = block_counts(new, ["octet"], b, windows.BLOCK_OFFSET)
-        n = range_count(new, blocks, half.union(full).filter("lo <= hi"), ["octet"], ["qid", "half"], b, windows.BLOCK_OFFSET)
+        n = range_count(new, half.union(full).filter("lo <= hi"), ["octet"], ["qid", "half"], b, windows.BLOCK_OFFSET)
         return n.filter("n > 0").groupBy("qid").agg(F.sum(F.when(F.col("half"), F.col("n"))).alias("half"), F.sum(F.when(~F.col("half"), F.col("n"))).alias("full"))
 
     def estimates(asked: DataFrame, until: int) -> DataFrame:

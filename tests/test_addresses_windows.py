@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, data_dir, generated_rows
 from stratum.functions.addresses import parse_ipv4, with_ipv4
-from stratum.operators import windows
+from stratum.operators import prefix, windows
 from stratum.plans import window_jobs as wj
+from stratum.sources.arrivals import arrival_keys
 
 
 def test_address_values(spark):
@@ -55,6 +56,20 @@ def test_a_long_window_meets_few_rows(spark, count, expected):
     assert first[0] == 0 and abs(first[1] - expected) <= 100
 
 
+def test_the_length_of_a_log_sets_how_many_tasks_group_it(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "TASK_ROWS", 1000)
+    # 40,000 positions, each delivered twice.
+    log = spark.range(80000).selectExpr("id div 2 AS seq", "concat(id div 2 % 3, '.0.0.1') AS src_ip")
+    for piece in (None, windows.clock_piece(F.col("seq"))):
+        arrivals = arrival_keys(log, piece=piece)
+        assert arrivals.rdd.getNumPartitions() == 81
+        assert arrivals.count() == 40000
+    probes = spark.range(100).selectExpr("id AS qid", "300 * id AS t", "cast(id % 3 AS int) AS octet", "0 AS w1")
+    for events in (arrivals, arrivals.drop("piece")):
+        exact = {r.qid: r.exact for r in windows.exact_window_counts(events, probes).collect()}
+        assert exact == {q: sum(s % 3 == q % 3 for s in range(max(300 * q - 10000, 0), 300 * q)) for q in range(100)}
+
+
 @pytest.mark.parametrize("job,sql", [
     (wj.address_keys, wj.ADDRESS_KEYS_SQL),
     (wj.arrival_log_scan, wj.CLEAN_ARRIVALS_SQL),
