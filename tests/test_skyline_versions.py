@@ -148,3 +148,12 @@ def test_far_apart_versions_are_found_in_one_round(spark):
     log = spark.createDataFrame(rows, "seq long, xact long, op string, key long, value long")
     found = V.resolve(log.filter("op = 'read'").select("seq", "xact", "key"), log, max_rounds=1).collect()
     assert sorted((r.seq, r.wts, r.value) for r in found) == [(3, 500_000, 20), (4, 1, 10)]
+
+
+def test_committed_transactions_are_found_from_the_nearest_open_or_aborted_one(spark, monkeypatch):
+    # Each depends on the one before. The first is aborted and every third open, so none is far from one.
+    log = spark.createDataFrame([(x, "abort" if x == 0 else "write" if x % 3 == 1 else "commit") for x in range(12)] + [(20, "commit"), (21, "commit")], "xact long, op string")
+    deps = spark.createDataFrame([(x, x - 1) for x in range(1, 12)] + [(20, 21), (21, 20)], "xact long, dep long")
+    closure = V.closure
+    monkeypatch.setattr(V, "closure", lambda *a, **b: closure(*a, **b, max_rounds=4))
+    assert sorted(r.xact for r in vj.committed_xacts(log, deps).collect()) == [20, 21]
