@@ -15,7 +15,7 @@ from stratum.functions.addresses import parse_ipv4, with_ipv4
 from stratum.functions.hashing import BloomSpec, CountMinSpec
 from stratum.functions.integers import floor_div
 from stratum.operators import ranges, sketches, windows
-from stratum.operators.prefix import asof_agg, range_count
+from stratum.operators.prefix import TASK_ROWS, asof_agg, dealt, range_count
 from stratum.sources.arrivals import arrival_addresses
 from stratum.streaming.runner import batch_path, earlier, exists, run_batches
 
@@ -30,7 +30,12 @@ def _new_by_seq(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     Stored rows are partitioned by ``seq_bucket``, so the anti-join reads only the buckets
     the batch touches (dynamic partition pruning).
     """
-    rows = batch.dropDuplicates(["seq"]).withColumn("seq_bucket", floor_div(F.col("seq"), SEQ_BUCKET))
+    n, low, high = batch.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+    # A folder's rows go to a few tasks only, as each of them writes a file of its own there.
+    parts = 4 * n // (TASK_ROWS * ((high - low) // SEQ_BUCKET + 1)) + 1 if n else 1
+    by = ["seq_bucket", "part"]
+    rows = batch.withColumns({"seq_bucket": floor_div(F.col("seq"), SEQ_BUCKET), "part": F.pmod(F.xxhash64("seq"), F.lit(parts))})
+    rows = dealt(rows, n, *by).dropDuplicates([*by, "seq"]).drop("part")
     seen = earlier(batch.sparkSession, root, batch_id)
     if seen is None:
         return rows
@@ -180,12 +185,8 @@ def window_stream(arrivals: DataFrame, probes: DataFrame, out: str, checkpoint:
         return pr.join(est, "qid").select("qid", "t", "octet", "estimate")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = (
-            batch.filter(F.col("kind") == "arrival")
-            .select("seq", parse_ipv4(F.col("ip")).getField("octet").alias("octet"))
-            .filter(F.col("octet").isNotNull())
-        )
-        new = _new_by_seq(new, f"{out}/arrivals", batch_id)
+        new = with_ipv4(batch.filter(F.col("kind") == "arrival").select("seq", "ip"), "ip").select("seq", "octet")
+        new = _new_by_seq(new, f"{out}/arrivals", batch_id).filter(F.col("octet").isNotNull())
         _write_batch(new, f"{out}/arrivals", batch_id)
         new = spark.read.schema(new.schema).parquet(batch_path(f"{out}/arrivals", batch_id)).select("seq", "octet")
         prev = _latest(spark, f"{out}/state", batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import bag, data_dir
 from stratum.functions.addresses import with_ipv4
+from stratum.operators import prefix
 from stratum.plans import window_jobs
 from stratum.session import job_dir
 from stratum.sources.tables import read_table
@@ -94,3 +95,12 @@ def test_a_batch_counts_only_its_own_arrivals(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 0, 0, 1), (0, 1, 1, 2), (1, 0, 1, 4)]
     counts = spark.read.parquet(f"{root}/out/counts").select("batch_id", "qid", "full").collect()
     assert sorted(map(tuple, counts)) == [(0, 0, 1), (0, 1, 3), (1, 0, 1), (1, 1, 1)]
+
+
+def test_the_length_of_a_batch_sets_how_many_tasks_remove_its_copies(spark, tmp_path, monkeypatch):
+    for module in (prefix, jobs):
+        monkeypatch.setattr(module, "TASK_ROWS", 1000)
+    batch = spark.range(80000).selectExpr("id div 2 * 100 AS seq", "1 AS octet")
+    new = jobs._new_by_seq(batch, f"{tmp_path}/none", 0)
+    assert new.rdd.getNumPartitions() == 81
+    assert new.count() == new.select("seq").distinct().count() == 40000
