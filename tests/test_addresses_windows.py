@@ -70,6 +70,16 @@ def test_the_length_of_a_log_sets_how_many_tasks_group_it(spark, monkeypatch):
         assert exact == {q: sum(s % 3 == q % 3 for s in range(max(300 * q - 10000, 0), 300 * q)) for q in range(100)}
 
 
+def test_estimates_are_the_same_however_many_tasks_count(spark, monkeypatch):
+    arrivals = spark.range(30000).selectExpr("id AS seq", "cast(id % 2 AS int) AS octet")
+    probes = spark.range(60).selectExpr("id AS qid", "500 * id + 7 AS t", "cast(id % 2 AS int) AS octet", "cast(id * 150 AS int) AS w1")
+    few = sorted(windows.window_estimates(arrivals, probes).collect())
+    monkeypatch.setattr(prefix, "TASK_ROWS", 1000)
+    found = windows.window_estimates(arrivals, probes)
+    assert sorted(found.collect()) == few
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job,sql", [
     (wj.address_keys, wj.ADDRESS_KEYS_SQL),
     (wj.arrival_log_scan, wj.CLEAN_ARRIVALS_SQL),
